@@ -1,7 +1,241 @@
 """Reference SQL (DuckDB dialect) that states what each job returns.
 
-The tables are expected as views under their own names. Tests compare each
-job with its statement on small table folders.
+The tables are expected as views under their own names. The statements are
+written independently of the Spark jobs, from the definition of each result,
+and tests compare every job with its statement on small table folders.
+Shared pieces (parsing a raw time, reading a Dutch count, the clean ticket
+table) are common table expressions composed into each statement.
 """
 
+from __future__ import annotations
+
+# Accepted raw time styles: ISO with space or 'T', optional fraction, 'Z'/offset/none (UTC);
+# and month-first M/d/yyyy H:mm read as UTC.
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+MONTH_FIRST_INSTANT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+
+
+def strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+def instant_sql(col: str) -> str:
+    """Raw time text to a UTC TIMESTAMP, NULL when unreadable."""
+    s = strip_sql(col)
+    i, m = ISO_INSTANT, MONTH_FIRST_INSTANT
+    iso = (f"regexp_extract({s}, '{i}', 1) || 'T' || regexp_extract({s}, '{i}', 2) || "
+           f"CASE WHEN regexp_extract({s}, '{i}', 3) IN ('', 'Z') THEN '+00:00' ELSE regexp_extract({s}, '{i}', 3) END")
+    mf = (f"regexp_extract({s}, '{m}', 3) || '-' || lpad(regexp_extract({s}, '{m}', 1), 2, '0') || '-' || "
+          f"lpad(regexp_extract({s}, '{m}', 2), 2, '0') || 'T' || lpad(regexp_extract({s}, '{m}', 4), 2, '0') || ':' || "
+          f"regexp_extract({s}, '{m}', 5) || ':00+00:00'")
+    return (f"(CASE WHEN regexp_matches({s}, '{i}') THEN try_cast({iso} AS TIMESTAMPTZ) "
+            f"WHEN regexp_matches({s}, '{m}') THEN try_cast({mf} AS TIMESTAMPTZ) END) AT TIME ZONE 'UTC'")
+
+
+def date_text_sql(col: str) -> str:
+    """Trimmed yyyy-MM-dd or M/d/yyyy text to a DATE, NULL when unreadable."""
+    s = strip_sql(col)
+    m = MONTH_FIRST_DATE
+    mf = (f"regexp_extract({s}, '{m}', 3) || '-' || lpad(regexp_extract({s}, '{m}', 1), 2, '0') || '-' || "
+          f"lpad(regexp_extract({s}, '{m}', 2), 2, '0')")
+    return (f"(CASE WHEN regexp_matches({s}, '{ISO_DATE}') THEN try_cast({s} AS DATE) "
+            f"WHEN regexp_matches({s}, '{m}') THEN try_cast({mf} AS DATE) END)")
+
+
+def local_date_sql(ts: str, tz: str) -> str:
+    return f"CAST(timezone({tz}, ({ts}) AT TIME ZONE 'UTC') AS DATE)"
+
+
+def count_sql(col: str) -> str:
+    """Dutch-formatted count: drop spaces, NBSP and '.', ',' to '.', keep digits '.' '-'; else 0."""
+    q = (f"regexp_replace(replace(regexp_replace(coalesce({col}, ''), '[ ' || chr(160) || '.]', '', 'g'), ',', '.'), "
+         f"'[^0-9.\\-]', '', 'g')")
+    return f"(CASE WHEN regexp_matches({q}, '^-?(\\d+\\.?\\d*|\\.\\d+)$') THEN CAST({q} AS DOUBLE) ELSE 0.0 END)"
+
+
+def ticket_type_sql(col: str) -> str:
+    n = f"lower({col})"
+    return (f"(CASE WHEN contains({n}, 'ambassador') THEN 'Ambassador' "
+            f"WHEN contains({n}, 'camping') THEN 'Camping' "
+            f"WHEN contains({n}, 'early bird') OR contains({n}, 'earlybird') THEN 'Early Bird' "
+            f"WHEN contains({n}, 'thursday') OR contains({n}, 'friday') OR contains({n}, 'saturday') "
+            f"OR contains({n}, 'sunday') OR contains({n}, 'single day') THEN 'Single Day' "
+            f"WHEN contains({n}, '3-day') OR contains({n}, '3 day') OR contains({n}, 'combi') "
+            f"OR contains({n}, 'weekend') OR contains({n}, 'pass') THEN 'Full Weekend' ELSE 'Other' END)")
+
+
+CHOSEN_TXNS = f"""
+chosen AS (
+  SELECT * EXCLUDE (rn), {instant_sql('created')} AS created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, source_file NULLS FIRST,
+      created NULLS FIRST, quantity NULLS FIRST, product_name NULLS FIRST, order_ref NULLS FIRST) AS rn
+    FROM ticket_txns) WHERE rn = 1
+)"""
+
+CLEAN_TXNS = CHOSEN_TXNS + f""",
+zones AS (SELECT series_id, min(timezone) AS tz FROM event_editions GROUP BY series_id),
+clean AS (
+  SELECT c.txn_id, c.series_id, c.festival_year, c.created_at,
+         {local_date_sql('c.created_at', "coalesce(z.tz, 'Europe/Amsterdam')")} AS sale_date,
+         {count_sql('c.quantity')} AS ticket_count, {ticket_type_sql('c.product_name')} AS ticket_type,
+         c.product_name, c.source_file, c.ingested_at AT TIME ZONE 'UTC' AS ingested_at
+  FROM chosen c LEFT JOIN zones z USING (series_id)
+  WHERE c.created_at IS NOT NULL
+)"""
+
+DAILY = CLEAN_TXNS + """,
+daily AS (SELECT series_id, festival_year, sale_date, sum(ticket_count) AS tickets_sold
+          FROM clean GROUP BY ALL)"""
+
+PIVOT = CLEAN_TXNS + """,
+ticket_pivot AS (
+  SELECT series_id, festival_year, sale_date, sum(ticket_count) AS tickets_sold,
+    sum(CASE WHEN ticket_type = 'Early Bird' THEN ticket_count ELSE 0 END) AS early_bird,
+    sum(CASE WHEN ticket_type = 'Single Day' THEN ticket_count ELSE 0 END) AS single_day,
+    sum(CASE WHEN ticket_type = 'Full Weekend' THEN ticket_count ELSE 0 END) AS full_weekend,
+    sum(CASE WHEN ticket_type = 'Ambassador' THEN ticket_count ELSE 0 END) AS ambassador,
+    sum(CASE WHEN ticket_type = 'Camping' THEN ticket_count ELSE 0 END) AS camping,
+    sum(CASE WHEN ticket_type = 'Other' THEN ticket_count ELSE 0 END) AS other
+  FROM clean GROUP BY ALL)"""
+
+EDITIONS = """
+editions AS (SELECT DISTINCT ON (series_id, festival_year) * FROM event_editions)"""
+
+PADDED = PIVOT + "," + EDITIONS + """,
+kept AS (SELECT p.*, e.festival_date FROM ticket_pivot p JOIN editions e USING (series_id, festival_year)
+         WHERE p.sale_date <= e.festival_date),
+bounds AS (SELECT series_id, festival_year, festival_date, min(sale_date) AS lo FROM kept GROUP BY ALL),
+spine AS (SELECT series_id, festival_year, festival_date,
+                 CAST(unnest(generate_series(lo, festival_date, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM bounds),
+padded AS (
+  SELECT s.series_id, s.festival_year, s.sale_date,
+    coalesce(k.tickets_sold, 0.0) AS tickets_sold, coalesce(k.early_bird, 0.0) AS early_bird,
+    coalesce(k.single_day, 0.0) AS single_day, coalesce(k.full_weekend, 0.0) AS full_weekend,
+    coalesce(k.ambassador, 0.0) AS ambassador, coalesce(k.camping, 0.0) AS camping, coalesce(k.other, 0.0) AS other,
+    CAST(s.festival_date - s.sale_date AS INTEGER) AS days_to_event,
+    CAST(s.sale_date = s.festival_date AS INTEGER) AS is_event_day
+  FROM spine s LEFT JOIN kept k USING (series_id, festival_year, sale_date))"""
+
+
+def lag0(col: str, k: int) -> str:
+    return (f"coalesce(CAST(lag({col}, {k}) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) AS DOUBLE), 0.0)")
+
+
+def roll0(col: str, n: int) -> str:
+    return (f"coalesce(CAST(sum({col}) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date "
+            f"ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS DOUBLE), 0.0)")
+
+
+def cum0(col: str) -> str:
+    return (f"coalesce(sum({col}) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0)")
+
+
+SALES_HISTORY = PADDED + f""",
+history AS (SELECT series_id, festival_year, sale_date,
+  {lag0('tickets_sold', 1)} AS sales_lag_1, {lag0('tickets_sold', 7)} AS sales_lag_7,
+  {lag0('tickets_sold', 14)} AS sales_lag_14, {roll0('tickets_sold', 3)} AS sales_roll_3_prior,
+  {roll0('tickets_sold', 7)} AS sales_roll_7_prior, {roll0('tickets_sold', 14)} AS sales_roll_14_prior,
+  {roll0('tickets_sold', 30)} AS sales_roll_30_prior, {cum0('tickets_sold')} AS cumulative_sales_prior
+  FROM padded)"""
+
 REFERENCE_SQL: dict[str, str] = {}
+
+REFERENCE_SQL["parse_ticket_quantities"] = f"""
+SELECT quantity, {count_sql('quantity')} AS ticket_count FROM (SELECT DISTINCT quantity FROM ticket_txns)"""
+
+REFERENCE_SQL["derive_sale_dates"] = f"""
+WITH p AS (SELECT created, {instant_sql('created')} AS created_at
+           FROM (SELECT DISTINCT created FROM ticket_txns WHERE created IS NOT NULL))
+SELECT created, created_at, {local_date_sql('created_at', "'Europe/Amsterdam'")} AS local_date,
+       CAST(created_at AS DATE) AS utc_date FROM p"""
+
+REFERENCE_SQL["classify_ticket_types"] = f"""
+SELECT product_name, {ticket_type_sql('product_name')} AS ticket_type FROM (SELECT DISTINCT product_name FROM ticket_txns)"""
+
+REFERENCE_SQL["ingest_ticket_txns"] = f"WITH {CLEAN_TXNS} SELECT * FROM clean"
+
+REFERENCE_SQL["ticket_quarantine"] = f"""
+WITH {CHOSEN_TXNS}
+SELECT txn_id, series_id, festival_year, created, quantity, product_name, source_file,
+       CASE WHEN created IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM chosen WHERE created_at IS NULL"""
+
+REFERENCE_SQL["daily_ticket_sales"] = f"WITH {DAILY} SELECT * FROM daily"
+
+REFERENCE_SQL["ticket_type_pivot"] = f"WITH {PIVOT} SELECT * FROM ticket_pivot"
+
+REFERENCE_SQL["daily_sales_snapshot"] = f"""
+WITH {DAILY},
+b AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi FROM daily GROUP BY ALL),
+s AS (SELECT series_id, festival_year, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM b),
+d AS (SELECT s.*, coalesce(daily.tickets_sold, 0.0) AS tickets_sold FROM s LEFT JOIN daily USING (series_id, festival_year, sale_date))
+SELECT series_id, festival_year, sale_date, tickets_sold,
+       {lag0('tickets_sold', 1)} AS tickets_prev_day, {roll0('tickets_sold', 7)} AS tickets_prev_7_days FROM d"""
+
+REFERENCE_SQL["standardize_tickets"] = f"WITH {PADDED} SELECT * FROM padded"
+
+REFERENCE_SQL["event_countdown"] = f"""
+WITH {DAILY}, {EDITIONS}
+SELECT d.series_id, d.festival_year, d.sale_date, d.tickets_sold,
+       greatest(CAST(e.festival_date - d.sale_date AS INTEGER), 0) AS days_to_event,
+       CAST(coalesce(list_contains(e.event_days, d.sale_date), false) AS INTEGER) AS is_event_day
+FROM daily d LEFT JOIN editions e USING (series_id, festival_year)"""
+
+REFERENCE_SQL["calendar_features"] = f"""
+WITH {PADDED}
+SELECT series_id, festival_year, sale_date, CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(isodow(sale_date) - 1 AS INTEGER) AS weekday, CAST(weekofyear(sale_date) AS INTEGER) AS weekofyear,
+       CAST(isodow(sale_date) >= 6 AS INTEGER) AS is_weekend FROM padded"""
+
+REFERENCE_SQL["offer_expiry_countdown"] = f"""
+WITH {PADDED},
+firsts AS (SELECT series_id, festival_year, min(CASE WHEN ambassador > 0 THEN sale_date END) AS first_amb FROM padded GROUP BY ALL),
+x AS (SELECT p.series_id, p.festival_year, p.sale_date,
+             coalesce(e.ambassador_expires, CAST(f.first_amb + INTERVAL 30 DAY AS DATE)) AS expiry
+      FROM padded p JOIN firsts f USING (series_id, festival_year) LEFT JOIN editions e USING (series_id, festival_year))
+SELECT series_id, festival_year, sale_date,
+       CASE WHEN expiry IS NULL THEN 0 ELSE greatest(CAST(expiry - sale_date AS INTEGER), 0) END AS days_until_ambassador_expires,
+       CASE WHEN expiry IS NULL OR expiry - sale_date <= 0 THEN 1 ELSE 0 END AS is_ambassador_expired
+FROM x"""
+
+REFERENCE_SQL["days_since_sales_open"] = f"""
+WITH {PADDED}
+SELECT series_id, festival_year, sale_date, min(sale_date) OVER (PARTITION BY series_id, festival_year) AS sales_open_date,
+       CAST(sale_date - min(sale_date) OVER (PARTITION BY series_id, festival_year) AS INTEGER) AS days_since_sales_open
+FROM padded"""
+
+REFERENCE_SQL["sales_history_features"] = f"WITH {SALES_HISTORY} SELECT * FROM history"
+
+_TYPES = ["early_bird", "single_day", "full_weekend", "ambassador", "camping", "other"]
+REFERENCE_SQL["ticket_type_history"] = f"WITH {PADDED} SELECT series_id, festival_year, sale_date, " + ", ".join(
+    f"{lag0(t, 1)} AS {t}_lag_1d, {roll0(t, 3)} AS {t}_roll_3d, {roll0(t, 7)} AS {t}_roll_7d" for t in _TYPES) + " FROM padded"
+
+REFERENCE_SQL["date_gap_histogram"] = f"""
+WITH {DAILY},
+g AS (SELECT CAST(sale_date - lag(sale_date) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) AS INTEGER) AS gap_days FROM daily)
+SELECT gap_days, count(*) AS occurrences FROM g WHERE gap_days IS NOT NULL GROUP BY gap_days"""
+
+_HIST_COLS = ["sales_lag_1", "sales_lag_7", "sales_lag_14", "sales_roll_3_prior", "sales_roll_7_prior",
+              "sales_roll_14_prior", "sales_roll_30_prior", "cumulative_sales_prior"]
+REFERENCE_SQL["leakage_check"] = f"""
+WITH {SALES_HISTORY},
+f AS (SELECT * FROM history QUALIFY sale_date = min(sale_date) OVER (PARTITION BY series_id, festival_year)),
+l AS (SELECT series_id, festival_year, sale_date AS first_date,
+        list_filter([{", ".join(f"CASE WHEN {c} <> 0 THEN '{c}' END" for c in _HIST_COLS)}], lambda x: x IS NOT NULL) AS leaked_columns
+      FROM f)
+SELECT series_id, festival_year, first_date, leaked_columns, len(leaked_columns) = 0 AS passed FROM l"""
+
+REFERENCE_SQL["reconcile_ticket_totals"] = f"""
+WITH {PADDED},
+t AS (SELECT c.series_id, c.festival_year, sum(c.ticket_count) AS txn_tickets,
+             coalesce(sum(CASE WHEN c.sale_date > e.festival_date THEN c.ticket_count END), 0.0) AS after_event_tickets
+      FROM clean c LEFT JOIN editions e USING (series_id, festival_year) GROUP BY ALL),
+d AS (SELECT series_id, festival_year, sum(tickets_sold) AS daily_tickets FROM ticket_pivot GROUP BY ALL),
+p AS (SELECT series_id, festival_year, sum(tickets_sold) AS calendar_tickets FROM padded GROUP BY ALL),
+r AS (SELECT t.series_id, t.festival_year, t.txn_tickets, coalesce(d.daily_tickets, 0.0) AS daily_tickets,
+             coalesce(p.calendar_tickets, 0.0) AS calendar_tickets, t.after_event_tickets
+      FROM t LEFT JOIN d USING (series_id, festival_year) LEFT JOIN p USING (series_id, festival_year))
+SELECT *, abs(txn_tickets - daily_tickets) <= 1e-4 AND abs(daily_tickets - calendar_tickets - after_event_tickets) <= 1e-4 AS passed FROM r"""
