@@ -239,3 +239,104 @@ r AS (SELECT t.series_id, t.festival_year, t.txn_tickets, coalesce(d.daily_ticke
              coalesce(p.calendar_tickets, 0.0) AS calendar_tickets, t.after_event_tickets
       FROM t LEFT JOIN d USING (series_id, festival_year) LEFT JOIN p USING (series_id, festival_year))
 SELECT *, abs(txn_tickets - daily_tickets) <= 1e-4 AND abs(daily_tickets - calendar_tickets - after_event_tickets) <= 1e-4 AS passed FROM r"""
+
+# ------------------------------------------------------------ daily sales files
+
+COMBINED = f"""
+files AS (SELECT source_ticket_file, try_cast(regexp_extract(source_ticket_file, '(\\d{{4}})\\.csv$', 1) AS INTEGER) AS expected_year
+          FROM (SELECT DISTINCT source_ticket_file FROM daily_sales_exports)),
+rejected AS (SELECT DISTINCT x.source_ticket_file FROM daily_sales_exports x JOIN files f USING (source_ticket_file)
+             WHERE x.festival_year IS NOT NULL AND x.festival_year <> f.expected_year),
+combined AS (
+  SELECT x.series_id, x.source_ticket_file, x.row_no, {date_text_sql('x.sale_date')} AS sale_date,
+         f.expected_year AS festival_year, x.days_to_event, coalesce(x.tickets_sold, 0.0) AS tickets_sold,
+         coalesce(x.is_event_day, 0) AS is_event_day, CAST(year({date_text_sql('x.sale_date')}) AS INTEGER) AS actual_calendar_year
+  FROM daily_sales_exports x JOIN files f USING (source_ticket_file)
+  WHERE x.source_ticket_file NOT IN (SELECT source_ticket_file FROM rejected) AND {date_text_sql('x.sale_date')} IS NOT NULL)"""
+
+CALENDAR = COMBINED + "," + EDITIONS + """,
+kept AS (SELECT * FROM combined QUALIFY row_number() OVER (PARTITION BY series_id, festival_year, sale_date
+                                                            ORDER BY row_no, source_ticket_file) = 1),
+bounds AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi,
+                  arg_min(source_ticket_file, sale_date) AS first_file FROM kept GROUP BY ALL),
+spine AS (SELECT series_id, festival_year, first_file,
+                 CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM bounds),
+cal AS (
+  SELECT s.series_id, s.festival_year, s.sale_date, coalesce(k.tickets_sold, 0.0) AS tickets_sold,
+         coalesce(k.source_ticket_file, s.first_file) AS source_ticket_file,
+         CAST(k.row_no IS NOT NULL AS INTEGER) AS was_original_ticket_row,
+         CAST(k.row_no IS NULL AS INTEGER) AS is_added_calendar_day,
+         CAST(year(s.sale_date) AS INTEGER) AS actual_calendar_year,
+         CAST(s.festival_year = 2022 AS INTEGER) AS covid_cycle_flag,
+         greatest(CAST(e.festival_date - s.sale_date AS INTEGER), 0) AS days_to_event,
+         CAST(coalesce(list_contains(e.event_days, s.sale_date), false) AS INTEGER) AS is_event_day
+  FROM spine s LEFT JOIN kept k USING (series_id, festival_year, sale_date)
+  LEFT JOIN editions e USING (series_id, festival_year))"""
+
+REFERENCE_SQL["edition_label_check"] = """
+SELECT source_ticket_file, try_cast(regexp_extract(source_ticket_file, '(\\d{4})\\.csv$', 1) AS INTEGER) AS expected_year,
+       count(DISTINCT festival_year) AS labels, min(festival_year) AS min_year, max(festival_year) AS max_year,
+       count(*) FILTER (WHERE festival_year IS NULL) AS null_labels,
+       coalesce(count(DISTINCT festival_year) = 1 AND min(festival_year) = try_cast(regexp_extract(source_ticket_file, '(\\d{4})\\.csv$', 1) AS INTEGER), false) AS passed
+FROM daily_sales_exports GROUP BY source_ticket_file"""
+
+REFERENCE_SQL["combine_ticket_years"] = f"WITH {COMBINED} SELECT * FROM combined"
+
+REFERENCE_SQL["continuous_calendar"] = f"WITH {CALENDAR} SELECT * FROM cal"
+
+REFERENCE_SQL["infer_event_start"] = f"""
+WITH {COMBINED},
+flag AS (SELECT series_id, festival_year, min(CASE WHEN is_event_day = 1 THEN sale_date END) AS flagged FROM combined GROUP BY ALL),
+implied AS (SELECT series_id, festival_year, CAST(sale_date + days_to_event AS DATE) AS d, count(*) AS n
+            FROM combined WHERE days_to_event IS NOT NULL GROUP BY ALL),
+best AS (SELECT series_id, festival_year, d FROM implied
+         QUALIFY row_number() OVER (PARTITION BY series_id, festival_year ORDER BY n DESC, d) = 1)
+SELECT f.series_id, f.festival_year, coalesce(f.flagged, b.d) AS event_start
+FROM flag f LEFT JOIN best b USING (series_id, festival_year)"""
+
+REFERENCE_SQL["edition_summary"] = f"""
+WITH {CALENDAR}
+SELECT series_id, festival_year, min(sale_date) AS first_date, max(sale_date) AS last_date, count(*) AS total_rows,
+       sum(was_original_ticket_row) AS original_rows, sum(is_added_calendar_day) AS added_rows,
+       sum(tickets_sold) AS total_tickets, count(*) FILTER (WHERE is_event_day = 1) AS event_day_rows,
+       CAST(festival_year = 2022 AS INTEGER) AS covid_cycle_flag
+FROM cal GROUP BY series_id, festival_year"""
+
+REFERENCE_SQL["missing_sale_dates"] = f"""
+WITH {COMBINED},
+b AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi FROM combined GROUP BY ALL),
+s AS (SELECT series_id, festival_year, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM b)
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM combined c WHERE c.series_id = s.series_id
+  AND c.festival_year = s.festival_year AND c.sale_date = s.missing_date)"""
+
+REFERENCE_SQL["calendar_continuity"] = f"""
+WITH {CALENDAR}
+SELECT series_id, festival_year, count(*) AS row_count, count(DISTINCT sale_date) AS distinct_dates,
+       CAST(max(sale_date) - min(sale_date) + 1 AS BIGINT) AS expected_rows,
+       count(*) = count(DISTINCT sale_date) AND count(*) = max(sale_date) - min(sale_date) + 1 AS passed
+FROM cal GROUP BY series_id, festival_year"""
+
+REFERENCE_SQL["feature_stability"] = f"""
+WITH {CALENDAR},
+per AS (SELECT series_id, festival_year,
+          count(DISTINCT source_ticket_file) + max(CAST(source_ticket_file IS NULL AS INTEGER)) AS source_ticket_file,
+          count(DISTINCT covid_cycle_flag) + max(CAST(covid_cycle_flag IS NULL AS INTEGER)) AS covid_cycle_flag
+        FROM cal GROUP BY ALL),
+long AS (UNPIVOT per ON source_ticket_file, covid_cycle_flag INTO NAME column_name VALUE n)
+SELECT column_name, max(n) AS max_distinct, count(*) AS editions, count(*) FILTER (WHERE n > 1) AS unstable_editions
+FROM long GROUP BY column_name"""
+
+REFERENCE_SQL["sales_momentum"] = f"""
+WITH {CALENDAR},
+h AS (SELECT series_id, festival_year, sale_date, tickets_sold,
+        {lag0('tickets_sold', 1)} AS tickets_sold_lag_1, {lag0('tickets_sold', 3)} AS tickets_sold_lag_3,
+        {lag0('tickets_sold', 7)} AS tickets_sold_lag_7, {roll0('tickets_sold', 3)} AS tickets_sold_roll_3_prior,
+        {roll0('tickets_sold', 7)} AS tickets_sold_roll_7_prior FROM cal)
+SELECT *, CASE WHEN tickets_sold_roll_7_prior > 0 THEN tickets_sold_roll_3_prior / tickets_sold_roll_7_prior ELSE 0.0 END
+          AS tickets_sold_momentum_3_vs_7 FROM h"""
+
+REFERENCE_SQL["first_days_per_edition"] = f"""
+WITH {CALENDAR},
+h AS (SELECT series_id, festival_year, sale_date, tickets_sold, {lag0('tickets_sold', 1)} AS tickets_sold_lag_1,
+        {roll0('tickets_sold', 3)} AS tickets_sold_roll_3_prior, {roll0('tickets_sold', 7)} AS tickets_sold_roll_7_prior FROM cal)
+SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) <= 3"""
