@@ -340,3 +340,220 @@ WITH {CALENDAR},
 h AS (SELECT series_id, festival_year, sale_date, tickets_sold, {lag0('tickets_sold', 1)} AS tickets_sold_lag_1,
         {roll0('tickets_sold', 3)} AS tickets_sold_roll_3_prior, {roll0('tickets_sold', 7)} AS tickets_sold_roll_7_prior FROM cal)
 SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) <= 3"""
+
+# ------------------------------------------------------------------- social
+
+IG_METRIC_NAMES = ["views", "reach", "likes", "shares", "comments", "saves", "follows"]
+
+IG_CLEAN = f"""
+ig AS (SELECT *, {instant_sql('publish_time')} AS pt FROM ig_posts),
+ig_hist AS (SELECT * FROM ig WHERE source_file = 'instagram_history.csv'),
+ig_new AS (SELECT * FROM ig WHERE source_file <> 'instagram_history.csv' AND year(pt) >= 2025
+           QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY export_row, source_file) = 1),
+ig_merged AS (SELECT * FROM (SELECT * FROM ig_hist UNION ALL SELECT * FROM ig_new)
+              QUALIFY row_number() OVER (PARTITION BY permalink ORDER BY export_row, source_file, post_id) = 1),
+ig_clean AS (
+  SELECT coalesce(post_id, '') AS post_id, series_id, coalesce(account_username, '') AS account_username,
+         coalesce(account_name, '') AS account_name, coalesce(caption, '') AS caption,
+         coalesce(duration_sec, 0.0) AS duration_sec, pt AS publish_time,
+         {local_date_sql('pt', "'Europe/Amsterdam'")} AS post_date, coalesce(permalink, '') AS permalink,
+         coalesce(post_type, '') AS post_type,
+         {", ".join(f"coalesce({m}, 0.0) AS {m}" for m in IG_METRIC_NAMES)}, source_file, export_row
+  FROM ig_merged)"""
+
+FB_METRIC_NAMES = [
+    "duration_sec", "total_engagement", "reactions", "comments", "shares", "total_clicks", "link_clicks",
+    "other_clicks", "video_clicks", "photo_clicks", "organic_reach", "promoted_reach", "total_reach",
+    "video_views_3s", "video_views_1min", "organic_video_views_3s", "promoted_video_views_3s", "seconds_watched",
+    "avg_seconds_viewed", "ad_impressions", "total_views", "organic_views", "promoted_views", "unique_impressions",
+    "estimated_earnings_usd", "advertising_cpm_usd", "negative_feedback", "unique_negative_feedback"]
+FB_NEW_ONLY = ["total_views", "organic_views", "promoted_views", "unique_impressions", "estimated_earnings_usd",
+               "advertising_cpm_usd", "negative_feedback", "unique_negative_feedback", "caption_type",
+               "sponsored_content_status"]
+FB_ZERO_MID = ["organic_reach", "promoted_reach", "video_views_3s", "video_views_1min", "organic_video_views_3s",
+               "promoted_video_views_3s"]
+FB_TEXT_NAMES = ["page_id", "page_name", "caption", "description", "permalink", "is_shared_post", "is_crossposted",
+                 "caption_type", "sponsored_content_status"]
+_NEW_ERA = "export_era IN ('sep2024', 'sep2025')"
+_MID_ERA = "export_era IN ('2020', '2021', '2022', '2023', '2024')"
+
+
+def _fb_value(c: str) -> str:
+    numeric = c in FB_METRIC_NAMES
+    filled = f"coalesce({c}, {'0.0' if numeric else chr(39) * 2})"
+    if c == "total_reach":
+        filled = f"CASE WHEN export_era = '2019' THEN coalesce(organic_reach, 0.0) + coalesce(promoted_reach, 0.0) ELSE {filled} END"
+    if c in FB_ZERO_MID:
+        filled = f"CASE WHEN {_MID_ERA} THEN 0.0 ELSE {filled} END"
+    if c in FB_NEW_ONLY:
+        filled = f"CASE WHEN {_NEW_ERA} THEN {filled} END"
+    if c in ("is_crossposted", "ad_impressions"):
+        filled = f"CASE WHEN export_era <> '2019' THEN {filled} END"
+    return f"{filled} AS {c}"
+
+
+FB_LABEL = """CASE WHEN contains(lower(trim(post_type)), 'reel') AND export_era = 'sep2025' THEN 'FB-reel'
+  WHEN contains(lower(trim(post_type)), 'foto') OR contains(lower(trim(post_type)), 'photo') THEN 'FB-photo'
+  WHEN contains(lower(trim(post_type)), 'video') THEN 'FB-video'
+  WHEN contains(lower(trim(post_type)), 'link') THEN 'FB-link'
+  WHEN contains(lower(trim(post_type)), 'tekst') OR contains(lower(trim(post_type)), 'text') THEN 'FB-text'
+  ELSE 'FB-other' END""".replace("trim(post_type)", strip_sql("post_type"))
+
+FB_CLEAN = f"""
+fb_conf AS (
+  SELECT post_id, series_id, export_era, source_file, export_row,
+         {", ".join(_fb_value(c) for c in ["page_id", "page_name", "caption", "description", "permalink"])},
+         {FB_LABEL} AS post_type, {_fb_value('is_shared_post')}, {_fb_value('is_crossposted')},
+         {instant_sql('publish_time')} AS publish_time, CAST({instant_sql('publish_time')} AS DATE) AS post_date,
+         {_fb_value('caption_type')}, {_fb_value('sponsored_content_status')},
+         {", ".join(_fb_value(m) for m in FB_METRIC_NAMES)},
+         CASE export_era WHEN '2019' THEN 0 WHEN '2020' THEN 1 WHEN '2021' THEN 2 WHEN '2022' THEN 3 WHEN '2023' THEN 4
+           WHEN '2024' THEN 5 WHEN 'sep2024' THEN 6 WHEN 'sep2025' THEN 7 ELSE 8 END AS era_rank
+  FROM fb_posts),
+fb_clean AS (
+  SELECT * EXCLUDE (era_rank), CAST(promoted_reach > 0 AS INTEGER) AS has_promoted_reach,
+         CASE WHEN {_NEW_ERA} THEN CAST(promoted_views > 0 AS INTEGER) END AS has_promoted_views
+  FROM fb_conf QUALIFY row_number() OVER (PARTITION BY permalink ORDER BY era_rank, export_row, source_file, post_id) = 1)"""
+
+IG_TYPES = [("IG-reel", "reel"), ("Instagram-afbeelding", "image"), ("Instagram-carrousel", "carousel"), ("IG-video", "video")]
+IG_AVG = ["views", "reach", "likes", "comments", "shares", "saves"]
+IG_DAILY = IG_CLEAN + f""",
+ig_daily AS (
+  SELECT series_id, post_day, ig_posts_count, {", ".join(f"ig_{m}_sum" for m in IG_METRIC_NAMES)},
+         {", ".join(f"CASE WHEN ig_posts_count > 0 THEN ig_{m}_sum / ig_posts_count ELSE 0.0 END AS ig_avg_{m}_per_post" for m in IG_AVG)},
+         {", ".join(f"ig_{n}_posts_count" for _, n in IG_TYPES)}, ig_other_posts_count, 1 AS ig_has_post
+  FROM (SELECT series_id, CAST(publish_time AS DATE) AS post_day, count(*) AS ig_posts_count,
+               {", ".join(f"sum({m}) AS ig_{m}_sum" for m in IG_METRIC_NAMES)},
+               {", ".join(f"count(*) FILTER (WHERE {strip_sql('post_type')} = '{lab}') AS ig_{n}_posts_count" for lab, n in IG_TYPES)},
+               count(*) FILTER (WHERE {strip_sql('post_type')} NOT IN ({", ".join(f"'{lab}'" for lab, _ in IG_TYPES)})) AS ig_other_posts_count
+        FROM ig_clean WHERE publish_time IS NOT NULL GROUP BY ALL))"""
+
+FB_SUMS = ["total_engagement", "reactions", "comments", "shares", "total_clicks", "link_clicks", "other_clicks",
+           "video_clicks", "photo_clicks", "organic_reach", "promoted_reach", "total_reach", "video_views_3s",
+           "video_views_1min", "organic_video_views_3s", "promoted_video_views_3s", "seconds_watched", "duration_sec"]
+FB_AVGS = [("engagement", "total_engagement"), ("reactions", "reactions"), ("comments", "comments"), ("shares", "shares"),
+           ("clicks", "total_clicks"), ("reach", "total_reach"), ("seconds_watched", "seconds_watched")]
+FB_CORE = FB_CLEAN + f""",
+fb_core AS (
+  SELECT series_id, post_day, fb_posts_count, {", ".join(f"fb_{m}_sum" for m in FB_SUMS)}, fb_duration_sec_mean,
+         fb_shared_posts_count, fb_promoted_reach_posts_count,
+         {", ".join(f"CASE WHEN fb_posts_count > 0 THEN fb_{s}_sum / fb_posts_count ELSE 0.0 END AS fb_avg_{n}_per_post" for n, s in FB_AVGS)},
+         1 AS fb_has_post
+  FROM (SELECT series_id, post_date AS post_day,
+               count(*) FILTER (WHERE permalink IS NOT NULL AND permalink <> '') AS fb_posts_count,
+               {", ".join(f"coalesce(sum({m}), 0.0) AS fb_{m}_sum" for m in FB_SUMS)},
+               avg(coalesce(duration_sec, 0.0)) AS fb_duration_sec_mean,
+               count(*) FILTER (WHERE lower({strip_sql('is_shared_post')}) = 'yes') AS fb_shared_posts_count,
+               CAST(coalesce(sum(has_promoted_reach), 0) AS BIGINT) AS fb_promoted_reach_posts_count
+        FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL))"""
+
+REFERENCE_SQL["classify_facebook_post_types"] = f"""
+SELECT export_era, post_type, {FB_LABEL} AS post_type_label FROM (SELECT DISTINCT export_era, post_type FROM fb_posts)"""
+
+REFERENCE_SQL["ingest_instagram_posts"] = f"WITH {IG_CLEAN} SELECT * FROM ig_clean"
+
+REFERENCE_SQL["ingest_facebook_posts"] = f"WITH {FB_CLEAN} SELECT * FROM fb_clean"
+
+REFERENCE_SQL["instagram_daily"] = f"WITH {IG_DAILY} SELECT * FROM ig_daily"
+
+REFERENCE_SQL["facebook_daily_core"] = f"WITH {FB_CORE} SELECT * FROM fb_core"
+
+FB_LABELS = ["photo", "video", "link", "text", "reel", "other"]
+REFERENCE_SQL["facebook_post_type_counts"] = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day,
+       {", ".join(f"count(*) FILTER (WHERE post_type = 'FB-{t}') AS fb_{t}_posts_count" for t in FB_LABELS)}
+FROM fb_clean WHERE publish_time IS NOT NULL AND permalink <> '' GROUP BY ALL"""
+
+_CROSS = f"CASE WHEN lower({strip_sql('is_crossposted')}) = 'yes' THEN 1 WHEN lower({strip_sql('is_crossposted')}) = 'no' THEN 0 END"
+REFERENCE_SQL["facebook_daily_categorical"] = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day, CAST(coalesce(sum({_CROSS}), 0) AS BIGINT) AS fb_crossposted_posts_count,
+       count({_CROSS}) AS fb_crossposted_data_available_posts_count,
+       CAST(count({_CROSS}) > 0 AS INTEGER) AS fb_crossposted_data_available,
+       avg(avg_seconds_viewed) AS fb_avg_seconds_viewed_mean, count(DISTINCT source_file) AS fb_source_files_count
+FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
+
+_V = "count(total_views)"
+_N = "count(negative_feedback)"
+REFERENCE_SQL["facebook_daily_meta"] = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day,
+       {", ".join(f"CASE WHEN {_V} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
+       {", ".join(f"CASE WHEN {_N} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
+       CASE WHEN {_N} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
+       {_V} AS fb_total_views_data_available_posts, {_N} AS fb_negative_feedback_data_available_posts,
+       CAST({_V} > 0 AS INTEGER) AS fb_views_data_available, CAST({_N} > 0 AS INTEGER) AS fb_negative_feedback_data_available
+FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
+
+REFERENCE_SQL["merge_platform_days"] = f"""
+WITH {IG_DAILY}, {FB_CORE.lstrip()}
+SELECT coalesce(i.series_id, f.series_id) AS series_id, coalesce(i.post_day, f.post_day) AS post_day,
+       coalesce(i.ig_posts_count, 0) AS ig_posts_count, coalesce(i.ig_likes_sum, 0.0) AS ig_likes_sum,
+       coalesce(i.ig_reach_sum, 0.0) AS ig_reach_sum, coalesce(i.ig_views_sum, 0.0) AS ig_views_sum,
+       coalesce(f.fb_posts_count, 0) AS fb_posts_count, coalesce(f.fb_total_engagement_sum, 0.0) AS fb_total_engagement_sum,
+       coalesce(f.fb_total_reach_sum, 0.0) AS fb_total_reach_sum, coalesce(f.fb_total_clicks_sum, 0.0) AS fb_total_clicks_sum,
+       coalesce(f.fb_video_views_3s_sum, 0.0) AS fb_video_views_3s_sum,
+       coalesce(i.ig_has_post, 0) AS ig_has_post, coalesce(f.fb_has_post, 0) AS fb_has_post
+FROM ig_daily i FULL OUTER JOIN fb_core f ON i.series_id = f.series_id AND i.post_day = f.post_day"""
+
+
+def _multilabel(table: str, platform: str) -> str:
+    t = "lower(post_type)"
+    fb = platform == "facebook"
+    link = f"count(*) FILTER (WHERE contains({t}, 'link'))" if fb else "CAST(NULL AS BIGINT)"
+    text = f"count(*) FILTER (WHERE contains({t}, 'status') OR contains({t}, 'text'))" if fb else "CAST(NULL AS BIGINT)"
+    return f"""
+SELECT '{platform}' AS platform, series_id, post_day, posts, reel_posts, image_posts, carousel_posts, video_posts,
+       link_posts, text_posts,
+       greatest(posts - (reel_posts + image_posts + carousel_posts + video_posts + coalesce(link_posts, 0) + coalesce(text_posts, 0)), 0) AS other_posts
+FROM (SELECT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} AS post_day, count(*) AS posts,
+        count(*) FILTER (WHERE contains({t}, 'reel')) AS reel_posts,
+        count(*) FILTER (WHERE contains({t}, 'foto') OR contains({t}, 'photo') OR contains({t}, 'image') OR contains({t}, 'afbeeld')) AS image_posts,
+        count(*) FILTER (WHERE contains({t}, 'carousel') OR contains({t}, 'carrousel')) AS carousel_posts,
+        count(*) FILTER (WHERE contains({t}, 'video') AND NOT contains({t}, 'reel')) AS video_posts,
+        {link} AS link_posts, {text} AS text_posts
+      FROM {table} WHERE publish_time IS NOT NULL GROUP BY ALL)"""
+
+
+REFERENCE_SQL["post_type_counts_multilabel"] = (f"WITH {IG_CLEAN}, {FB_CLEAN.lstrip()} " + _multilabel("ig_clean", "instagram")
+                                                + " UNION ALL " + _multilabel("fb_clean", "facebook"))
+
+REFERENCE_SQL["export_value_counts"] = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM {t} GROUP BY {c}"
+    for t, c in [("ig_posts", "post_type"), ("ig_posts", "source_file"), ("fb_posts", "post_type"),
+                 ("fb_posts", "source_file"), ("fb_posts", "export_era")])
+
+
+def _unparseable(table: str, value: str, file_col: str, parsed: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {file_col} AS file, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {value} IS NULL) AS null_values, "
+            f"count(*) FILTER (WHERE {value} IS NOT NULL AND {parsed} IS NULL) AS unparseable_values "
+            f"FROM {table} GROUP BY {file_col}")
+
+
+REFERENCE_SQL["unparseable_dates"] = " UNION ALL ".join([
+    _unparseable("ticket_txns", "created", "source_file", instant_sql("created")),
+    _unparseable("ig_posts", "publish_time", "source_file", instant_sql("publish_time")),
+    _unparseable("fb_posts", "publish_time", "source_file", instant_sql("publish_time")),
+    _unparseable("daily_sales_exports", "sale_date", "source_ticket_file", date_text_sql("sale_date"))])
+
+
+def _dups(table: str, keys: str, label: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{label}' AS key_columns, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys, "
+            f"CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS keys_repeated "
+            f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {keys})")
+
+
+REFERENCE_SQL["duplicate_report"] = " UNION ALL ".join([
+    _dups("ticket_txns", "txn_id", "txn_id"),
+    _dups("ticket_txns", "txn_id, series_id, festival_year, order_ref, created, quantity, product_name, source_file, ingested_at", "*"),
+    _dups("ig_posts", "post_id", "post_id"), _dups("ig_posts", "permalink", "permalink"),
+    _dups("fb_posts", "permalink", "permalink"),
+    _dups("lineup_artists", "series_id, festival_year, name", "series_id,festival_year,name")])
+
+REFERENCE_SQL["order_check"] = f"""
+WITH p AS (SELECT source_file, export_row, {instant_sql('publish_time')} AS t FROM fb_posts),
+q AS (SELECT source_file, t, lag(t) OVER (PARTITION BY source_file ORDER BY export_row) AS prev FROM p WHERE t IS NOT NULL)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE t < prev) AS decreases,
+       count(*) FILTER (WHERE t < prev) = 0 AS ordered FROM q GROUP BY source_file"""
