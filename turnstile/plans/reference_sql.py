@@ -557,3 +557,147 @@ WITH p AS (SELECT source_file, export_row, {instant_sql('publish_time')} AS t FR
 q AS (SELECT source_file, t, lag(t) OVER (PARTITION BY source_file ORDER BY export_row) AS prev FROM p WHERE t IS NOT NULL)
 SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE t < prev) AS decreases,
        count(*) FILTER (WHERE t < prev) = 0 AS ordered FROM q GROUP BY source_file"""
+
+# ------------------------------------------------------------------- lineup
+
+REFERENCE_SQL["headliner_stats"] = """
+SELECT series_id, festival_year, avg(popularity_score) AS avg_popularity, avg(score) AS avg_popularity_spotify,
+  count(*) FILTER (WHERE headliner = 1) AS num_headliner,
+  avg(popularity_score) FILTER (WHERE headliner = 1) AS headliner_popularity,
+  avg(score) FILTER (WHERE headliner = 1) AS headliner_popularity_spotify,
+  count(*) FILTER (WHERE headliner_2 = 1) AS num_headliner_2,
+  avg(popularity_score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity,
+  avg(score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity_spotify,
+  count(*) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS num_headliner_combined,
+  avg(popularity_score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity,
+  avg(score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity_spotify
+FROM lineup_artists GROUP BY series_id, festival_year"""
+
+_GENRE_NORM = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(raw_genre, '^\\s+|\\s+$', '', 'g')), "
+               "'r&b|r & b|rhythm and blues', 'rnb', 'g'), '[-_/]', ' ', 'g'), '[^a-z0-9\\s]', '', 'g'), '\\s+', ' ', 'g')")
+REFERENCE_SQL["explode_genres"] = f"""
+WITH p AS (SELECT artist_row_id, series_id, festival_year,
+                  CASE WHEN genre IS NULL THEN [NULL::VARCHAR] ELSE string_split(genre, ',') END AS pieces FROM lineup_artists),
+e AS (SELECT artist_row_id, series_id, festival_year, unnest(pieces) AS raw_genre,
+             unnest(range(0, len(pieces))) AS position FROM p)
+SELECT artist_row_id, CAST(position AS INTEGER) AS position, series_id, festival_year, raw_genre, {_GENRE_NORM} AS genre FROM e"""
+
+FLAT = """
+items AS (SELECT series_id, festival_year, page_no,
+                 regexp_extract(split_part(playlist_url, '?', 1), '[^/]*$', 0) AS playlist_id,
+                 unnest(items) AS item, unnest(range(len(items))) AS item_pos FROM playlist_pages),
+arts AS (SELECT series_id, festival_year, playlist_id, page_no, item_pos, unnest(item.track.artists) AS artist,
+                unnest(range(len(item.track.artists))) AS artist_pos
+         FROM items WHERE item.track IS NOT NULL AND item.track.artists IS NOT NULL),
+flat AS (SELECT series_id, festival_year, playlist_id, artist.id AS artist_id,
+                arg_min(artist.name, (page_no, item_pos, artist_pos)) FILTER (WHERE artist.name IS NOT NULL) AS playlist_name
+         FROM arts WHERE artist IS NOT NULL AND artist.id IS NOT NULL GROUP BY ALL)"""
+
+ENRICHED = FLAT + f""",
+latest AS (SELECT * FROM artist_profiles QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, name, popularity) = 1),
+chan AS (SELECT lower({strip_sql('artist_name')}) AS k, subscriber_count, view_count FROM artist_channels
+         QUALIFY row_number() OVER (PARTITION BY lower({strip_sql('artist_name')}) ORDER BY result_rank, channel_id) = 1),
+enriched AS (
+  SELECT f.series_id, f.festival_year, f.artist_id,
+         CASE WHEN coalesce(l.name, '') <> '' THEN l.name ELSE f.playlist_name END AS name,
+         l.popularity AS score, l.followers.total AS followers, coalesce(array_to_string(l.genres, ', '), '') AS genre,
+         CASE WHEN regexp_matches(c.subscriber_count, '^[0-9]+$') THEN try_cast(c.subscriber_count AS BIGINT) END AS youtube_subscribers,
+         CASE WHEN regexp_matches(c.view_count, '^[0-9]+$') THEN try_cast(c.view_count AS BIGINT) END AS youtube_views
+  FROM flat f JOIN latest l USING (artist_id) LEFT JOIN chan c ON c.k = lower({strip_sql('f.playlist_name')}))"""
+
+REFERENCE_SQL["flatten_playlist_artists"] = f"WITH {FLAT} SELECT * FROM flat"
+REFERENCE_SQL["enrich_artists"] = f"WITH {ENRICHED} SELECT * FROM enriched"
+REFERENCE_SQL["extract_lineup_artists"] = f"WITH {ENRICHED} SELECT * EXCLUDE (artist_id) FROM enriched"
+
+# ----------------------------------------------------------------- captions
+
+WORD = "[\\p{L}\\p{N}_]"
+CAPTIONS = IG_CLEAN + f""",
+cleaned AS (SELECT post_id, series_id,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(caption), '(http|www)\\S*', '', 'g'),
+    '@{WORD}+', '', 'g'), '#{WORD}+', '', 'g'), '[^\\p{{L}}\\p{{N}}_\\s]', '', 'g') AS word_text,
+  regexp_replace(regexp_replace(lower(caption), '#{WORD}+', '', 'g'), '[^a-z\\s]', '', 'g') AS phrase_text
+  FROM ig_clean)"""
+
+TERMS = CAPTIONS + f""",
+sw AS (SELECT list(word) AS words FROM stop_words),
+tok AS (SELECT post_id, series_id,
+          list_filter(regexp_extract_all(word_text, '{WORD}{{2,}}'), lambda t: NOT list_contains(words, t)) AS w,
+          list_filter(regexp_extract_all(phrase_text, '{WORD}{{2,}}'), lambda t: NOT list_contains(words, t)) AS p
+        FROM cleaned, sw),
+raw_terms AS (
+  SELECT DISTINCT 'word' AS kind, series_id, post_id, unnest(w) AS term FROM tok
+  UNION
+  SELECT DISTINCT 'phrase', series_id, post_id, unnest(list_transform(range(1, len(p)), lambda i: p[i] || ' ' || p[i + 1])) FROM tok
+  UNION
+  SELECT DISTINCT 'phrase', series_id, post_id, unnest(list_transform(range(1, len(p) - 1), lambda i: p[i] || ' ' || p[i + 1] || ' ' || p[i + 2])) FROM tok),
+terms AS (SELECT kind, series_id, post_id, term FROM raw_terms
+          WHERE (series_id, kind, term) IN (SELECT series_id, kind, term FROM raw_terms GROUP BY ALL HAVING count(DISTINCT post_id) >= 5))"""
+
+WORD_LIFT = TERMS + """,
+ser AS (SELECT series_id, count(*) AS n, sum(likes) AS total FROM ig_clean GROUP BY series_id),
+wl AS (SELECT t.series_id, t.term AS word, sum(p.likes) / count(*) AS avg_likes_with,
+              CASE WHEN s.n > count(*) THEN (s.total - sum(p.likes)) / (s.n - count(*)) END AS avg_likes_without,
+              count(*) AS count
+       FROM terms t JOIN ig_clean p USING (series_id, post_id) JOIN ser s USING (series_id)
+       WHERE t.kind = 'word' GROUP BY t.series_id, t.term, s.n, s.total),
+word_lift AS (SELECT *, CASE WHEN avg_likes_without > 0 THEN (avg_likes_with - avg_likes_without) / avg_likes_without ELSE 0.0 END AS lift FROM wl)"""
+
+LIFTS = CAPTIONS + "," + CLEAN_TXNS.lstrip() + """,
+utc_daily AS (SELECT series_id, CAST(created_at AS DATE) AS day, sum(ticket_count) AS sales FROM clean GROUP BY ALL),
+lifts AS (
+  SELECT p.post_id, p.series_id, p.post_date,
+         (SELECT avg(d.sales) FROM utc_daily d WHERE d.series_id = p.series_id AND d.day BETWEEN p.post_date AND p.post_date + 2) AS after_mean,
+         (SELECT avg(d.sales) FROM utc_daily d WHERE d.series_id = p.series_id AND d.day BETWEEN p.post_date - 14 AND p.post_date - 1) AS before_mean
+  FROM ig_clean p WHERE p.post_date IS NOT NULL),
+post_lifts AS (SELECT *, CASE WHEN before_mean <> 0 THEN after_mean / before_mean END AS sales_lift FROM lifts)"""
+
+PHRASES = LIFTS + "," + TERMS[TERMS.index("sw AS"):] + """,
+phrase_lift AS (
+  SELECT t.series_id, t.term AS phrase, avg(l.sales_lift) AS avg_sales_lift, count(DISTINCT t.post_id) AS occurrence_count
+  FROM terms t LEFT JOIN post_lifts l USING (series_id, post_id) WHERE t.kind = 'phrase'
+  GROUP BY ALL HAVING count(l.sales_lift) > 0),
+dictionary AS (SELECT series_id, lower(phrase) AS phrase, max(least(avg_sales_lift, 3.0)) AS lift FROM phrase_lift
+               WHERE avg_sales_lift > 1.0 AND avg_sales_lift < 10.0 GROUP BY ALL),
+scores AS (
+  SELECT p.post_id, p.series_id, p.post_date, p.publish_time, p.caption,
+         coalesce((SELECT max(d.lift) FROM dictionary d WHERE d.series_id = p.series_id
+                   AND regexp_matches(lower(p.caption), '(^|[^\\p{L}\\p{N}_])' || d.phrase || '([^\\p{L}\\p{N}_]|$)')), 1.0)
+           AS copywriting_impact_score
+  FROM ig_clean p)"""
+
+REFERENCE_SQL["clean_captions"] = f"WITH {CAPTIONS} SELECT * FROM cleaned"
+REFERENCE_SQL["caption_terms"] = f"WITH {TERMS} SELECT * FROM terms"
+REFERENCE_SQL["word_engagement_lift"] = f"WITH {WORD_LIFT} SELECT series_id, word, avg_likes_with, avg_likes_without, count, lift FROM word_lift"
+REFERENCE_SQL["top_words_by_lift"] = f"""WITH {WORD_LIFT}
+SELECT series_id, rank, word, lift, avg_likes_with, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY lift DESC, word) AS INTEGER) AS rank FROM word_lift) WHERE rank <= 20"""
+REFERENCE_SQL["high_performance_flag"] = f"""WITH {IG_CLEAN},
+m AS (SELECT series_id, median(likes) AS median_likes FROM ig_clean GROUP BY series_id)
+SELECT post_id, series_id, likes, median_likes, CAST(likes > median_likes AS INTEGER) AS high_performance
+FROM ig_clean JOIN m USING (series_id)"""
+REFERENCE_SQL["post_sales_lift"] = f"WITH {LIFTS} SELECT * FROM post_lifts"
+REFERENCE_SQL["phrase_sales_lift"] = f"WITH {PHRASES} SELECT * FROM phrase_lift"
+REFERENCE_SQL["phrase_dictionary"] = f"WITH {PHRASES} SELECT * FROM dictionary"
+REFERENCE_SQL["top_phrases_by_length"] = f"""WITH {PHRASES}
+SELECT series_id, n_words, rank, phrase, avg_sales_lift, occurrence_count FROM (
+  SELECT *, CAST(len(string_split(phrase, ' ')) AS INTEGER) AS n_words,
+         CAST(row_number() OVER (PARTITION BY series_id, len(string_split(phrase, ' ')) ORDER BY avg_sales_lift DESC, phrase) AS INTEGER) AS rank
+  FROM phrase_lift) WHERE rank <= 20"""
+REFERENCE_SQL["score_posts_by_phrase"] = f"WITH {PHRASES} SELECT post_id, series_id, post_date, copywriting_impact_score FROM scores"
+REFERENCE_SQL["preview_top_scored_posts"] = f"""WITH {PHRASES}
+SELECT series_id, rank, post_id, publish_time, caption, copywriting_impact_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY publish_time NULLS LAST, post_id) AS INTEGER) AS rank
+  FROM scores WHERE copywriting_impact_score >= 3.0) WHERE rank <= 10"""
+
+COPY_DAYS = PHRASES + "," + CALENDAR[CALENDAR.index("files AS"):] + """,
+copy_days AS (
+  SELECT c.series_id, c.festival_year, c.sale_date,
+         round_even(coalesce((SELECT max(s.copywriting_impact_score) FROM scores s
+                               WHERE s.series_id = c.series_id AND s.post_date = c.sale_date), 1.0), 6) AS copywriting_impact_score
+  FROM cal c)"""
+REFERENCE_SQL["daily_copy_score"] = f"WITH {COPY_DAYS} SELECT * FROM copy_days"
+REFERENCE_SQL["top_copy_days"] = f"""WITH {COPY_DAYS}
+SELECT series_id, rank, festival_year, sale_date, copywriting_impact_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY copywriting_impact_score DESC, sale_date, festival_year) AS INTEGER) AS rank
+  FROM copy_days) WHERE rank <= 20"""
