@@ -701,3 +701,187 @@ REFERENCE_SQL["top_copy_days"] = f"""WITH {COPY_DAYS}
 SELECT series_id, rank, festival_year, sale_date, copywriting_impact_score FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY copywriting_impact_score DESC, sale_date, festival_year) AS INTEGER) AS rank
   FROM copy_days) WHERE rank <= 20"""
+
+# ---------------------------------------------------------------- marketing
+
+FB_FEATURES = FB_CORE + f""",
+fb_types AS (SELECT series_id, post_date AS post_day,
+               {", ".join(f"count(*) FILTER (WHERE post_type = 'FB-{t}') AS fb_{t}_posts_count" for t in FB_LABELS)}
+             FROM fb_clean WHERE publish_time IS NOT NULL AND permalink <> '' GROUP BY ALL),
+fb_cat AS (
+  SELECT series_id, post_date AS post_day, CAST(coalesce(sum({_CROSS}), 0) AS BIGINT) AS fb_crossposted_posts_count,
+       count({_CROSS}) AS fb_crossposted_data_available_posts_count,
+       CAST(count({_CROSS}) > 0 AS INTEGER) AS fb_crossposted_data_available,
+       avg(avg_seconds_viewed) AS fb_avg_seconds_viewed_mean, count(DISTINCT source_file) AS fb_source_files_count
+  FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL),
+fb_meta AS (SELECT series_id, post_date AS post_day,
+       {", ".join(f"CASE WHEN {_V} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
+       {", ".join(f"CASE WHEN {_N} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
+       CASE WHEN {_N} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
+       {_V} AS fb_total_views_data_available_posts, {_N} AS fb_negative_feedback_data_available_posts,
+       CAST({_V} > 0 AS INTEGER) AS fb_views_data_available, CAST({_N} > 0 AS INTEGER) AS fb_negative_feedback_data_available
+  FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL),
+fb_features AS (
+  SELECT c.*, {", ".join(f"coalesce(t.fb_{x}_posts_count, 0) AS fb_{x}_posts_count" for x in FB_LABELS)},
+         g.* EXCLUDE (series_id, post_day), m.* EXCLUDE (series_id, post_day)
+  FROM fb_core c LEFT JOIN fb_types t USING (series_id, post_day) JOIN fb_cat g USING (series_id, post_day)
+  JOIN fb_meta m USING (series_id, post_day))"""
+
+REFERENCE_SQL["facebook_daily_features"] = f"WITH {FB_FEATURES} SELECT * FROM fb_features"
+
+UNIFIED = CALENDAR + "," + IG_DAILY[IG_DAILY.index("ig AS"):] + "," + FB_FEATURES[FB_FEATURES.index("fb_conf AS"):] + """,
+merged AS (
+  SELECT c.series_id, c.festival_year, c.sale_date,
+    coalesce(i.ig_posts_count, 0) AS ig_posts_count, coalesce(i.ig_views_sum, 0.0) AS ig_views_sum,
+    coalesce(i.ig_reach_sum, 0.0) AS ig_reach_sum, coalesce(i.ig_likes_sum, 0.0) AS ig_likes_sum,
+    coalesce(i.ig_shares_sum, 0.0) AS ig_shares_sum, coalesce(i.ig_comments_sum, 0.0) AS ig_comments_sum,
+    coalesce(i.ig_saves_sum, 0.0) AS ig_saves_sum, coalesce(i.ig_has_post, 0) AS ig_has_post,
+    coalesce(f.fb_posts_count, 0) AS fb_posts_count, coalesce(f.fb_total_reach_sum, 0.0) AS fb_total_reach_sum,
+    coalesce(f.fb_total_engagement_sum, 0.0) AS fb_total_engagement_sum, coalesce(f.fb_video_views_3s_sum, 0.0) AS fb_video_views_3s_sum,
+    coalesce(f.fb_comments_sum, 0.0) AS fb_comments_sum, coalesce(f.fb_shares_sum, 0.0) AS fb_shares_sum,
+    coalesce(f.fb_total_clicks_sum, 0.0) AS fb_total_clicks_sum, coalesce(f.fb_link_clicks_sum, 0.0) AS fb_link_clicks_sum,
+    coalesce(f.fb_has_post, 0) AS fb_has_post, f.fb_total_views_sum
+  FROM cal c LEFT JOIN ig_daily i ON i.series_id = c.series_id AND i.post_day = c.sale_date
+  LEFT JOIN fb_features f ON f.series_id = c.series_id AND f.post_day = c.sale_date),
+u AS (
+  SELECT series_id, festival_year, sale_date, ig_has_post, fb_has_post,
+    ig_likes_sum + ig_comments_sum + ig_shares_sum + ig_saves_sum AS ig_total_engagement_sum,
+    CAST(ig_posts_count + fb_posts_count AS DOUBLE) AS marketing_total_posts,
+    ig_reach_sum + fb_total_reach_sum AS marketing_total_reach,
+    ig_likes_sum + ig_comments_sum + ig_shares_sum + ig_saves_sum + fb_total_engagement_sum AS marketing_total_engagement,
+    ig_views_sum + fb_video_views_3s_sum AS marketing_total_views_core,
+    ig_comments_sum + fb_comments_sum AS marketing_total_comments, ig_shares_sum + fb_shares_sum AS marketing_total_shares,
+    fb_total_clicks_sum AS marketing_total_clicks_known, fb_link_clicks_sum AS marketing_link_clicks_known,
+    CAST(ig_posts_count + fb_posts_count > 0 AS INTEGER) AS marketing_activity_day,
+    CAST(ig_has_post = 1 AND fb_has_post = 1 AS INTEGER) AS marketing_both_platforms_active,
+    CAST(ig_has_post = 1 AND fb_has_post = 0 AS INTEGER) AS marketing_only_instagram_active,
+    CAST(ig_has_post = 0 AND fb_has_post = 1 AS INTEGER) AS marketing_only_facebook_active,
+    CAST(ig_has_post + fb_has_post AS INTEGER) AS marketing_platforms_active_count,
+    ig_views_sum + fb_total_views_sum AS marketing_total_views_meta_if_available
+  FROM merged),
+unified AS (
+  SELECT * EXCLUDE (marketing_total_views_meta_if_available),
+    CASE WHEN marketing_total_posts > 0 THEN marketing_total_reach / marketing_total_posts ELSE 0.0 END AS marketing_avg_reach_per_post,
+    CASE WHEN marketing_total_posts > 0 THEN marketing_total_engagement / marketing_total_posts ELSE 0.0 END AS marketing_avg_engagement_per_post,
+    CASE WHEN marketing_total_posts > 0 THEN marketing_total_views_core / marketing_total_posts ELSE 0.0 END AS marketing_avg_views_per_post_core,
+    marketing_total_views_meta_if_available
+  FROM u)"""
+
+REFERENCE_SQL["unified_marketing_daily"] = f"WITH {UNIFIED} SELECT * FROM unified"
+
+_TOTALS = ["marketing_total_posts", "marketing_total_reach", "marketing_total_engagement", "marketing_total_views_core",
+           "marketing_total_comments", "marketing_total_shares"]
+REFERENCE_SQL["marketing_history_features"] = f"""WITH {UNIFIED}
+SELECT series_id, festival_year, sale_date,
+  {", ".join(f"{lag0(c, k)} AS {c}_lag_{k}" for c in _TOTALS + ["marketing_both_platforms_active"] for k in (1, 3, 7))},
+  {", ".join(f"{roll0(c, n)} AS {c}_roll_{n}_prior" for c in _TOTALS for n in (3, 7))},
+  {", ".join(f"CASE WHEN {roll0(c, 7)} > 0 THEN {roll0(c, 3)} / {roll0(c, 7)} ELSE 0.0 END AS {c}_momentum_3_vs_7" for c in _TOTALS[:3])}
+FROM unified"""
+
+REFERENCE_SQL["dataset_summary"] = f"""WITH {UNIFIED}
+SELECT u.series_id, count(*) AS rows, min(u.sale_date) AS first_date, max(u.sale_date) AS last_date,
+       sum(c.tickets_sold) AS total_tickets, sum(u.marketing_total_posts) AS total_posts,
+       count(*) FILTER (WHERE u.marketing_activity_day = 1) AS activity_days,
+       count(*) FILTER (WHERE u.marketing_activity_day <> 1) AS inactive_days
+FROM unified u JOIN cal c USING (series_id, festival_year, sale_date) GROUP BY u.series_id"""
+
+COVERAGE = CALENDAR + "," + IG_DAILY[IG_DAILY.index("ig AS"):] + "," + FB_CORE[FB_CORE.index("fb_conf AS"):] + """,
+cal_days AS (SELECT DISTINCT series_id, sale_date FROM cal)"""
+
+REFERENCE_SQL["marketing_date_coverage"] = f"""WITH {COVERAGE}
+SELECT series_id, platform, count(*) FILTER (WHERE inside) AS days_inside, count(*) FILTER (WHERE NOT inside) AS days_outside
+FROM (SELECT DISTINCT d.series_id, d.post_day, d.platform, c.sale_date IS NOT NULL AS inside
+      FROM (SELECT series_id, post_day, 'instagram' AS platform FROM ig_daily
+            UNION ALL SELECT series_id, post_day, 'facebook' FROM fb_core) d
+      LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day)
+GROUP BY series_id, platform"""
+
+_EXCL = [("ig_daily", m) for m in ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]] + \
+        [("fb_core", m) for m in ["fb_posts_count", "fb_total_engagement_sum", "fb_total_reach_sum", "fb_total_clicks_sum"]]
+REFERENCE_SQL["excluded_marketing_totals"] = f"""WITH {COVERAGE}
+SELECT series_id, metric, total, outside, CASE WHEN total <> 0 THEN outside / total END AS outside_share FROM (
+""" + " UNION ALL ".join(
+    f"""SELECT d.series_id, '{m}' AS metric, CAST(sum(d.{m}) AS DOUBLE) AS total,
+        CAST(coalesce(sum(d.{m}) FILTER (WHERE c.sale_date IS NULL), 0) AS DOUBLE) AS outside
+      FROM {t} d LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day GROUP BY d.series_id"""
+    for t, m in _EXCL) + ")"
+
+REFERENCE_SQL["announcement_flag"] = f"""WITH {PADDED}, {IG_CLEAN.lstrip()}, {FB_CLEAN.lstrip()},
+posted AS (SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} AS d FROM ig_clean WHERE publish_time IS NOT NULL
+           UNION SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} FROM fb_clean WHERE publish_time IS NOT NULL)
+SELECT p.series_id, p.festival_year, p.sale_date, CAST(x.d IS NOT NULL AS INTEGER) AS is_announcement, 1.0 AS copywriting_impact_score
+FROM padded p LEFT JOIN posted x ON x.series_id = p.series_id AND x.d = p.sale_date"""
+
+NULL_PROFILE_COLUMNS = {
+    "ticket_txns": [("txn_id", False), ("series_id", False), ("festival_year", False), ("order_ref", True),
+                    ("created", True), ("quantity", True), ("product_name", True), ("source_file", True), ("ingested_at", False)],
+    "ig_posts": [("post_id", True), ("series_id", False), ("account_username", True), ("account_name", True),
+                 ("caption", True), ("duration_sec", False), ("publish_time", True), ("permalink", True), ("post_type", True)]
+                + [(m, False) for m in IG_METRIC_NAMES] + [("source_file", True), ("export_row", False)],
+    "fb_posts": [("post_id", True), ("series_id", False), ("export_era", True), ("source_file", True), ("export_row", False),
+                 ("page_id", True), ("page_name", True), ("caption", True), ("description", True), ("permalink", True),
+                 ("post_type", True), ("is_shared_post", True), ("is_crossposted", True), ("publish_time", True),
+                 ("caption_type", True), ("sponsored_content_status", True)] + [(m, False) for m in FB_METRIC_NAMES],
+    "lineup_artists": [("artist_row_id", False), ("series_id", False), ("festival_year", False), ("name", True),
+                       ("score", False), ("followers", False), ("genre", True), ("youtube_subscribers", False),
+                       ("youtube_views", False), ("headliner", False), ("headliner_2", False), ("popularity_score", False)],
+}
+REFERENCE_SQL["null_profile"] = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count({c}) AS non_null_count, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if text else "CAST(NULL AS BIGINT)") + f" AS empty_count FROM {t}"
+    for t, cols in NULL_PROFILE_COLUMNS.items() for c, text in cols)
+
+# ------------------------------------------------------------ model table
+
+MODEL = PADDED + "," + IG_CLEAN.lstrip() + "," + FB_CLEAN.lstrip() + f""",
+mk AS (SELECT series_id, d AS sale_date, sum(fe) AS fb_total_engagement_sum, sum(fr) AS fb_total_reach_sum, sum(ig) AS ig_int FROM (
+         SELECT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} AS d, coalesce(total_engagement, 0.0) AS fe,
+                coalesce(total_reach, 0.0) AS fr, 0.0 AS ig FROM fb_clean WHERE publish_time IS NOT NULL
+         UNION ALL
+         SELECT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")}, 0.0, 0.0, likes + comments + shares
+         FROM ig_clean WHERE publish_time IS NOT NULL) GROUP BY ALL),
+base AS (
+  SELECT p.series_id, p.festival_year, p.sale_date, p.tickets_sold, p.full_weekend, p.ambassador, e.ambassador_expires,
+         CAST(m.sale_date IS NOT NULL AS INTEGER) AS is_announcement,
+         coalesce(m.fb_total_engagement_sum, 0.0) AS fb_total_engagement_sum, coalesce(m.fb_total_reach_sum, 0.0) AS fb_total_reach_sum,
+         coalesce(m.fb_total_engagement_sum, 0.0) + coalesce(m.ig_int, 0.0) AS marketing_total_engagement,
+         min(CASE WHEN p.ambassador > 0 THEN p.sale_date END) OVER (PARTITION BY p.series_id, p.festival_year) AS first_amb,
+         min(p.sale_date) OVER (PARTITION BY p.series_id, p.festival_year) AS opened
+  FROM padded p LEFT JOIN mk m ON m.series_id = p.series_id AND m.sale_date = p.sale_date
+  LEFT JOIN editions e ON e.series_id = p.series_id AND e.festival_year = p.festival_year),
+model AS (
+  SELECT series_id, festival_year, sale_date, tickets_sold, CAST(sale_date - opened AS INTEGER) AS days_since_sales_open,
+    {lag0('tickets_sold', 1)} AS sales_lag_1, {roll0('tickets_sold', 3)} AS sales_roll_3_prior,
+    {roll0('tickets_sold', 7)} AS sales_roll_7_prior, {roll0('tickets_sold', 14)} AS sales_roll_14_prior, is_announcement,
+    {lag0('tickets_sold', 14)} AS sales_lag_14, {roll0('full_weekend', 3)} AS full_weekend_roll_3d,
+    {roll0('marketing_total_engagement', 7)} AS marketing_total_engagement_roll_7_prior,
+    {lag0('full_weekend', 1)} AS full_weekend_lag_1d, {roll0('fb_total_engagement_sum', 7)} AS fb_total_engagement_sum_roll_7_prior,
+    {roll0('fb_total_reach_sum', 7)} AS fb_total_reach_sum_roll_7_prior, {lag0('tickets_sold', 7)} AS sales_lag_7,
+    {roll0('tickets_sold', 30)} AS sales_roll_30_prior, {cum0('tickets_sold')} AS cumulative_sales_prior,
+    coalesce(greatest(CAST(coalesce(ambassador_expires, CAST(first_amb + INTERVAL 30 DAY AS DATE)) - sale_date AS INTEGER), 0), 0)
+      AS days_until_ambassador_expires
+  FROM base)"""
+
+REFERENCE_SQL["model_feature_table"] = f"WITH {MODEL} SELECT * FROM model"
+REFERENCE_SQL["export_model_table"] = f"WITH {MODEL} SELECT * REPLACE (strftime(sale_date, '%Y-%m-%d') AS sale_date) FROM model"
+
+
+def _metrics(group: str, alias: str, where: str) -> str:
+    return f"""SELECT {group} AS {alias}, count(*) AS rows, avg(abs(tickets_sold - sales_lag_1)) AS mae,
+  sqrt(avg((tickets_sold - sales_lag_1) ^ 2)) AS rmse,
+  CASE WHEN sum((tickets_sold - m) ^ 2) = 0 THEN CASE WHEN max(abs(tickets_sold - sales_lag_1)) = 0 THEN 1.0 ELSE 0.0 END
+       ELSE 1 - sum((tickets_sold - sales_lag_1) ^ 2) / sum((tickets_sold - m) ^ 2) END AS r2
+FROM (SELECT *, avg(tickets_sold) OVER (PARTITION BY {group}) AS m FROM model WHERE {where}) GROUP BY {group}"""
+
+
+REFERENCE_SQL["naive_forecast_metrics"] = f"""WITH {MODEL}, s AS (SELECT *, CASE WHEN festival_year IN (2022, 2023, 2024, 2025) THEN 'train'
+  WHEN festival_year = 2026 THEN 'test' END AS split FROM model),
+model2 AS (SELECT * FROM s WHERE split IS NOT NULL)
+{_metrics('split', 'split', 'true').replace('FROM model WHERE', 'FROM model2 WHERE')}"""
+NAIVE_FOLDS = MODEL + ", folds AS (" + _metrics("festival_year", "held_out_edition", "festival_year IN (2022, 2023, 2024, 2025)") + ")"
+REFERENCE_SQL["naive_edition_cv"] = f"WITH {NAIVE_FOLDS} SELECT * FROM folds"
+REFERENCE_SQL["cv_summary"] = f"""WITH {NAIVE_FOLDS}
+SELECT metric, count(*) AS folds, avg(v) AS mean, stddev_pop(v) AS std FROM (
+  SELECT 'mae' AS metric, mae AS v FROM folds UNION ALL SELECT 'rmse', rmse FROM folds UNION ALL SELECT 'r2', r2 FROM folds)
+GROUP BY metric"""
