@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import parse_date_text, year_before_suffix
-from turnstile.operators.common import bounded_broadcast, date_spine, first_per_key
+from turnstile.operators.common import bounded_broadcast, date_spine, fill_gaps, first_per_key
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, editions_table
 
 SPECIAL_CYCLE_EDITION = 2022  # the edition whose sales cycle ran through the pandemic years
@@ -92,19 +92,13 @@ def continuous_calendar(combined: DataFrame, editions: DataFrame) -> DataFrame:
     The lowest ``row_no`` line of a date is kept; added days sell 0 and carry
     the file of the edition's first day.
     """
-    kept = first_per_key(combined, DAY_KEYS, ["row_no", "source_ticket_file"])
-    bounds = (kept.groupBy(*EDITION_KEYS)
-              .agg(F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
-                   F.min_by("source_ticket_file", "sale_date").alias("first_file")))
-    spine = date_spine(bounds, EDITION_KEYS + ["first_file"], "first_date", "last_date")
-    filled = spine.join(kept.select(*DAY_KEYS, "tickets_sold", "source_ticket_file",
-                                    F.lit(1).alias("_kept")), DAY_KEYS, "left")
+    kept = first_per_key(combined, DAY_KEYS, ["row_no", "source_ticket_file"]).select(
+        *DAY_KEYS, "tickets_sold", "source_ticket_file")
+    filled = fill_gaps(kept, EDITION_KEYS, "sale_date", ["tickets_sold"], first=["source_ticket_file"],
+                       flag="was_original_ticket_row")
     cal = filled.select(
-        *DAY_KEYS,
-        F.coalesce("tickets_sold", F.lit(0.0)).alias("tickets_sold"),
-        F.coalesce("source_ticket_file", "first_file").alias("source_ticket_file"),
-        F.coalesce("_kept", F.lit(0)).alias("was_original_ticket_row"),
-        (1 - F.coalesce("_kept", F.lit(0))).alias("is_added_calendar_day"),
+        *DAY_KEYS, "tickets_sold", "source_ticket_file", "was_original_ticket_row",
+        (1 - F.col("was_original_ticket_row")).alias("is_added_calendar_day"),
         F.year("sale_date").alias("actual_calendar_year"),
         (F.col("festival_year") == SPECIAL_CYCLE_EDITION).cast("int").alias("covid_cycle_flag"))
     return event_countdown(cal, editions)
@@ -131,11 +125,16 @@ def edition_summary(calendar: DataFrame) -> DataFrame:
 
 
 def missing_dates(rows: DataFrame, keys=EDITION_KEYS, date_col: str = "sale_date") -> DataFrame:
-    """Dates between each group's first and last date that no row carries."""
-    bounds = rows.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    spine = date_spine(bounds, keys, "_lo", "_hi", "missing_date")
-    present = rows.select(*keys, F.col(date_col).alias("missing_date")).distinct()
-    return spine.join(present, list(keys) + ["missing_date"], "left_anti")
+    """Dates between each group's first and last date that no row carries.
+
+    Each distinct date contributes the days strictly between it and the next
+    distinct date of its group, so no date spine or anti-join is needed.
+    """
+    dates = rows.select(*keys, date_col).distinct()
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    nxt = F.lead(date_col).over(w)
+    gaps = dates.select(*keys, F.date_add(date_col, 1).alias("_from"), F.date_sub(nxt, 1).alias("_to"))
+    return date_spine(gaps.where(F.col("_to").isNotNull()), keys, "_from", "_to", "missing_date")
 
 
 def date_gap_histogram(daily: DataFrame) -> DataFrame:

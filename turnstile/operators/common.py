@@ -42,6 +42,39 @@ def date_spine(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: st
             .select(*keys, F.explode(F.sequence(F.col(lo), F.col(hi))).alias(out)))
 
 
+def fill_gaps(df: DataFrame, keys: Sequence[str], date_col: str, values: Sequence[str],
+              end: Column | None = None, first: Sequence[str] = (), flag: str | None = None) -> DataFrame:
+    """Make each group's days consecutive in one pass, without a date spine or join.
+
+    Rows are ordered by ``date_col`` within ``keys``; every row expands into
+    itself and the missing days before the next row (or through ``end`` for
+    the last row). Added days hold 0 in ``values``, the group's first-day value
+    in ``first`` columns, and the original row's value elsewhere. ``flag``
+    names an optional 0/1 column marking the original rows. A window partition
+    is one group's days, so the work is the output size, whatever the skew.
+    """
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    last = F.coalesce(F.date_sub(F.lead(date_col).over(w), 1), end if end is not None else F.col(date_col))
+    firsts = {c: F.first(c).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) for c in first}
+    bounded = df.select("*", *[v.alias(f"_first_{c}") for c, v in firsts.items()], last.alias("_last"))
+    spread = bounded.select("*", F.posexplode(F.sequence(F.col(date_col), F.greatest(F.col("_last"), F.col(date_col))))
+                            .alias("_i", "_day"))
+    original = F.col("_i") == 0
+    out = []
+    for c in df.columns:
+        if c == date_col:
+            out.append(F.col("_day").alias(c))
+        elif c in values:
+            out.append(F.when(original, F.col(c)).otherwise(F.lit(0)).cast(df.schema[c].dataType).alias(c))
+        elif c in firsts:
+            out.append(F.when(original, F.col(c)).otherwise(F.col(f"_first_{c}")).alias(c))
+        else:
+            out.append(F.col(c))
+    if flag:
+        out.append(original.cast("int").alias(flag))
+    return spread.select(*out)
+
+
 def history_columns(keys: Sequence[str], order: str, specs: Iterable[tuple[str, str, str, int]]) -> list[Column]:
     """History features over rows ordered by ``order`` within ``keys``.
 
@@ -73,6 +106,18 @@ def ratio_or_zero(num, den) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a job both checks a result and returns it, so the work behind
+    it runs once; the checkpoint survives the loss of executors.
+    """
+    from turnstile.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class CheckFailed(RuntimeError):
     """Raised when a fatal data-quality check finds failing rows."""
 

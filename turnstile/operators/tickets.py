@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import local_date, parse_instant, parse_locale_number
 from turnstile.functions.rules import TICKET_TYPE_COLUMNS, ticket_type
-from turnstile.operators.common import bounded_broadcast, date_spine, first_per_key, require_columns
+from turnstile.operators.common import bounded_broadcast, fill_gaps, first_per_key, require_columns
 
 EDITION_KEYS = ["series_id", "festival_year"]
 DAY_KEYS = ["series_id", "festival_year", "sale_date"]
@@ -96,12 +96,9 @@ def padded_ticket_calendar(clean: DataFrame, editions: DataFrame) -> DataFrame:
     pivot = ticket_type_pivot(clean)
     ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "festival_date"))
     kept = pivot.join(ed, EDITION_KEYS).where(F.col("sale_date") <= F.col("festival_date"))
-    bounds = kept.groupBy(*EDITION_KEYS, "festival_date").agg(F.min("sale_date").alias("first_sale"))
-    spine = date_spine(bounds, EDITION_KEYS + ["festival_date"], "first_sale", "festival_date")
     type_cols = [c for _, c in TICKET_TYPE_COLUMNS]
-    filled = spine.join(kept.drop("festival_date"), DAY_KEYS, "left")
+    filled = fill_gaps(kept, EDITION_KEYS, "sale_date", ["tickets_sold"] + type_cols, end=F.col("festival_date"))
     return filled.select(
-        *DAY_KEYS,
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ["tickets_sold"] + type_cols],
+        *DAY_KEYS, "tickets_sold", *type_cols,
         F.datediff("festival_date", "sale_date").alias("days_to_event"),
         (F.col("sale_date") == F.col("festival_date")).cast("int").alias("is_event_day"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import calendar as cal
 from turnstile.operators import features as feat
-from turnstile.operators.common import enforce
+from turnstile.operators.common import enforce, materialize
 from turnstile.operators.tickets import EDITION_KEYS
 from turnstile.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def continuous_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
     Fails when an edition's rows do not match its day span.
     """
-    calendar = _calendar(Tables(spark, folder))
+    calendar = materialize(_calendar(Tables(spark, folder)))
     enforce(cal.continuity_report(calendar), what="calendar continuity")
     return calendar
 
@@ -59,7 +59,7 @@ def missing_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Per edition: whether the continuous calendar has exactly one row per day; fails otherwise."""
-    return enforce(cal.continuity_report(_calendar(Tables(spark, folder))), what="calendar continuity")
+    return enforce(materialize(cal.continuity_report(_calendar(Tables(spark, folder)))), what="calendar continuity")
 
 
 def feature_stability(spark: SparkSession, folder: str) -> DataFrame:

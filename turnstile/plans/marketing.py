@@ -14,7 +14,7 @@ from turnstile.functions.rules import fb_post_type_label
 from turnstile.operators import marketing as mk
 from turnstile.operators import social as so
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
-from turnstile.operators.common import CheckFailed, enforce
+from turnstile.operators.common import CheckFailed, enforce, materialize
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
 from turnstile.sources.tables import Tables
 
@@ -98,8 +98,8 @@ def check_facebook_daily(posts: DataFrame, daily: DataFrame, tol: float = 1e-4)
 
 def facebook_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """The complete Facebook daily feature table, checked against the posts it came from."""
-    posts = _fb(Tables(spark, folder))
-    daily = so.facebook_daily(posts)
+    posts = materialize(_fb(Tables(spark, folder)))
+    daily = materialize(so.facebook_daily(posts))
     check_facebook_daily(posts, daily)
     return daily
 
@@ -116,7 +116,7 @@ def _unified(t: Tables) -> DataFrame:
 
 def unified_marketing_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-platform marketing totals, flags and averages on every calendar day; fails on negatives."""
-    unified = _unified(Tables(spark, folder))
+    unified = materialize(_unified(Tables(spark, folder)))
     cols = [c for c, tpe in unified.dtypes if c not in DAY_KEYS and tpe in ("double", "int", "bigint")]
     neg = unified.select(F.greatest(*[F.count_if(F.col(c) < 0) for c in cols]).alias("worst")).collect()
     if neg[0]["worst"]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.parsing import parse_instant
 from turnstile.operators import quality as qa
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
-from turnstile.operators.common import enforce
+from turnstile.operators.common import enforce, materialize
 from turnstile.operators import marketing as mk
 from turnstile.operators import social as so
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, daily_sales
@@ -79,4 +79,4 @@ def negative_value_report(spark: SparkSession, folder: str) -> DataFrame:
         qa.negative_counts(daily_sales(clean), "daily_ticket_sales", ["tickets_sold"], fatal=False),
         qa.negative_counts(unified, "unified_marketing_daily", numeric, fatal=True),
     ])
-    return enforce(report, passed=~F.col("fatal") | (F.col("negative_count") == 0), what="negative values")
+    return enforce(materialize(report), passed=~F.col("fatal") | (F.col("negative_count") == 0), what="negative values")

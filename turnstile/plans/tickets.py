@@ -12,7 +12,7 @@ from turnstile.functions.rules import ticket_type
 from turnstile.operators import calendar as cal
 from turnstile.operators import features as feat
 from turnstile.operators import tickets as tk
-from turnstile.operators.common import date_spine, enforce, history_columns
+from turnstile.operators.common import enforce, fill_gaps, history_columns, materialize
 from turnstile.sources.tables import Tables
 
 DAY_KEYS = tk.DAY_KEYS
@@ -67,10 +67,7 @@ def daily_sales_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """For every day between an edition's first and last sale: tickets sold,
     the day before, and over the previous seven days."""
     daily = tk.daily_sales(_clean(Tables(spark, folder)))
-    bounds = daily.groupBy(*EDITION_KEYS).agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
-    spine = date_spine(bounds, EDITION_KEYS, "lo", "hi")
-    dense = spine.join(daily, DAY_KEYS, "left").select(
-        *DAY_KEYS, F.coalesce("tickets_sold", F.lit(0.0)).alias("tickets_sold"))
+    dense = fill_gaps(daily, EDITION_KEYS, "sale_date", ["tickets_sold"])
     specs = [("tickets_prev_day", "lag", "tickets_sold", 1), ("tickets_prev_7_days", "roll", "tickets_sold", 7)]
     return dense.select(*DAY_KEYS, "tickets_sold", *history_columns(EDITION_KEYS, "sale_date", specs))
 
@@ -134,7 +131,7 @@ def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check that no history feature carries a value on the first day of an edition; fail if one does."""
     hist = feat.sales_history(_padded(Tables(spark, folder)))
     cols = [name for name, *_ in feat.sales_history_specs()]
-    return enforce(leakage_report(hist, cols), what="leakage check")
+    return enforce(materialize(leakage_report(hist, cols)), what="leakage check")
 
 
 def reconcile_ticket_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,4 +153,4 @@ def reconcile_ticket_totals(spark: SparkSession, folder: str) -> DataFrame:
     out = out.withColumn("passed", (F.abs(F.col("txn_tickets") - F.col("daily_tickets")) <= 1e-4)
                          & (F.abs(F.col("daily_tickets") - F.col("calendar_tickets")
                                   - F.col("after_event_tickets")) <= 1e-4))
-    return enforce(out, what="ticket reconciliation")
+    return enforce(materialize(out), what="ticket reconciliation")
