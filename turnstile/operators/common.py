@@ -109,8 +109,10 @@ def ratio_or_zero(num, den) -> Column:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    Used where a job both checks a result and returns it, so the work behind
-    it runs once; the checkpoint survives the loss of executors.
+    Used where a job both checks a result and returns it, or feeds one
+    intermediate into several branches, so the work behind it runs once
+    (branches that prune different columns would otherwise each recompute
+    it); the checkpoint survives the loss of executors.
     """
     from turnstile.session import checkpoint_dir
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions.parsing import parse_digits, strip_ws
 from turnstile.functions.text import normalize_genre
-from turnstile.operators.common import CheckFailed, bounded_broadcast, first_per_key
+from turnstile.operators.common import CheckFailed, bounded_broadcast, first_per_key, materialize
 from turnstile.operators.tickets import EDITION_KEYS
 
 # The eleven macro genres, in tie-break order (earlier wins).
@@ -160,7 +160,12 @@ def fuzzy_match_genres(genres: DataFrame, rules: list[tuple[int, str, str]], cut
 
 def map_macro_genres(pieces: DataFrame, rules_table: DataFrame, rules: list[tuple[int, str, str]],
                      fuzzy: bool = True) -> DataFrame:
-    """Every distinct normalised genre with its rule macro and final macro genre."""
+    """Every distinct normalised genre with its rule macro and final macro genre.
+
+    The result is the genre vocabulary, small next to the lineups; it is
+    checkpointed once because every caller joins it back to the genre pieces,
+    and so that the Python fallback step runs once per genre.
+    """
     distinct = pieces.select("genre").distinct()
     lengths = [len(k) for _, k, _ in rules if k]
     matched = rule_matches(distinct, bounded_broadcast(rules_table), lengths)
@@ -172,8 +177,8 @@ def map_macro_genres(pieces: DataFrame, rules_table: DataFrame, rules: list[tupl
         ruled = ruled.join(fz, "genre", "left")
     else:
         ruled = ruled.withColumn("_fuzzy", F.lit(None).cast("string"))
-    return ruled.select("genre", "rule_macro",
-                        F.coalesce("rule_macro", "_fuzzy", F.lit("other")).alias("macro_genre"))
+    return materialize(ruled.select("genre", "rule_macro",
+                                    F.coalesce("rule_macro", "_fuzzy", F.lit("other")).alias("macro_genre")))
 
 
 # ---------------------------------------------------------------- features
@@ -222,11 +227,15 @@ def genre_diversity(shares: DataFrame) -> DataFrame:
 
 
 def lineup_features(artists: DataFrame, rules_table: DataFrame, fuzzy: bool = True) -> DataFrame:
-    """One row of fifteen lineup features per edition with artists."""
+    """One row of fifteen lineup features per edition with artists.
+
+    Checkpointed (one row per edition) since callers join it more than once,
+    as the fallback to a series' latest lineup does.
+    """
     pieces = explode_genres(artists)
     macros = map_macro_genres(pieces, rules_table, load_rules(rules_table), fuzzy)
     shares = genre_shares(artists, pieces, macros)
-    return headliner_stats(artists).join(genre_diversity(shares), EDITION_KEYS)
+    return materialize(headliner_stats(artists).join(genre_diversity(shares), EDITION_KEYS))
 
 
 LINEUP_NUMERIC = ["avg_popularity", "avg_popularity_spotify", "num_headliner", "headliner_popularity",

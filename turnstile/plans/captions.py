@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import captions as cp
+from turnstile.functions.parsing import utc_date
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
+from turnstile.operators.common import materialize
 from turnstile.operators.social import clean_instagram_posts
 from turnstile.operators.tickets import clean_transactions, padded_ticket_calendar
 from turnstile.sources.tables import Tables
@@ -22,6 +24,11 @@ def _posts(t: Tables) -> DataFrame:
     return clean_instagram_posts(t.ig_posts)
 
 
+def _shared_posts(t: Tables) -> DataFrame:
+    """Clean posts computed once, for jobs that use them in several branches."""
+    return materialize(_posts(t))
+
+
 def _terms(t: Tables, posts: DataFrame | None = None) -> DataFrame:
     posts = _posts(t) if posts is None else posts
     return cp.caption_terms(cp.clean_captions(posts), cp.stop_word_array(t.stop_words))
@@ -33,7 +40,7 @@ def _lifts(t: Tables, posts: DataFrame) -> DataFrame:
 
 
 def _phrase_lifts(t: Tables, posts: DataFrame | None = None) -> DataFrame:
-    posts = _posts(t) if posts is None else posts
+    posts = _shared_posts(t) if posts is None else posts
     return cp.phrase_sales_lift(_terms(t, posts), _lifts(t, posts))
 
 
@@ -49,27 +56,27 @@ def caption_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_performance_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Posts flagged when their likes are strictly above their series' exact median."""
-    posts = _posts(Tables(spark, folder))
+    posts = _shared_posts(Tables(spark, folder))
     return cp.performance_flags(posts, cp.exact_median(posts, ["series_id"], "likes"))
 
 
 def approx_high_performance_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Posts flagged against an approximate series median computed in one cheap aggregation."""
-    posts = _posts(Tables(spark, folder))
+    posts = _shared_posts(Tables(spark, folder))
     return cp.performance_flags(posts, cp.approx_median(posts, ["series_id"], "likes"))
 
 
 def word_engagement_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Per series and caption word: mean likes with and without it, and the lift."""
     t = Tables(spark, folder)
-    posts = _posts(t)
+    posts = _shared_posts(t)
     return cp.word_engagement_lift(posts, _terms(t, posts))
 
 
 def top_words_by_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' twenty caption words with the highest engagement lift."""
     t = Tables(spark, folder)
-    posts = _posts(t)
+    posts = _shared_posts(t)
     lifts = cp.word_engagement_lift(posts, _terms(t, posts))
     top = cp.top_k(lifts, ["series_id"], [F.col("lift").desc(), F.col("word")], TOP_K)
     return top.select("series_id", "rank", "word", "lift", "avg_likes_with", "count")
@@ -99,7 +106,7 @@ def top_phrases_by_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(t: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
-    posts = _posts(t)
+    posts = _shared_posts(t)
     dictionary = cp.phrase_dictionary(_phrase_lifts(t, posts))
     return cp.score_posts(posts, dictionary, keep)
 
@@ -144,15 +151,21 @@ def caption_scores_with_cutoff(t: Tables, test_edition: int = TEST_EDITION) -> D
     only when its whole sales window closes before it, so no score uses sales
     of the edition it is meant to help forecast.
     """
-    posts = _posts(t)
-    clean = clean_transactions(t.ticket_txns, t.event_editions)
+    posts = _shared_posts(t)
+    # Every use of the transactions below needs only daily sums, so the clean
+    # table is aggregated once (by local and UTC day and ticket type) and kept.
+    clean = materialize(clean_transactions(t.ticket_txns, t.event_editions)
+                        .groupBy("series_id", "festival_year", "sale_date", "ticket_type",
+                                 utc_date("created_at").alias("day"))
+                        .agg(F.sum("ticket_count").alias("ticket_count")))
     cutoff = (clean.where(F.col("festival_year") == test_edition)
               .groupBy("series_id").agg(F.min("sale_date").alias("_cutoff")))
     training = (posts.join(cutoff, "series_id", "left")
                 .where(F.col("_cutoff").isNull()
                        | (F.date_add("post_date", cp.LIFT_AFTER_DAYS - 1) < F.col("_cutoff")))
                 .drop("_cutoff"))
-    lifts = cp.post_sales_lift(training, cp.daily_sales_utc(clean))
+    daily_utc = clean.groupBy("series_id", "day").agg(F.sum("ticket_count").alias("sales"))
+    lifts = cp.post_sales_lift(training, daily_utc)
     dictionary = cp.phrase_dictionary(cp.phrase_sales_lift(_terms(t, training), lifts))
     days = _calendar(t).select("series_id", "festival_year", "sale_date").unionByName(
         padded_ticket_calendar(clean, t.event_editions).select("series_id", "festival_year", "sale_date")).distinct()

@@ -21,7 +21,7 @@ from turnstile.operators import lineup as lu
 from turnstile.operators import marketing as mk
 from turnstile.operators import social as so
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
-from turnstile.operators.common import bounded_broadcast, history_columns
+from turnstile.operators.common import bounded_broadcast, history_columns, materialize
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, clean_transactions, editions_table, padded_ticket_calendar
 from turnstile.sources.tables import Tables
 
@@ -117,8 +117,10 @@ def build_prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     """For every edition at once: daily tickets per type, both platforms' marketing by local day,
     calendar, history, countdown and lineup features in one model-ready table."""
     t = Tables(spark, folder)
-    padded = padded_ticket_calendar(clean_transactions(t.ticket_txns, t.event_editions), t.event_editions)
-    marketing = local_marketing_daily(so.clean_instagram_posts(t.ig_posts), so.clean_facebook_posts(t.fb_posts))
+    # The daily calendar and marketing tables feed several joins and windows;
+    # each is one row per series and day, so they are computed once and kept.
+    padded = materialize(padded_ticket_calendar(clean_transactions(t.ticket_txns, t.event_editions), t.event_editions))
+    marketing = materialize(local_marketing_daily(so.clean_instagram_posts(t.ig_posts), so.clean_facebook_posts(t.fb_posts)))
     lineup = lu.attach_lineup_with_fallback(editions_table(t.event_editions),
                                             lu.lineup_features(t.lineup_artists, t.genre_rules))
     return finalize(prediction_table(padded, marketing, t.event_editions, lineup))
@@ -147,9 +149,10 @@ def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The training table chained from validated daily sales files through the continuous calendar,
     both platforms' daily features, unified totals, history windows, pruning and lineup columns."""
     t = Tables(spark, folder)
-    calendar = continuous_calendar(combine_daily_files(t.daily_sales_exports), t.event_editions)
-    ig_daily = so.instagram_daily(so.clean_instagram_posts(t.ig_posts))
-    fb_daily = so.facebook_daily(so.clean_facebook_posts(t.fb_posts))
+    # Daily tables (one row per series and day) used by several branches are computed once and kept.
+    calendar = materialize(continuous_calendar(combine_daily_files(t.daily_sales_exports), t.event_editions))
+    ig_daily = materialize(so.instagram_daily(so.clean_instagram_posts(t.ig_posts)))
+    fb_daily = materialize(so.facebook_daily(so.clean_facebook_posts(t.fb_posts)))
     lineup = lu.lineup_features(t.lineup_artists, t.genre_rules)
     return training_table(calendar, ig_daily, fb_daily, lineup)
 
