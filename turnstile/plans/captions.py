@@ -13,6 +13,7 @@ from turnstile.operators.calendar import combine_daily_files, continuous_calenda
 from turnstile.operators.common import materialize
 from turnstile.operators.social import clean_instagram_posts
 from turnstile.operators.tickets import clean_transactions, padded_ticket_calendar
+from turnstile.plans.reference_sql import CAPTIONS, COPY_DAYS, IG_CLEAN, LIFTS, PHRASES, TERMS, WORD_LIFT
 from turnstile.sources.tables import Tables
 
 TOP_K = 20
@@ -175,3 +176,50 @@ def caption_scores_with_cutoff(t: Tables, test_edition: int = TEST_EDITION) -> D
 def build_caption_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Caption scores of every calendar day, with phrases mined before the test edition only."""
     return caption_scores_with_cutoff(Tables(spark, folder))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+CLEAN_CAPTIONS_SQL = f"WITH {CAPTIONS} SELECT * FROM cleaned"
+
+CAPTION_TERMS_SQL = f"WITH {TERMS} SELECT * FROM terms"
+
+WORD_ENGAGEMENT_LIFT_SQL = f"WITH {WORD_LIFT} SELECT series_id, word, avg_likes_with, avg_likes_without, count, lift FROM word_lift"
+
+TOP_WORDS_BY_LIFT_SQL = f"""WITH {WORD_LIFT}
+SELECT series_id, rank, word, lift, avg_likes_with, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY lift DESC, word) AS INTEGER) AS rank FROM word_lift) WHERE rank <= 20"""
+
+HIGH_PERFORMANCE_FLAG_SQL = f"""WITH {IG_CLEAN},
+m AS (SELECT series_id, median(likes) AS median_likes FROM ig_clean GROUP BY series_id)
+SELECT post_id, series_id, likes, median_likes, CAST(likes > median_likes AS INTEGER) AS high_performance
+FROM ig_clean JOIN m USING (series_id)"""
+
+POST_SALES_LIFT_SQL = f"WITH {LIFTS} SELECT * FROM post_lifts"
+
+PHRASE_SALES_LIFT_SQL = f"WITH {PHRASES} SELECT * FROM phrase_lift"
+
+PHRASE_DICTIONARY_SQL = f"WITH {PHRASES} SELECT * FROM dictionary"
+
+TOP_PHRASES_BY_LENGTH_SQL = f"""WITH {PHRASES}
+SELECT series_id, n_words, rank, phrase, avg_sales_lift, occurrence_count FROM (
+  SELECT *, CAST(len(string_split(phrase, ' ')) AS INTEGER) AS n_words,
+         CAST(row_number() OVER (PARTITION BY series_id, len(string_split(phrase, ' ')) ORDER BY avg_sales_lift DESC, phrase) AS INTEGER) AS rank
+  FROM phrase_lift) WHERE rank <= 20"""
+
+SCORE_POSTS_BY_PHRASE_SQL = f"WITH {PHRASES} SELECT post_id, series_id, post_date, copywriting_impact_score FROM scores"
+
+PREVIEW_TOP_SCORED_POSTS_SQL = f"""WITH {PHRASES}
+SELECT series_id, rank, post_id, publish_time, caption, copywriting_impact_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY publish_time NULLS LAST, post_id) AS INTEGER) AS rank
+  FROM scores WHERE copywriting_impact_score >= 3.0) WHERE rank <= 10"""
+
+DAILY_COPY_SCORE_SQL = f"WITH {COPY_DAYS} SELECT * FROM copy_days"
+
+TOP_COPY_DAYS_SQL = f"""WITH {COPY_DAYS}
+SELECT series_id, rank, festival_year, sale_date, copywriting_impact_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY copywriting_impact_score DESC, sale_date, festival_year) AS INTEGER) AS rank
+  FROM copy_days) WHERE rank <= 20"""

@@ -23,6 +23,7 @@ from turnstile.operators import model_table as mt
 from turnstile.operators import social as so
 from turnstile.operators.common import CheckFailed
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
+from turnstile.plans.reference_sql import MODEL, NAIVE_FOLDS, naive_metrics_sql
 from turnstile.session import scratch_path
 from turnstile.sources.sinks import read_delimited, write_delimited
 from turnstile.sources.tables import Tables
@@ -238,3 +239,25 @@ def feature_subset_search(spark: SparkSession, folder: str, max_added: int = SEA
         F.avg("rmse").alias("mean_rmse"), F.avg("r2").alias("mean_r2"), F.avg("best_iteration").alias("mean_best_iteration"))
     w = Window.orderBy("mean_mae", "trial")
     return board.withColumn("position", F.row_number().over(w)).withColumn("selected", F.col("position") == 1)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+MODEL_FEATURE_TABLE_SQL = f"WITH {MODEL} SELECT * FROM model"
+
+EXPORT_MODEL_TABLE_SQL = f"WITH {MODEL} SELECT * REPLACE (strftime(sale_date, '%Y-%m-%d') AS sale_date) FROM model"
+
+NAIVE_FORECAST_METRICS_SQL = f"""WITH {MODEL}, s AS (SELECT *, CASE WHEN festival_year IN (2022, 2023, 2024, 2025) THEN 'train'
+  WHEN festival_year = 2026 THEN 'test' END AS split FROM model),
+model2 AS (SELECT * FROM s WHERE split IS NOT NULL)
+{naive_metrics_sql('split', 'split', 'true').replace('FROM model WHERE', 'FROM model2 WHERE')}"""
+
+NAIVE_EDITION_CV_SQL = f"WITH {NAIVE_FOLDS} SELECT * FROM folds"
+
+CV_SUMMARY_SQL = f"""WITH {NAIVE_FOLDS}
+SELECT metric, count(*) AS folds, avg(v) AS mean, stddev_pop(v) AS std FROM (
+  SELECT 'mae' AS metric, mae AS v FROM folds UNION ALL SELECT 'rmse', rmse FROM folds UNION ALL SELECT 'r2', r2 FROM folds)
+GROUP BY metric"""

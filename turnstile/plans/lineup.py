@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import lineup as lu
 from turnstile.operators.tickets import editions_table
+from turnstile.plans.reference_sql import ENRICHED, FLAT, GENRE_NORM
 from turnstile.sources.tables import Tables
 
 
@@ -84,3 +85,35 @@ def enrich_artists(spark: SparkSession, folder: str) -> DataFrame:
 def extract_lineup_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' edition artist table from stored payloads, ready for lineup feature work."""
     return _enriched(Tables(spark, folder)).drop("artist_id")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+HEADLINER_STATS_SQL = """
+SELECT series_id, festival_year, avg(popularity_score) AS avg_popularity, avg(score) AS avg_popularity_spotify,
+  count(*) FILTER (WHERE headliner = 1) AS num_headliner,
+  avg(popularity_score) FILTER (WHERE headliner = 1) AS headliner_popularity,
+  avg(score) FILTER (WHERE headliner = 1) AS headliner_popularity_spotify,
+  count(*) FILTER (WHERE headliner_2 = 1) AS num_headliner_2,
+  avg(popularity_score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity,
+  avg(score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity_spotify,
+  count(*) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS num_headliner_combined,
+  avg(popularity_score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity,
+  avg(score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity_spotify
+FROM lineup_artists GROUP BY series_id, festival_year"""
+
+EXPLODE_GENRES_SQL = f"""
+WITH p AS (SELECT artist_row_id, series_id, festival_year,
+                  CASE WHEN genre IS NULL THEN [NULL::VARCHAR] ELSE string_split(genre, ',') END AS pieces FROM lineup_artists),
+e AS (SELECT artist_row_id, series_id, festival_year, unnest(pieces) AS raw_genre,
+             unnest(range(0, len(pieces))) AS position FROM p)
+SELECT artist_row_id, CAST(position AS INTEGER) AS position, series_id, festival_year, raw_genre, {GENRE_NORM} AS genre FROM e"""
+
+FLATTEN_PLAYLIST_ARTISTS_SQL = f"WITH {FLAT} SELECT * FROM flat"
+
+ENRICH_ARTISTS_SQL = f"WITH {ENRICHED} SELECT * FROM enriched"
+
+EXTRACT_LINEUP_ARTISTS_SQL = f"WITH {ENRICHED} SELECT * EXCLUDE (artist_id) FROM enriched"

@@ -16,6 +16,10 @@ from turnstile.operators import social as so
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
 from turnstile.operators.common import CheckFailed, enforce, materialize
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
+from turnstile.plans.reference_sql import (
+    COUNT_NEGATIVE_FEEDBACK, COUNT_TOTAL_VIEWS, COVERAGE, CROSSPOSTED_FLAG, EXCLUDED_METRIC_SOURCES,
+    FB_CLEAN, FB_CORE, FB_FEATURES, FB_LABEL, FB_LABELS, IG_CLEAN, IG_DAILY, lag0, local_date_sql,
+    multilabel_counts_sql, PADDED, roll0, UNIFIED, UNIFIED_TOTAL_NAMES)
 from turnstile.sources.tables import Tables
 
 IG_EXCLUDED_METRICS = ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]
@@ -152,7 +156,7 @@ def post_type_counts_multilabel(spark: SparkSession, folder: str) -> DataFrame:
 def marketing_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posting days per series and platform inside and outside the sales calendar."""
     t = Tables(spark, folder)
-    cal = _sales_calendar(t)
+    cal = materialize(_sales_calendar(t))  # used by both platforms' branches
     ig = mk.date_coverage(so.instagram_daily(_ig(t)), cal, "instagram")
     fb = mk.date_coverage(_fb_daily(t), cal, "facebook")
     return ig.unionByName(fb).select("series_id", "platform", "days_inside", "days_outside")
@@ -161,7 +165,7 @@ def marketing_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def excluded_marketing_totals(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each daily marketing metric falls outside the sales calendar (advisory)."""
     t = Tables(spark, folder)
-    cal = _sales_calendar(t)
+    cal = materialize(_sales_calendar(t))  # used by both platforms' branches
     ig = mk.excluded_totals(so.instagram_daily(_ig(t)), cal, IG_EXCLUDED_METRICS)
     fb = mk.excluded_totals(_fb_daily(t), cal, FB_EXCLUDED_METRICS)
     return ig.unionByName(fb)
@@ -190,7 +194,7 @@ def announcement_flag(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: rows, date range, ticket and post totals and activity days of the unified table."""
     t = Tables(spark, folder)
-    cal = _sales_calendar(t)
+    cal = materialize(_sales_calendar(t))  # used by both platforms' branches
     unified = mk.unified_totals(mk.attach_daily_features(mk.attach_daily_features(
         cal, so.instagram_daily(_ig(t))), _fb_daily(t)))
     joined = unified.join(cal.select(*DAY_KEYS, "tickets_sold"), DAY_KEYS)
@@ -199,3 +203,98 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("tickets_sold").alias("total_tickets"), F.sum("marketing_total_posts").alias("total_posts"),
         F.count_if(F.col("marketing_activity_day") == 1).alias("activity_days"),
         F.count_if(F.col("marketing_activity_day") != 1).alias("inactive_days"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+CLASSIFY_FACEBOOK_POST_TYPES_SQL = f"""
+SELECT export_era, post_type, {FB_LABEL} AS post_type_label FROM (SELECT DISTINCT export_era, post_type FROM fb_posts)"""
+
+INGEST_INSTAGRAM_POSTS_SQL = f"WITH {IG_CLEAN} SELECT * FROM ig_clean"
+
+INGEST_FACEBOOK_POSTS_SQL = f"WITH {FB_CLEAN} SELECT * FROM fb_clean"
+
+INSTAGRAM_DAILY_SQL = f"WITH {IG_DAILY} SELECT * FROM ig_daily"
+
+FACEBOOK_DAILY_CORE_SQL = f"WITH {FB_CORE} SELECT * FROM fb_core"
+
+FACEBOOK_POST_TYPE_COUNTS_SQL = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day,
+       {", ".join(f"count(*) FILTER (WHERE post_type = 'FB-{t}') AS fb_{t}_posts_count" for t in FB_LABELS)}
+FROM fb_clean WHERE publish_time IS NOT NULL AND permalink <> '' GROUP BY ALL"""
+
+FACEBOOK_DAILY_CATEGORICAL_SQL = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day, CAST(coalesce(sum({CROSSPOSTED_FLAG}), 0) AS BIGINT) AS fb_crossposted_posts_count,
+       count({CROSSPOSTED_FLAG}) AS fb_crossposted_data_available_posts_count,
+       CAST(count({CROSSPOSTED_FLAG}) > 0 AS INTEGER) AS fb_crossposted_data_available,
+       avg(avg_seconds_viewed) AS fb_avg_seconds_viewed_mean, count(DISTINCT source_file) AS fb_source_files_count
+FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
+
+FACEBOOK_DAILY_META_SQL = f"""
+WITH {FB_CLEAN}
+SELECT series_id, post_date AS post_day,
+       {", ".join(f"CASE WHEN {COUNT_TOTAL_VIEWS} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
+       {", ".join(f"CASE WHEN {COUNT_NEGATIVE_FEEDBACK} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
+       CASE WHEN {COUNT_NEGATIVE_FEEDBACK} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
+       {COUNT_TOTAL_VIEWS} AS fb_total_views_data_available_posts, {COUNT_NEGATIVE_FEEDBACK} AS fb_negative_feedback_data_available_posts,
+       CAST({COUNT_TOTAL_VIEWS} > 0 AS INTEGER) AS fb_views_data_available, CAST({COUNT_NEGATIVE_FEEDBACK} > 0 AS INTEGER) AS fb_negative_feedback_data_available
+FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
+
+MERGE_PLATFORM_DAYS_SQL = f"""
+WITH {IG_DAILY}, {FB_CORE.lstrip()}
+SELECT coalesce(i.series_id, f.series_id) AS series_id, coalesce(i.post_day, f.post_day) AS post_day,
+       coalesce(i.ig_posts_count, 0) AS ig_posts_count, coalesce(i.ig_likes_sum, 0.0) AS ig_likes_sum,
+       coalesce(i.ig_reach_sum, 0.0) AS ig_reach_sum, coalesce(i.ig_views_sum, 0.0) AS ig_views_sum,
+       coalesce(f.fb_posts_count, 0) AS fb_posts_count, coalesce(f.fb_total_engagement_sum, 0.0) AS fb_total_engagement_sum,
+       coalesce(f.fb_total_reach_sum, 0.0) AS fb_total_reach_sum, coalesce(f.fb_total_clicks_sum, 0.0) AS fb_total_clicks_sum,
+       coalesce(f.fb_video_views_3s_sum, 0.0) AS fb_video_views_3s_sum,
+       coalesce(i.ig_has_post, 0) AS ig_has_post, coalesce(f.fb_has_post, 0) AS fb_has_post
+FROM ig_daily i FULL OUTER JOIN fb_core f ON i.series_id = f.series_id AND i.post_day = f.post_day"""
+
+POST_TYPE_COUNTS_MULTILABEL_SQL = (f"WITH {IG_CLEAN}, {FB_CLEAN.lstrip()} " + multilabel_counts_sql("ig_clean", "instagram")
+                                                + " UNION ALL " + multilabel_counts_sql("fb_clean", "facebook"))
+
+FACEBOOK_DAILY_FEATURES_SQL = f"WITH {FB_FEATURES} SELECT * FROM fb_features"
+
+UNIFIED_MARKETING_DAILY_SQL = f"WITH {UNIFIED} SELECT * FROM unified"
+
+MARKETING_HISTORY_FEATURES_SQL = f"""WITH {UNIFIED}
+SELECT series_id, festival_year, sale_date,
+  {", ".join(f"{lag0(c, k)} AS {c}_lag_{k}" for c in UNIFIED_TOTAL_NAMES + ["marketing_both_platforms_active"] for k in (1, 3, 7))},
+  {", ".join(f"{roll0(c, n)} AS {c}_roll_{n}_prior" for c in UNIFIED_TOTAL_NAMES for n in (3, 7))},
+  {", ".join(f"CASE WHEN {roll0(c, 7)} > 0 THEN {roll0(c, 3)} / {roll0(c, 7)} ELSE 0.0 END AS {c}_momentum_3_vs_7" for c in UNIFIED_TOTAL_NAMES[:3])}
+FROM unified"""
+
+DATASET_SUMMARY_SQL = f"""WITH {UNIFIED}
+SELECT u.series_id, count(*) AS rows, min(u.sale_date) AS first_date, max(u.sale_date) AS last_date,
+       sum(c.tickets_sold) AS total_tickets, sum(u.marketing_total_posts) AS total_posts,
+       count(*) FILTER (WHERE u.marketing_activity_day = 1) AS activity_days,
+       count(*) FILTER (WHERE u.marketing_activity_day <> 1) AS inactive_days
+FROM unified u JOIN cal c USING (series_id, festival_year, sale_date) GROUP BY u.series_id"""
+
+MARKETING_DATE_COVERAGE_SQL = f"""WITH {COVERAGE}
+SELECT series_id, platform, count(*) FILTER (WHERE inside) AS days_inside, count(*) FILTER (WHERE NOT inside) AS days_outside
+FROM (SELECT DISTINCT d.series_id, d.post_day, d.platform, c.sale_date IS NOT NULL AS inside
+      FROM (SELECT series_id, post_day, 'instagram' AS platform FROM ig_daily
+            UNION ALL SELECT series_id, post_day, 'facebook' FROM fb_core) d
+      LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day)
+GROUP BY series_id, platform"""
+
+EXCLUDED_MARKETING_TOTALS_SQL = f"""WITH {COVERAGE}
+SELECT series_id, metric, total, outside, CASE WHEN total <> 0 THEN outside / total END AS outside_share FROM (
+""" + " UNION ALL ".join(
+    f"""SELECT d.series_id, '{m}' AS metric, CAST(sum(d.{m}) AS DOUBLE) AS total,
+        CAST(coalesce(sum(d.{m}) FILTER (WHERE c.sale_date IS NULL), 0) AS DOUBLE) AS outside
+      FROM {t} d LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day GROUP BY d.series_id"""
+    for t, m in EXCLUDED_METRIC_SOURCES) + ")"
+
+ANNOUNCEMENT_FLAG_SQL = f"""WITH {PADDED}, {IG_CLEAN.lstrip()}, {FB_CLEAN.lstrip()},
+posted AS (SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} AS d FROM ig_clean WHERE publish_time IS NOT NULL
+           UNION SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} FROM fb_clean WHERE publish_time IS NOT NULL)
+SELECT p.series_id, p.festival_year, p.sale_date, CAST(x.d IS NOT NULL AS INTEGER) AS is_announcement, 1.0 AS copywriting_impact_score
+FROM padded p LEFT JOIN posted x ON x.series_id = p.series_id AND x.d = p.sale_date"""

@@ -12,6 +12,8 @@ from turnstile.operators.common import enforce, materialize
 from turnstile.operators import marketing as mk
 from turnstile.operators import social as so
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, daily_sales
+from turnstile.plans.reference_sql import (
+    date_text_sql, duplicates_sql, instant_sql, NULL_PROFILE_COLUMNS, unparseable_sql)
 from turnstile.sources.tables import Tables
 
 PROFILED_TABLES = ["ticket_txns", "ig_posts", "fb_posts", "lineup_artists"]
@@ -80,3 +82,39 @@ def negative_value_report(spark: SparkSession, folder: str) -> DataFrame:
         qa.negative_counts(unified, "unified_marketing_daily", numeric, fatal=True),
     ])
     return enforce(materialize(report), passed=~F.col("fatal") | (F.col("negative_count") == 0), what="negative values")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+EXPORT_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM {t} GROUP BY {c}"
+    for t, c in [("ig_posts", "post_type"), ("ig_posts", "source_file"), ("fb_posts", "post_type"),
+                 ("fb_posts", "source_file"), ("fb_posts", "export_era")])
+
+UNPARSEABLE_DATES_SQL = " UNION ALL ".join([
+    unparseable_sql("ticket_txns", "created", "source_file", instant_sql("created")),
+    unparseable_sql("ig_posts", "publish_time", "source_file", instant_sql("publish_time")),
+    unparseable_sql("fb_posts", "publish_time", "source_file", instant_sql("publish_time")),
+    unparseable_sql("daily_sales_exports", "sale_date", "source_ticket_file", date_text_sql("sale_date"))])
+
+DUPLICATE_REPORT_SQL = " UNION ALL ".join([
+    duplicates_sql("ticket_txns", "txn_id", "txn_id"),
+    duplicates_sql("ticket_txns", "txn_id, series_id, festival_year, order_ref, created, quantity, product_name, source_file, ingested_at", "*"),
+    duplicates_sql("ig_posts", "post_id", "post_id"), duplicates_sql("ig_posts", "permalink", "permalink"),
+    duplicates_sql("fb_posts", "permalink", "permalink"),
+    duplicates_sql("lineup_artists", "series_id, festival_year, name", "series_id,festival_year,name")])
+
+ORDER_CHECK_SQL = f"""
+WITH p AS (SELECT source_file, export_row, {instant_sql('publish_time')} AS t FROM fb_posts),
+q AS (SELECT source_file, t, lag(t) OVER (PARTITION BY source_file ORDER BY export_row) AS prev FROM p WHERE t IS NOT NULL)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE t < prev) AS decreases,
+       count(*) FILTER (WHERE t < prev) = 0 AS ordered FROM q GROUP BY source_file"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count({c}) AS non_null_count, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if text else "CAST(NULL AS BIGINT)") + f" AS empty_count FROM {t}"
+    for t, cols in NULL_PROFILE_COLUMNS.items() for c, text in cols)

@@ -1,10 +1,11 @@
-"""Reference SQL (DuckDB dialect) that states what each job returns.
-
-The tables are expected as views under their own names. The statements are
-written independently of the Spark jobs, from the definition of each result,
-and tests compare every job with its statement on small table folders.
-Shared pieces (parsing a raw time, reading a Dutch count, the clean ticket
-table) are common table expressions composed into each statement.
+"""Shared pieces of the reference SQL (DuckDB dialect).
+
+Each job's own statement is a constant named ``<JOB>_SQL`` beside the job in
+its plan module; the statements are written from the definition of each
+result, independently of the Spark code, and tests compare every job with its
+statement. The tables are expected as views under their own names. The pieces
+here (parsing a raw time, reading a Dutch count, the clean ticket table, the
+clean post tables, ...) are common table expressions composed into them.
 """
 
 from __future__ import annotations
@@ -141,104 +142,13 @@ history AS (SELECT series_id, festival_year, sale_date,
   {roll0('tickets_sold', 30)} AS sales_roll_30_prior, {cum0('tickets_sold')} AS cumulative_sales_prior
   FROM padded)"""
 
-REFERENCE_SQL: dict[str, str] = {}
-
-REFERENCE_SQL["parse_ticket_quantities"] = f"""
-SELECT quantity, {count_sql('quantity')} AS ticket_count FROM (SELECT DISTINCT quantity FROM ticket_txns)"""
-
-REFERENCE_SQL["derive_sale_dates"] = f"""
-WITH p AS (SELECT created, {instant_sql('created')} AS created_at
-           FROM (SELECT DISTINCT created FROM ticket_txns WHERE created IS NOT NULL))
-SELECT created, created_at, {local_date_sql('created_at', "'Europe/Amsterdam'")} AS local_date,
-       CAST(created_at AS DATE) AS utc_date FROM p"""
-
-REFERENCE_SQL["classify_ticket_types"] = f"""
-SELECT product_name, {ticket_type_sql('product_name')} AS ticket_type FROM (SELECT DISTINCT product_name FROM ticket_txns)"""
-
-REFERENCE_SQL["ingest_ticket_txns"] = f"WITH {CLEAN_TXNS} SELECT * FROM clean"
-
-REFERENCE_SQL["ticket_quarantine"] = f"""
-WITH {CHOSEN_TXNS}
-SELECT txn_id, series_id, festival_year, created, quantity, product_name, source_file,
-       CASE WHEN created IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
-FROM chosen WHERE created_at IS NULL"""
-
-REFERENCE_SQL["daily_ticket_sales"] = f"WITH {DAILY} SELECT * FROM daily"
-
-REFERENCE_SQL["ticket_type_pivot"] = f"WITH {PIVOT} SELECT * FROM ticket_pivot"
-
-REFERENCE_SQL["daily_sales_snapshot"] = f"""
-WITH {DAILY},
-b AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi FROM daily GROUP BY ALL),
-s AS (SELECT series_id, festival_year, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM b),
-d AS (SELECT s.*, coalesce(daily.tickets_sold, 0.0) AS tickets_sold FROM s LEFT JOIN daily USING (series_id, festival_year, sale_date))
-SELECT series_id, festival_year, sale_date, tickets_sold,
-       {lag0('tickets_sold', 1)} AS tickets_prev_day, {roll0('tickets_sold', 7)} AS tickets_prev_7_days FROM d"""
-
-REFERENCE_SQL["standardize_tickets"] = f"WITH {PADDED} SELECT * FROM padded"
-
-REFERENCE_SQL["event_countdown"] = f"""
-WITH {DAILY}, {EDITIONS}
-SELECT d.series_id, d.festival_year, d.sale_date, d.tickets_sold,
-       greatest(CAST(e.festival_date - d.sale_date AS INTEGER), 0) AS days_to_event,
-       CAST(coalesce(list_contains(e.event_days, d.sale_date), false) AS INTEGER) AS is_event_day
-FROM daily d LEFT JOIN editions e USING (series_id, festival_year)"""
-
-REFERENCE_SQL["calendar_features"] = f"""
-WITH {PADDED}
-SELECT series_id, festival_year, sale_date, CAST(month(sale_date) AS INTEGER) AS month,
-       CAST(isodow(sale_date) - 1 AS INTEGER) AS weekday, CAST(weekofyear(sale_date) AS INTEGER) AS weekofyear,
-       CAST(isodow(sale_date) >= 6 AS INTEGER) AS is_weekend FROM padded"""
-
-REFERENCE_SQL["offer_expiry_countdown"] = f"""
-WITH {PADDED},
-firsts AS (SELECT series_id, festival_year, min(CASE WHEN ambassador > 0 THEN sale_date END) AS first_amb FROM padded GROUP BY ALL),
-x AS (SELECT p.series_id, p.festival_year, p.sale_date,
-             coalesce(e.ambassador_expires, CAST(f.first_amb + INTERVAL 30 DAY AS DATE)) AS expiry
-      FROM padded p JOIN firsts f USING (series_id, festival_year) LEFT JOIN editions e USING (series_id, festival_year))
-SELECT series_id, festival_year, sale_date,
-       CASE WHEN expiry IS NULL THEN 0 ELSE greatest(CAST(expiry - sale_date AS INTEGER), 0) END AS days_until_ambassador_expires,
-       CASE WHEN expiry IS NULL OR expiry - sale_date <= 0 THEN 1 ELSE 0 END AS is_ambassador_expired
-FROM x"""
-
-REFERENCE_SQL["days_since_sales_open"] = f"""
-WITH {PADDED}
-SELECT series_id, festival_year, sale_date, min(sale_date) OVER (PARTITION BY series_id, festival_year) AS sales_open_date,
-       CAST(sale_date - min(sale_date) OVER (PARTITION BY series_id, festival_year) AS INTEGER) AS days_since_sales_open
-FROM padded"""
-
-REFERENCE_SQL["sales_history_features"] = f"WITH {SALES_HISTORY} SELECT * FROM history"
-
-_TYPES = ["early_bird", "single_day", "full_weekend", "ambassador", "camping", "other"]
-REFERENCE_SQL["ticket_type_history"] = f"WITH {PADDED} SELECT series_id, festival_year, sale_date, " + ", ".join(
-    f"{lag0(t, 1)} AS {t}_lag_1d, {roll0(t, 3)} AS {t}_roll_3d, {roll0(t, 7)} AS {t}_roll_7d" for t in _TYPES) + " FROM padded"
-
-REFERENCE_SQL["date_gap_histogram"] = f"""
-WITH {DAILY},
-g AS (SELECT CAST(sale_date - lag(sale_date) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) AS INTEGER) AS gap_days FROM daily)
-SELECT gap_days, count(*) AS occurrences FROM g WHERE gap_days IS NOT NULL GROUP BY gap_days"""
-
-_HIST_COLS = ["sales_lag_1", "sales_lag_7", "sales_lag_14", "sales_roll_3_prior", "sales_roll_7_prior",
+
+TICKET_TYPE_NAMES = ["early_bird", "single_day", "full_weekend", "ambassador", "camping", "other"]
+
+
+HISTORY_COLUMNS = ["sales_lag_1", "sales_lag_7", "sales_lag_14", "sales_roll_3_prior", "sales_roll_7_prior",
               "sales_roll_14_prior", "sales_roll_30_prior", "cumulative_sales_prior"]
-REFERENCE_SQL["leakage_check"] = f"""
-WITH {SALES_HISTORY},
-f AS (SELECT * FROM history QUALIFY sale_date = min(sale_date) OVER (PARTITION BY series_id, festival_year)),
-l AS (SELECT series_id, festival_year, sale_date AS first_date,
-        list_filter([{", ".join(f"CASE WHEN {c} <> 0 THEN '{c}' END" for c in _HIST_COLS)}], lambda x: x IS NOT NULL) AS leaked_columns
-      FROM f)
-SELECT series_id, festival_year, first_date, leaked_columns, len(leaked_columns) = 0 AS passed FROM l"""
-
-REFERENCE_SQL["reconcile_ticket_totals"] = f"""
-WITH {PADDED},
-t AS (SELECT c.series_id, c.festival_year, sum(c.ticket_count) AS txn_tickets,
-             coalesce(sum(CASE WHEN c.sale_date > e.festival_date THEN c.ticket_count END), 0.0) AS after_event_tickets
-      FROM clean c LEFT JOIN editions e USING (series_id, festival_year) GROUP BY ALL),
-d AS (SELECT series_id, festival_year, sum(tickets_sold) AS daily_tickets FROM ticket_pivot GROUP BY ALL),
-p AS (SELECT series_id, festival_year, sum(tickets_sold) AS calendar_tickets FROM padded GROUP BY ALL),
-r AS (SELECT t.series_id, t.festival_year, t.txn_tickets, coalesce(d.daily_tickets, 0.0) AS daily_tickets,
-             coalesce(p.calendar_tickets, 0.0) AS calendar_tickets, t.after_event_tickets
-      FROM t LEFT JOIN d USING (series_id, festival_year) LEFT JOIN p USING (series_id, festival_year))
-SELECT *, abs(txn_tickets - daily_tickets) <= 1e-4 AND abs(daily_tickets - calendar_tickets - after_event_tickets) <= 1e-4 AS passed FROM r"""
+
 
 # ------------------------------------------------------------ daily sales files
 
@@ -273,73 +183,6 @@ cal AS (
   FROM spine s LEFT JOIN kept k USING (series_id, festival_year, sale_date)
   LEFT JOIN editions e USING (series_id, festival_year))"""
 
-REFERENCE_SQL["edition_label_check"] = """
-SELECT source_ticket_file, try_cast(regexp_extract(source_ticket_file, '(\\d{4})\\.csv$', 1) AS INTEGER) AS expected_year,
-       count(DISTINCT festival_year) AS labels, min(festival_year) AS min_year, max(festival_year) AS max_year,
-       count(*) FILTER (WHERE festival_year IS NULL) AS null_labels,
-       coalesce(count(DISTINCT festival_year) = 1 AND min(festival_year) = try_cast(regexp_extract(source_ticket_file, '(\\d{4})\\.csv$', 1) AS INTEGER), false) AS passed
-FROM daily_sales_exports GROUP BY source_ticket_file"""
-
-REFERENCE_SQL["combine_ticket_years"] = f"WITH {COMBINED} SELECT * FROM combined"
-
-REFERENCE_SQL["continuous_calendar"] = f"WITH {CALENDAR} SELECT * FROM cal"
-
-REFERENCE_SQL["infer_event_start"] = f"""
-WITH {COMBINED},
-flag AS (SELECT series_id, festival_year, min(CASE WHEN is_event_day = 1 THEN sale_date END) AS flagged FROM combined GROUP BY ALL),
-implied AS (SELECT series_id, festival_year, CAST(sale_date + days_to_event AS DATE) AS d, count(*) AS n
-            FROM combined WHERE days_to_event IS NOT NULL GROUP BY ALL),
-best AS (SELECT series_id, festival_year, d FROM implied
-         QUALIFY row_number() OVER (PARTITION BY series_id, festival_year ORDER BY n DESC, d) = 1)
-SELECT f.series_id, f.festival_year, coalesce(f.flagged, b.d) AS event_start
-FROM flag f LEFT JOIN best b USING (series_id, festival_year)"""
-
-REFERENCE_SQL["edition_summary"] = f"""
-WITH {CALENDAR}
-SELECT series_id, festival_year, min(sale_date) AS first_date, max(sale_date) AS last_date, count(*) AS total_rows,
-       sum(was_original_ticket_row) AS original_rows, sum(is_added_calendar_day) AS added_rows,
-       sum(tickets_sold) AS total_tickets, count(*) FILTER (WHERE is_event_day = 1) AS event_day_rows,
-       CAST(festival_year = 2022 AS INTEGER) AS covid_cycle_flag
-FROM cal GROUP BY series_id, festival_year"""
-
-REFERENCE_SQL["missing_sale_dates"] = f"""
-WITH {COMBINED},
-b AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi FROM combined GROUP BY ALL),
-s AS (SELECT series_id, festival_year, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM b)
-SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM combined c WHERE c.series_id = s.series_id
-  AND c.festival_year = s.festival_year AND c.sale_date = s.missing_date)"""
-
-REFERENCE_SQL["calendar_continuity"] = f"""
-WITH {CALENDAR}
-SELECT series_id, festival_year, count(*) AS row_count, count(DISTINCT sale_date) AS distinct_dates,
-       CAST(max(sale_date) - min(sale_date) + 1 AS BIGINT) AS expected_rows,
-       count(*) = count(DISTINCT sale_date) AND count(*) = max(sale_date) - min(sale_date) + 1 AS passed
-FROM cal GROUP BY series_id, festival_year"""
-
-REFERENCE_SQL["feature_stability"] = f"""
-WITH {CALENDAR},
-per AS (SELECT series_id, festival_year,
-          count(DISTINCT source_ticket_file) + max(CAST(source_ticket_file IS NULL AS INTEGER)) AS source_ticket_file,
-          count(DISTINCT covid_cycle_flag) + max(CAST(covid_cycle_flag IS NULL AS INTEGER)) AS covid_cycle_flag
-        FROM cal GROUP BY ALL),
-long AS (UNPIVOT per ON source_ticket_file, covid_cycle_flag INTO NAME column_name VALUE n)
-SELECT column_name, max(n) AS max_distinct, count(*) AS editions, count(*) FILTER (WHERE n > 1) AS unstable_editions
-FROM long GROUP BY column_name"""
-
-REFERENCE_SQL["sales_momentum"] = f"""
-WITH {CALENDAR},
-h AS (SELECT series_id, festival_year, sale_date, tickets_sold,
-        {lag0('tickets_sold', 1)} AS tickets_sold_lag_1, {lag0('tickets_sold', 3)} AS tickets_sold_lag_3,
-        {lag0('tickets_sold', 7)} AS tickets_sold_lag_7, {roll0('tickets_sold', 3)} AS tickets_sold_roll_3_prior,
-        {roll0('tickets_sold', 7)} AS tickets_sold_roll_7_prior FROM cal)
-SELECT *, CASE WHEN tickets_sold_roll_7_prior > 0 THEN tickets_sold_roll_3_prior / tickets_sold_roll_7_prior ELSE 0.0 END
-          AS tickets_sold_momentum_3_vs_7 FROM h"""
-
-REFERENCE_SQL["first_days_per_edition"] = f"""
-WITH {CALENDAR},
-h AS (SELECT series_id, festival_year, sale_date, tickets_sold, {lag0('tickets_sold', 1)} AS tickets_sold_lag_1,
-        {roll0('tickets_sold', 3)} AS tickets_sold_roll_3_prior, {roll0('tickets_sold', 7)} AS tickets_sold_roll_7_prior FROM cal)
-SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) <= 3"""
 
 # ------------------------------------------------------------------- social
 
@@ -447,58 +290,16 @@ fb_core AS (
                CAST(coalesce(sum(has_promoted_reach), 0) AS BIGINT) AS fb_promoted_reach_posts_count
         FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL))"""
 
-REFERENCE_SQL["classify_facebook_post_types"] = f"""
-SELECT export_era, post_type, {FB_LABEL} AS post_type_label FROM (SELECT DISTINCT export_era, post_type FROM fb_posts)"""
 
-REFERENCE_SQL["ingest_instagram_posts"] = f"WITH {IG_CLEAN} SELECT * FROM ig_clean"
+FB_LABELS = ["photo", "video", "link", "text", "reel", "other"]
 
-REFERENCE_SQL["ingest_facebook_posts"] = f"WITH {FB_CLEAN} SELECT * FROM fb_clean"
+CROSSPOSTED_FLAG = f"CASE WHEN lower({strip_sql('is_crossposted')}) = 'yes' THEN 1 WHEN lower({strip_sql('is_crossposted')}) = 'no' THEN 0 END"
 
-REFERENCE_SQL["instagram_daily"] = f"WITH {IG_DAILY} SELECT * FROM ig_daily"
+COUNT_TOTAL_VIEWS = "count(total_views)"
+COUNT_NEGATIVE_FEEDBACK = "count(negative_feedback)"
 
-REFERENCE_SQL["facebook_daily_core"] = f"WITH {FB_CORE} SELECT * FROM fb_core"
 
-FB_LABELS = ["photo", "video", "link", "text", "reel", "other"]
-REFERENCE_SQL["facebook_post_type_counts"] = f"""
-WITH {FB_CLEAN}
-SELECT series_id, post_date AS post_day,
-       {", ".join(f"count(*) FILTER (WHERE post_type = 'FB-{t}') AS fb_{t}_posts_count" for t in FB_LABELS)}
-FROM fb_clean WHERE publish_time IS NOT NULL AND permalink <> '' GROUP BY ALL"""
-
-_CROSS = f"CASE WHEN lower({strip_sql('is_crossposted')}) = 'yes' THEN 1 WHEN lower({strip_sql('is_crossposted')}) = 'no' THEN 0 END"
-REFERENCE_SQL["facebook_daily_categorical"] = f"""
-WITH {FB_CLEAN}
-SELECT series_id, post_date AS post_day, CAST(coalesce(sum({_CROSS}), 0) AS BIGINT) AS fb_crossposted_posts_count,
-       count({_CROSS}) AS fb_crossposted_data_available_posts_count,
-       CAST(count({_CROSS}) > 0 AS INTEGER) AS fb_crossposted_data_available,
-       avg(avg_seconds_viewed) AS fb_avg_seconds_viewed_mean, count(DISTINCT source_file) AS fb_source_files_count
-FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
-
-_V = "count(total_views)"
-_N = "count(negative_feedback)"
-REFERENCE_SQL["facebook_daily_meta"] = f"""
-WITH {FB_CLEAN}
-SELECT series_id, post_date AS post_day,
-       {", ".join(f"CASE WHEN {_V} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
-       {", ".join(f"CASE WHEN {_N} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
-       CASE WHEN {_N} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
-       {_V} AS fb_total_views_data_available_posts, {_N} AS fb_negative_feedback_data_available_posts,
-       CAST({_V} > 0 AS INTEGER) AS fb_views_data_available, CAST({_N} > 0 AS INTEGER) AS fb_negative_feedback_data_available
-FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL"""
-
-REFERENCE_SQL["merge_platform_days"] = f"""
-WITH {IG_DAILY}, {FB_CORE.lstrip()}
-SELECT coalesce(i.series_id, f.series_id) AS series_id, coalesce(i.post_day, f.post_day) AS post_day,
-       coalesce(i.ig_posts_count, 0) AS ig_posts_count, coalesce(i.ig_likes_sum, 0.0) AS ig_likes_sum,
-       coalesce(i.ig_reach_sum, 0.0) AS ig_reach_sum, coalesce(i.ig_views_sum, 0.0) AS ig_views_sum,
-       coalesce(f.fb_posts_count, 0) AS fb_posts_count, coalesce(f.fb_total_engagement_sum, 0.0) AS fb_total_engagement_sum,
-       coalesce(f.fb_total_reach_sum, 0.0) AS fb_total_reach_sum, coalesce(f.fb_total_clicks_sum, 0.0) AS fb_total_clicks_sum,
-       coalesce(f.fb_video_views_3s_sum, 0.0) AS fb_video_views_3s_sum,
-       coalesce(i.ig_has_post, 0) AS ig_has_post, coalesce(f.fb_has_post, 0) AS fb_has_post
-FROM ig_daily i FULL OUTER JOIN fb_core f ON i.series_id = f.series_id AND i.post_day = f.post_day"""
-
-
-def _multilabel(table: str, platform: str) -> str:
+def multilabel_counts_sql(table: str, platform: str) -> str:
     t = "lower(post_type)"
     fb = platform == "facebook"
     link = f"count(*) FILTER (WHERE contains({t}, 'link'))" if fb else "CAST(NULL AS BIGINT)"
@@ -516,71 +317,24 @@ FROM (SELECT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} A
       FROM {table} WHERE publish_time IS NOT NULL GROUP BY ALL)"""
 
 
-REFERENCE_SQL["post_type_counts_multilabel"] = (f"WITH {IG_CLEAN}, {FB_CLEAN.lstrip()} " + _multilabel("ig_clean", "instagram")
-                                                + " UNION ALL " + _multilabel("fb_clean", "facebook"))
-
-REFERENCE_SQL["export_value_counts"] = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM {t} GROUP BY {c}"
-    for t, c in [("ig_posts", "post_type"), ("ig_posts", "source_file"), ("fb_posts", "post_type"),
-                 ("fb_posts", "source_file"), ("fb_posts", "export_era")])
-
-
-def _unparseable(table: str, value: str, file_col: str, parsed: str) -> str:
+def unparseable_sql(table: str, value: str, file_col: str, parsed: str) -> str:
     return (f"SELECT '{table}' AS table_name, {file_col} AS file, count(*) AS rows, "
             f"count(*) FILTER (WHERE {value} IS NULL) AS null_values, "
             f"count(*) FILTER (WHERE {value} IS NOT NULL AND {parsed} IS NULL) AS unparseable_values "
             f"FROM {table} GROUP BY {file_col}")
 
 
-REFERENCE_SQL["unparseable_dates"] = " UNION ALL ".join([
-    _unparseable("ticket_txns", "created", "source_file", instant_sql("created")),
-    _unparseable("ig_posts", "publish_time", "source_file", instant_sql("publish_time")),
-    _unparseable("fb_posts", "publish_time", "source_file", instant_sql("publish_time")),
-    _unparseable("daily_sales_exports", "sale_date", "source_ticket_file", date_text_sql("sale_date"))])
-
-
-def _dups(table: str, keys: str, label: str) -> str:
+def duplicates_sql(table: str, keys: str, label: str) -> str:
     return (f"SELECT '{table}' AS table_name, '{label}' AS key_columns, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys, "
             f"CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS keys_repeated "
             f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {keys})")
 
 
-REFERENCE_SQL["duplicate_report"] = " UNION ALL ".join([
-    _dups("ticket_txns", "txn_id", "txn_id"),
-    _dups("ticket_txns", "txn_id, series_id, festival_year, order_ref, created, quantity, product_name, source_file, ingested_at", "*"),
-    _dups("ig_posts", "post_id", "post_id"), _dups("ig_posts", "permalink", "permalink"),
-    _dups("fb_posts", "permalink", "permalink"),
-    _dups("lineup_artists", "series_id, festival_year, name", "series_id,festival_year,name")])
-
-REFERENCE_SQL["order_check"] = f"""
-WITH p AS (SELECT source_file, export_row, {instant_sql('publish_time')} AS t FROM fb_posts),
-q AS (SELECT source_file, t, lag(t) OVER (PARTITION BY source_file ORDER BY export_row) AS prev FROM p WHERE t IS NOT NULL)
-SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE t < prev) AS decreases,
-       count(*) FILTER (WHERE t < prev) = 0 AS ordered FROM q GROUP BY source_file"""
-
 # ------------------------------------------------------------------- lineup
 
-REFERENCE_SQL["headliner_stats"] = """
-SELECT series_id, festival_year, avg(popularity_score) AS avg_popularity, avg(score) AS avg_popularity_spotify,
-  count(*) FILTER (WHERE headliner = 1) AS num_headliner,
-  avg(popularity_score) FILTER (WHERE headliner = 1) AS headliner_popularity,
-  avg(score) FILTER (WHERE headliner = 1) AS headliner_popularity_spotify,
-  count(*) FILTER (WHERE headliner_2 = 1) AS num_headliner_2,
-  avg(popularity_score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity,
-  avg(score) FILTER (WHERE headliner_2 = 1) AS headliner_2_popularity_spotify,
-  count(*) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS num_headliner_combined,
-  avg(popularity_score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity,
-  avg(score) FILTER (WHERE headliner = 1 OR headliner_2 = 1) AS headliner_combined_popularity_spotify
-FROM lineup_artists GROUP BY series_id, festival_year"""
-
-_GENRE_NORM = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(raw_genre, '^\\s+|\\s+$', '', 'g')), "
+
+GENRE_NORM = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(raw_genre, '^\\s+|\\s+$', '', 'g')), "
                "'r&b|r & b|rhythm and blues', 'rnb', 'g'), '[-_/]', ' ', 'g'), '[^a-z0-9\\s]', '', 'g'), '\\s+', ' ', 'g')")
-REFERENCE_SQL["explode_genres"] = f"""
-WITH p AS (SELECT artist_row_id, series_id, festival_year,
-                  CASE WHEN genre IS NULL THEN [NULL::VARCHAR] ELSE string_split(genre, ',') END AS pieces FROM lineup_artists),
-e AS (SELECT artist_row_id, series_id, festival_year, unnest(pieces) AS raw_genre,
-             unnest(range(0, len(pieces))) AS position FROM p)
-SELECT artist_row_id, CAST(position AS INTEGER) AS position, series_id, festival_year, raw_genre, {_GENRE_NORM} AS genre FROM e"""
 
 FLAT = """
 items AS (SELECT series_id, festival_year, page_no,
@@ -605,9 +359,6 @@ enriched AS (
          CASE WHEN regexp_matches(c.view_count, '^[0-9]+$') THEN try_cast(c.view_count AS BIGINT) END AS youtube_views
   FROM flat f JOIN latest l USING (artist_id) LEFT JOIN chan c ON c.k = lower({strip_sql('f.playlist_name')}))"""
 
-REFERENCE_SQL["flatten_playlist_artists"] = f"WITH {FLAT} SELECT * FROM flat"
-REFERENCE_SQL["enrich_artists"] = f"WITH {ENRICHED} SELECT * FROM enriched"
-REFERENCE_SQL["extract_lineup_artists"] = f"WITH {ENRICHED} SELECT * EXCLUDE (artist_id) FROM enriched"
 
 # ----------------------------------------------------------------- captions
 
@@ -666,29 +417,6 @@ scores AS (
            AS copywriting_impact_score
   FROM ig_clean p)"""
 
-REFERENCE_SQL["clean_captions"] = f"WITH {CAPTIONS} SELECT * FROM cleaned"
-REFERENCE_SQL["caption_terms"] = f"WITH {TERMS} SELECT * FROM terms"
-REFERENCE_SQL["word_engagement_lift"] = f"WITH {WORD_LIFT} SELECT series_id, word, avg_likes_with, avg_likes_without, count, lift FROM word_lift"
-REFERENCE_SQL["top_words_by_lift"] = f"""WITH {WORD_LIFT}
-SELECT series_id, rank, word, lift, avg_likes_with, count FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY lift DESC, word) AS INTEGER) AS rank FROM word_lift) WHERE rank <= 20"""
-REFERENCE_SQL["high_performance_flag"] = f"""WITH {IG_CLEAN},
-m AS (SELECT series_id, median(likes) AS median_likes FROM ig_clean GROUP BY series_id)
-SELECT post_id, series_id, likes, median_likes, CAST(likes > median_likes AS INTEGER) AS high_performance
-FROM ig_clean JOIN m USING (series_id)"""
-REFERENCE_SQL["post_sales_lift"] = f"WITH {LIFTS} SELECT * FROM post_lifts"
-REFERENCE_SQL["phrase_sales_lift"] = f"WITH {PHRASES} SELECT * FROM phrase_lift"
-REFERENCE_SQL["phrase_dictionary"] = f"WITH {PHRASES} SELECT * FROM dictionary"
-REFERENCE_SQL["top_phrases_by_length"] = f"""WITH {PHRASES}
-SELECT series_id, n_words, rank, phrase, avg_sales_lift, occurrence_count FROM (
-  SELECT *, CAST(len(string_split(phrase, ' ')) AS INTEGER) AS n_words,
-         CAST(row_number() OVER (PARTITION BY series_id, len(string_split(phrase, ' ')) ORDER BY avg_sales_lift DESC, phrase) AS INTEGER) AS rank
-  FROM phrase_lift) WHERE rank <= 20"""
-REFERENCE_SQL["score_posts_by_phrase"] = f"WITH {PHRASES} SELECT post_id, series_id, post_date, copywriting_impact_score FROM scores"
-REFERENCE_SQL["preview_top_scored_posts"] = f"""WITH {PHRASES}
-SELECT series_id, rank, post_id, publish_time, caption, copywriting_impact_score FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY publish_time NULLS LAST, post_id) AS INTEGER) AS rank
-  FROM scores WHERE copywriting_impact_score >= 3.0) WHERE rank <= 10"""
 
 COPY_DAYS = PHRASES + "," + CALENDAR[CALENDAR.index("files AS"):] + """,
 copy_days AS (
@@ -696,11 +424,6 @@ copy_days AS (
          round_even(coalesce((SELECT max(s.copywriting_impact_score) FROM scores s
                                WHERE s.series_id = c.series_id AND s.post_date = c.sale_date), 1.0), 6) AS copywriting_impact_score
   FROM cal c)"""
-REFERENCE_SQL["daily_copy_score"] = f"WITH {COPY_DAYS} SELECT * FROM copy_days"
-REFERENCE_SQL["top_copy_days"] = f"""WITH {COPY_DAYS}
-SELECT series_id, rank, festival_year, sale_date, copywriting_impact_score FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY copywriting_impact_score DESC, sale_date, festival_year) AS INTEGER) AS rank
-  FROM copy_days) WHERE rank <= 20"""
 
 # ---------------------------------------------------------------- marketing
 
@@ -709,17 +432,17 @@ fb_types AS (SELECT series_id, post_date AS post_day,
                {", ".join(f"count(*) FILTER (WHERE post_type = 'FB-{t}') AS fb_{t}_posts_count" for t in FB_LABELS)}
              FROM fb_clean WHERE publish_time IS NOT NULL AND permalink <> '' GROUP BY ALL),
 fb_cat AS (
-  SELECT series_id, post_date AS post_day, CAST(coalesce(sum({_CROSS}), 0) AS BIGINT) AS fb_crossposted_posts_count,
-       count({_CROSS}) AS fb_crossposted_data_available_posts_count,
-       CAST(count({_CROSS}) > 0 AS INTEGER) AS fb_crossposted_data_available,
+  SELECT series_id, post_date AS post_day, CAST(coalesce(sum({CROSSPOSTED_FLAG}), 0) AS BIGINT) AS fb_crossposted_posts_count,
+       count({CROSSPOSTED_FLAG}) AS fb_crossposted_data_available_posts_count,
+       CAST(count({CROSSPOSTED_FLAG}) > 0 AS INTEGER) AS fb_crossposted_data_available,
        avg(avg_seconds_viewed) AS fb_avg_seconds_viewed_mean, count(DISTINCT source_file) AS fb_source_files_count
   FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL),
 fb_meta AS (SELECT series_id, post_date AS post_day,
-       {", ".join(f"CASE WHEN {_V} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
-       {", ".join(f"CASE WHEN {_N} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
-       CASE WHEN {_N} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
-       {_V} AS fb_total_views_data_available_posts, {_N} AS fb_negative_feedback_data_available_posts,
-       CAST({_V} > 0 AS INTEGER) AS fb_views_data_available, CAST({_N} > 0 AS INTEGER) AS fb_negative_feedback_data_available
+       {", ".join(f"CASE WHEN {COUNT_TOTAL_VIEWS} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["total_views", "organic_views", "promoted_views", "unique_impressions"])},
+       {", ".join(f"CASE WHEN {COUNT_NEGATIVE_FEEDBACK} > 0 THEN coalesce(sum({c}), 0.0) END AS fb_{c}_sum" for c in ["negative_feedback", "unique_negative_feedback"])},
+       CASE WHEN {COUNT_NEGATIVE_FEEDBACK} > 0 THEN CAST(coalesce(sum(has_promoted_views), 0) AS DOUBLE) END AS fb_has_promoted_views_posts_count,
+       {COUNT_TOTAL_VIEWS} AS fb_total_views_data_available_posts, {COUNT_NEGATIVE_FEEDBACK} AS fb_negative_feedback_data_available_posts,
+       CAST({COUNT_TOTAL_VIEWS} > 0 AS INTEGER) AS fb_views_data_available, CAST({COUNT_NEGATIVE_FEEDBACK} > 0 AS INTEGER) AS fb_negative_feedback_data_available
   FROM fb_clean WHERE publish_time IS NOT NULL GROUP BY ALL),
 fb_features AS (
   SELECT c.*, {", ".join(f"coalesce(t.fb_{x}_posts_count, 0) AS fb_{x}_posts_count" for x in FB_LABELS)},
@@ -727,7 +450,6 @@ fb_features AS (
   FROM fb_core c LEFT JOIN fb_types t USING (series_id, post_day) JOIN fb_cat g USING (series_id, post_day)
   JOIN fb_meta m USING (series_id, post_day))"""
 
-REFERENCE_SQL["facebook_daily_features"] = f"WITH {FB_FEATURES} SELECT * FROM fb_features"
 
 UNIFIED = CALENDAR + "," + IG_DAILY[IG_DAILY.index("ig AS"):] + "," + FB_FEATURES[FB_FEATURES.index("fb_conf AS"):] + """,
 merged AS (
@@ -767,50 +489,18 @@ unified AS (
     marketing_total_views_meta_if_available
   FROM u)"""
 
-REFERENCE_SQL["unified_marketing_daily"] = f"WITH {UNIFIED} SELECT * FROM unified"
 
-_TOTALS = ["marketing_total_posts", "marketing_total_reach", "marketing_total_engagement", "marketing_total_views_core",
+UNIFIED_TOTAL_NAMES = ["marketing_total_posts", "marketing_total_reach", "marketing_total_engagement", "marketing_total_views_core",
            "marketing_total_comments", "marketing_total_shares"]
-REFERENCE_SQL["marketing_history_features"] = f"""WITH {UNIFIED}
-SELECT series_id, festival_year, sale_date,
-  {", ".join(f"{lag0(c, k)} AS {c}_lag_{k}" for c in _TOTALS + ["marketing_both_platforms_active"] for k in (1, 3, 7))},
-  {", ".join(f"{roll0(c, n)} AS {c}_roll_{n}_prior" for c in _TOTALS for n in (3, 7))},
-  {", ".join(f"CASE WHEN {roll0(c, 7)} > 0 THEN {roll0(c, 3)} / {roll0(c, 7)} ELSE 0.0 END AS {c}_momentum_3_vs_7" for c in _TOTALS[:3])}
-FROM unified"""
-
-REFERENCE_SQL["dataset_summary"] = f"""WITH {UNIFIED}
-SELECT u.series_id, count(*) AS rows, min(u.sale_date) AS first_date, max(u.sale_date) AS last_date,
-       sum(c.tickets_sold) AS total_tickets, sum(u.marketing_total_posts) AS total_posts,
-       count(*) FILTER (WHERE u.marketing_activity_day = 1) AS activity_days,
-       count(*) FILTER (WHERE u.marketing_activity_day <> 1) AS inactive_days
-FROM unified u JOIN cal c USING (series_id, festival_year, sale_date) GROUP BY u.series_id"""
+
 
 COVERAGE = CALENDAR + "," + IG_DAILY[IG_DAILY.index("ig AS"):] + "," + FB_CORE[FB_CORE.index("fb_conf AS"):] + """,
 cal_days AS (SELECT DISTINCT series_id, sale_date FROM cal)"""
 
-REFERENCE_SQL["marketing_date_coverage"] = f"""WITH {COVERAGE}
-SELECT series_id, platform, count(*) FILTER (WHERE inside) AS days_inside, count(*) FILTER (WHERE NOT inside) AS days_outside
-FROM (SELECT DISTINCT d.series_id, d.post_day, d.platform, c.sale_date IS NOT NULL AS inside
-      FROM (SELECT series_id, post_day, 'instagram' AS platform FROM ig_daily
-            UNION ALL SELECT series_id, post_day, 'facebook' FROM fb_core) d
-      LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day)
-GROUP BY series_id, platform"""
 
-_EXCL = [("ig_daily", m) for m in ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]] + \
+EXCLUDED_METRIC_SOURCES = [("ig_daily", m) for m in ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]] + \
         [("fb_core", m) for m in ["fb_posts_count", "fb_total_engagement_sum", "fb_total_reach_sum", "fb_total_clicks_sum"]]
-REFERENCE_SQL["excluded_marketing_totals"] = f"""WITH {COVERAGE}
-SELECT series_id, metric, total, outside, CASE WHEN total <> 0 THEN outside / total END AS outside_share FROM (
-""" + " UNION ALL ".join(
-    f"""SELECT d.series_id, '{m}' AS metric, CAST(sum(d.{m}) AS DOUBLE) AS total,
-        CAST(coalesce(sum(d.{m}) FILTER (WHERE c.sale_date IS NULL), 0) AS DOUBLE) AS outside
-      FROM {t} d LEFT JOIN cal_days c ON c.series_id = d.series_id AND c.sale_date = d.post_day GROUP BY d.series_id"""
-    for t, m in _EXCL) + ")"
-
-REFERENCE_SQL["announcement_flag"] = f"""WITH {PADDED}, {IG_CLEAN.lstrip()}, {FB_CLEAN.lstrip()},
-posted AS (SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} AS d FROM ig_clean WHERE publish_time IS NOT NULL
-           UNION SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} FROM fb_clean WHERE publish_time IS NOT NULL)
-SELECT p.series_id, p.festival_year, p.sale_date, CAST(x.d IS NOT NULL AS INTEGER) AS is_announcement, 1.0 AS copywriting_impact_score
-FROM padded p LEFT JOIN posted x ON x.series_id = p.series_id AND x.d = p.sale_date"""
+
 
 NULL_PROFILE_COLUMNS = {
     "ticket_txns": [("txn_id", False), ("series_id", False), ("festival_year", False), ("order_ref", True),
@@ -826,11 +516,6 @@ NULL_PROFILE_COLUMNS = {
                        ("score", False), ("followers", False), ("genre", True), ("youtube_subscribers", False),
                        ("youtube_views", False), ("headliner", False), ("headliner_2", False), ("popularity_score", False)],
 }
-REFERENCE_SQL["null_profile"] = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
-    f"count({c}) AS non_null_count, "
-    + (f"count(*) FILTER (WHERE {c} = '')" if text else "CAST(NULL AS BIGINT)") + f" AS empty_count FROM {t}"
-    for t, cols in NULL_PROFILE_COLUMNS.items() for c, text in cols)
 
 # ------------------------------------------------------------ model table
 
@@ -863,11 +548,8 @@ model AS (
       AS days_until_ambassador_expires
   FROM base)"""
 
-REFERENCE_SQL["model_feature_table"] = f"WITH {MODEL} SELECT * FROM model"
-REFERENCE_SQL["export_model_table"] = f"WITH {MODEL} SELECT * REPLACE (strftime(sale_date, '%Y-%m-%d') AS sale_date) FROM model"
-
 
-def _metrics(group: str, alias: str, where: str) -> str:
+def naive_metrics_sql(group: str, alias: str, where: str) -> str:
     return f"""SELECT {group} AS {alias}, count(*) AS rows, avg(abs(tickets_sold - sales_lag_1)) AS mae,
   sqrt(avg((tickets_sold - sales_lag_1) ^ 2)) AS rmse,
   CASE WHEN sum((tickets_sold - m) ^ 2) = 0 THEN CASE WHEN max(abs(tickets_sold - sales_lag_1)) = 0 THEN 1.0 ELSE 0.0 END
@@ -875,13 +557,4 @@ def _metrics(group: str, alias: str, where: str) -> str:
 FROM (SELECT *, avg(tickets_sold) OVER (PARTITION BY {group}) AS m FROM model WHERE {where}) GROUP BY {group}"""
 
 
-REFERENCE_SQL["naive_forecast_metrics"] = f"""WITH {MODEL}, s AS (SELECT *, CASE WHEN festival_year IN (2022, 2023, 2024, 2025) THEN 'train'
-  WHEN festival_year = 2026 THEN 'test' END AS split FROM model),
-model2 AS (SELECT * FROM s WHERE split IS NOT NULL)
-{_metrics('split', 'split', 'true').replace('FROM model WHERE', 'FROM model2 WHERE')}"""
-NAIVE_FOLDS = MODEL + ", folds AS (" + _metrics("festival_year", "held_out_edition", "festival_year IN (2022, 2023, 2024, 2025)") + ")"
-REFERENCE_SQL["naive_edition_cv"] = f"WITH {NAIVE_FOLDS} SELECT * FROM folds"
-REFERENCE_SQL["cv_summary"] = f"""WITH {NAIVE_FOLDS}
-SELECT metric, count(*) AS folds, avg(v) AS mean, stddev_pop(v) AS std FROM (
-  SELECT 'mae' AS metric, mae AS v FROM folds UNION ALL SELECT 'rmse', rmse FROM folds UNION ALL SELECT 'r2', r2 FROM folds)
-GROUP BY metric"""
+NAIVE_FOLDS = MODEL + ", folds AS (" + naive_metrics_sql("festival_year", "held_out_edition", "festival_year IN (2022, 2023, 2024, 2025)") + ")"

@@ -13,6 +13,9 @@ from turnstile.operators import calendar as cal
 from turnstile.operators import features as feat
 from turnstile.operators import tickets as tk
 from turnstile.operators.common import enforce, fill_gaps, history_columns, materialize
+from turnstile.plans.reference_sql import (
+    CHOSEN_TXNS, CLEAN_TXNS, count_sql, DAILY, EDITIONS, HISTORY_COLUMNS, instant_sql, lag0, local_date_sql,
+    PADDED, PIVOT, roll0, SALES_HISTORY, TICKET_TYPE_NAMES, ticket_type_sql)
 from turnstile.sources.tables import Tables
 
 DAY_KEYS = tk.DAY_KEYS
@@ -154,3 +157,103 @@ def reconcile_ticket_totals(spark: SparkSession, folder: str) -> DataFrame:
                          & (F.abs(F.col("daily_tickets") - F.col("calendar_tickets")
                                   - F.col("after_event_tickets")) <= 1e-4))
     return enforce(materialize(out), what="ticket reconciliation")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names), written from what each job above returns; tests compare every job
+# with its statement.
+
+PARSE_TICKET_QUANTITIES_SQL = f"""
+SELECT quantity, {count_sql('quantity')} AS ticket_count FROM (SELECT DISTINCT quantity FROM ticket_txns)"""
+
+DERIVE_SALE_DATES_SQL = f"""
+WITH p AS (SELECT created, {instant_sql('created')} AS created_at
+           FROM (SELECT DISTINCT created FROM ticket_txns WHERE created IS NOT NULL))
+SELECT created, created_at, {local_date_sql('created_at', "'Europe/Amsterdam'")} AS local_date,
+       CAST(created_at AS DATE) AS utc_date FROM p"""
+
+CLASSIFY_TICKET_TYPES_SQL = f"""
+SELECT product_name, {ticket_type_sql('product_name')} AS ticket_type FROM (SELECT DISTINCT product_name FROM ticket_txns)"""
+
+INGEST_TICKET_TXNS_SQL = f"WITH {CLEAN_TXNS} SELECT * FROM clean"
+
+TICKET_QUARANTINE_SQL = f"""
+WITH {CHOSEN_TXNS}
+SELECT txn_id, series_id, festival_year, created, quantity, product_name, source_file,
+       CASE WHEN created IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM chosen WHERE created_at IS NULL"""
+
+DAILY_TICKET_SALES_SQL = f"WITH {DAILY} SELECT * FROM daily"
+
+TICKET_TYPE_PIVOT_SQL = f"WITH {PIVOT} SELECT * FROM ticket_pivot"
+
+DAILY_SALES_SNAPSHOT_SQL = f"""
+WITH {DAILY},
+b AS (SELECT series_id, festival_year, min(sale_date) AS lo, max(sale_date) AS hi FROM daily GROUP BY ALL),
+s AS (SELECT series_id, festival_year, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM b),
+d AS (SELECT s.*, coalesce(daily.tickets_sold, 0.0) AS tickets_sold FROM s LEFT JOIN daily USING (series_id, festival_year, sale_date))
+SELECT series_id, festival_year, sale_date, tickets_sold,
+       {lag0('tickets_sold', 1)} AS tickets_prev_day, {roll0('tickets_sold', 7)} AS tickets_prev_7_days FROM d"""
+
+STANDARDIZE_TICKETS_SQL = f"WITH {PADDED} SELECT * FROM padded"
+
+EVENT_COUNTDOWN_SQL = f"""
+WITH {DAILY}, {EDITIONS}
+SELECT d.series_id, d.festival_year, d.sale_date, d.tickets_sold,
+       greatest(CAST(e.festival_date - d.sale_date AS INTEGER), 0) AS days_to_event,
+       CAST(coalesce(list_contains(e.event_days, d.sale_date), false) AS INTEGER) AS is_event_day
+FROM daily d LEFT JOIN editions e USING (series_id, festival_year)"""
+
+CALENDAR_FEATURES_SQL = f"""
+WITH {PADDED}
+SELECT series_id, festival_year, sale_date, CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(isodow(sale_date) - 1 AS INTEGER) AS weekday, CAST(weekofyear(sale_date) AS INTEGER) AS weekofyear,
+       CAST(isodow(sale_date) >= 6 AS INTEGER) AS is_weekend FROM padded"""
+
+OFFER_EXPIRY_COUNTDOWN_SQL = f"""
+WITH {PADDED},
+firsts AS (SELECT series_id, festival_year, min(CASE WHEN ambassador > 0 THEN sale_date END) AS first_amb FROM padded GROUP BY ALL),
+x AS (SELECT p.series_id, p.festival_year, p.sale_date,
+             coalesce(e.ambassador_expires, CAST(f.first_amb + INTERVAL 30 DAY AS DATE)) AS expiry
+      FROM padded p JOIN firsts f USING (series_id, festival_year) LEFT JOIN editions e USING (series_id, festival_year))
+SELECT series_id, festival_year, sale_date,
+       CASE WHEN expiry IS NULL THEN 0 ELSE greatest(CAST(expiry - sale_date AS INTEGER), 0) END AS days_until_ambassador_expires,
+       CASE WHEN expiry IS NULL OR expiry - sale_date <= 0 THEN 1 ELSE 0 END AS is_ambassador_expired
+FROM x"""
+
+DAYS_SINCE_SALES_OPEN_SQL = f"""
+WITH {PADDED}
+SELECT series_id, festival_year, sale_date, min(sale_date) OVER (PARTITION BY series_id, festival_year) AS sales_open_date,
+       CAST(sale_date - min(sale_date) OVER (PARTITION BY series_id, festival_year) AS INTEGER) AS days_since_sales_open
+FROM padded"""
+
+SALES_HISTORY_FEATURES_SQL = f"WITH {SALES_HISTORY} SELECT * FROM history"
+
+TICKET_TYPE_HISTORY_SQL = f"WITH {PADDED} SELECT series_id, festival_year, sale_date, " + ", ".join(
+    f"{lag0(t, 1)} AS {t}_lag_1d, {roll0(t, 3)} AS {t}_roll_3d, {roll0(t, 7)} AS {t}_roll_7d" for t in TICKET_TYPE_NAMES) + " FROM padded"
+
+DATE_GAP_HISTOGRAM_SQL = f"""
+WITH {DAILY},
+g AS (SELECT CAST(sale_date - lag(sale_date) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) AS INTEGER) AS gap_days FROM daily)
+SELECT gap_days, count(*) AS occurrences FROM g WHERE gap_days IS NOT NULL GROUP BY gap_days"""
+
+LEAKAGE_CHECK_SQL = f"""
+WITH {SALES_HISTORY},
+f AS (SELECT * FROM history QUALIFY sale_date = min(sale_date) OVER (PARTITION BY series_id, festival_year)),
+l AS (SELECT series_id, festival_year, sale_date AS first_date,
+        list_filter([{", ".join(f"CASE WHEN {c} <> 0 THEN '{c}' END" for c in HISTORY_COLUMNS)}], lambda x: x IS NOT NULL) AS leaked_columns
+      FROM f)
+SELECT series_id, festival_year, first_date, leaked_columns, len(leaked_columns) = 0 AS passed FROM l"""
+
+RECONCILE_TICKET_TOTALS_SQL = f"""
+WITH {PADDED},
+t AS (SELECT c.series_id, c.festival_year, sum(c.ticket_count) AS txn_tickets,
+             coalesce(sum(CASE WHEN c.sale_date > e.festival_date THEN c.ticket_count END), 0.0) AS after_event_tickets
+      FROM clean c LEFT JOIN editions e USING (series_id, festival_year) GROUP BY ALL),
+d AS (SELECT series_id, festival_year, sum(tickets_sold) AS daily_tickets FROM ticket_pivot GROUP BY ALL),
+p AS (SELECT series_id, festival_year, sum(tickets_sold) AS calendar_tickets FROM padded GROUP BY ALL),
+r AS (SELECT t.series_id, t.festival_year, t.txn_tickets, coalesce(d.daily_tickets, 0.0) AS daily_tickets,
+             coalesce(p.calendar_tickets, 0.0) AS calendar_tickets, t.after_event_tickets
+      FROM t LEFT JOIN d USING (series_id, festival_year) LEFT JOIN p USING (series_id, festival_year))
+SELECT *, abs(txn_tickets - daily_tickets) <= 1e-4 AND abs(daily_tickets - calendar_tickets - after_event_tickets) <= 1e-4 AS passed FROM r"""
