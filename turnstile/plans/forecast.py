@@ -107,7 +107,7 @@ def _editions(df: DataFrame, years) -> DataFrame:
 
 def _save_model(spark: SparkSession, model, name: str, features: list[str], trees: int) -> str:
     path = scratch_path(spark, name)
-    model.write().overwrite().save(path + "/model")
+    model.save(path + "/model")
     meta = json.dumps({"features": features, "trees": trees})
     if os.path.isdir(path):
         with open(os.path.join(path, "meta.json"), "w") as fh:
@@ -191,9 +191,8 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     fits = _leave_one_out(data, VALIDATION_EDITIONS)
     rows = []
     for held_out, model, _ in fits:
-        imp = model.featureImportances.toArray()
-        total = float(sum(imp)) or 1.0
-        rows += [(held_out, f, float(v) / total) for f, v in zip(mt.FINAL_FEATURES, imp)]
+        imp = model.feature_importances
+        rows += [(held_out, f, float(v)) for f, v in zip(mt.FINAL_FEATURES, imp)]
     per_fold = spark.createDataFrame(rows, "held_out_edition int, feature string, importance double")
     agg = per_fold.groupBy("feature").agg(F.avg("importance").alias("mean_importance"),
                                           F.stddev_pop("importance").alias("std_importance"))
