@@ -81,3 +81,21 @@ def test_train_forecaster_saves_model_with_features_and_tree_count(spark, small)
     assert meta["features"] == mt.FINAL_FEATURES
     assert 1 <= meta["trees"] <= fc.MAX_TREES
     assert os.path.isdir(os.path.join(saved[-1].path, "model"))
+
+
+def test_fold_jobs_run_concurrently_with_a_small_tree_cap(spark, small, monkeypatch):
+    # Exercises the concurrent fold, refit and importance code with a 6-tree cap;
+    # the full settings are covered by the acceptance test above.
+    capped = fc.BoostingSettings(max_trees=6, patience=2)
+    monkeypatch.setattr(fc.fit_with_early_stopping, "__defaults__", (capped,))
+    monkeypatch.setattr(fc.fit_fixed, "__defaults__", (capped,))
+    ranked = forecast.feature_importance(spark, small).collect()
+    assert [r.feature for r in ranked] and sorted(r.feature for r in ranked) == sorted(mt.FINAL_FEATURES)
+    assert [r.rank for r in ranked] == list(range(1, len(mt.FINAL_FEATURES) + 1))
+    assert sum(r.mean_importance for r in ranked) == pytest.approx(1.0)
+    folds = forecast.leave_one_edition_out(spark, small).collect()
+    assert {r.held_out_edition for r in folds} <= set(forecast.VALIDATION_EDITIONS) and len(folds) >= 2
+    assert all(1 <= r.best_iteration <= 6 and math.isfinite(r.mae) for r in folds)
+    test_rows = forecast.refit_and_forecast(spark, small)
+    assert test_rows.where(F.col("festival_year") != forecast.TEST_EDITION).count() == 0
+    assert test_rows.count() > 0
