@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import local_date
-from turnstile.functions.rules import TICKET_TYPE_COLUMNS, contains_any
+from turnstile.functions.rules import contains_any
 from turnstile.operators import features as feat
 from turnstile.operators import lineup as lu
 from turnstile.operators import marketing as mk
