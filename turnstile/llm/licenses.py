@@ -1,7 +1,7 @@
 """Licence notices in texts, found by ordered signature rules.
 
-A rule is a label, a keyword that a text must hold before the rule's pattern is tried, and
-the pattern. Patterns run over the text's words, so that punctuation and line breaks don't
+A rule is a label, a keyword that must be one of the text's words before the rule's pattern is
+tried, and the pattern. Patterns run over the text's words, so that punctuation and line breaks don't
 matter. Where detections overlap, one that lies inside another of equal or higher priority goes;
 earlier rules have priority. Four plain phrases are always reported.
 """
@@ -27,8 +27,10 @@ SIGNATURES = [
     ("lgpl-2.1", "lesser", ["gnu lesser general public license v(?:ersion)? ?2 1", "lesser general public license as published by the free software foundation either version 2 1"]),
     ("lgpl-3.0", "lesser", ["gnu lesser general public license v(?:ersion)? ?3", "this version of the gnu lesser general public license incorporates"]),
     ("lgpl", "lesser", ["gnu lesser general public licen[cs]e", "gnu library general public licen[cs]e"]),
-    ("gpl-2.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?2", "either version 2 of the license or at your option any later", "gplv2"]),
-    ("gpl-3.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?3", "either version 3 of the license or at your option any later", "gplv3"]),
+    ("gpl-2.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?2", "either version 2 of the license or at your option any later"]),
+    ("gpl-2.0", "gplv2", ["gplv2"]),
+    ("gpl-3.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?3", "either version 3 of the license or at your option any later"]),
+    ("gpl-3.0", "gplv3", ["gplv3"]),
     ("gpl", "gnu", ["gnu general public licen[cs]e", "gnu gpl", "licensed under the gpl"]),
     ("gfdl", "documentation", ["gnu free documentation licen[cs]e", "invariant sections no front cover texts"]),
     ("apache-2.0", "apache", ["apache licen[cs]e v(?:ersion)? ?2(?: 0)?", "www apache org licenses license 2 0"]),
@@ -102,6 +104,10 @@ SIGNATURES = [
 ]
 
 
+#: Words of which a text must have one before anything else is tried.
+KEYWORDS = {w.encode() for w in ("spdx", "opensource", *(p.split()[0] for p in PHRASES), *(keyword for _, keyword, _ in SIGNATURES))}
+
+
 class Rule(NamedTuple):
     label: str
     keyword: str
@@ -125,6 +131,9 @@ def find_licenses(text: str | None, ordered: list[Rule]) -> dict:
     words = words_of(text)
     if not words:
         return {"n_words": 0, "places": [], "base": [], "labels": [], "score": 0.0}
+    present = {w.decode() for w in KEYWORDS & set(words)}
+    if not present:
+        return {"n_words": len(words), "places": [], "base": [], "labels": [], "score": 0.0}
     joined = b" ".join(words).decode()
     padded, places, base = f" {joined} ", [], set()
     for phrase, label in PHRASES.items():
@@ -133,7 +142,7 @@ def find_licenses(text: str | None, ordered: list[Rule]) -> dict:
             places.append(padded.count(" ", 0, at))
             base.add(label)
             at = padded.find(f" {phrase} ", at + 1)
-    found = [(*m.span(), rank, rule.label) for rank, rule in enumerate(ordered) if rule.keyword in joined for m in rule.pattern.finditer(joined)]
+    found = [(*m.span(), rank, rule.label) for rank, rule in enumerate(ordered) if rule.keyword in present for m in rule.pattern.finditer(joined)]
     kept: list[tuple[int, int, int, str]] = []
     for start, end, rank, label in sorted(found, key=lambda f: (f[0] - f[1], f[2])):
         if not any(s <= start and end <= e for s, e, _, _ in kept):
