@@ -190,6 +190,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The row with the smallest ``doc_id`` of every component, with the columns of ``docs``.
+
+    Of rows that share that id one stays. Rows without an id can't be told apart and all stay.
+    """
+    first = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+
+
 def document_components(spark, folder: str) -> DataFrame:
     """SimHash components of the whole ``documents`` table: three-word shingles, at most three bits apart."""
     return near_duplicates(table(spark, folder, "documents"))
