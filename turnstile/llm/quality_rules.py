@@ -1,8 +1,8 @@
-"""Keep documents whose words look like trusted prose rather than like the raw corpus.
+"""Keep documents whose n-grams look like trusted prose rather than like the raw corpus.
 
-Word hashes fall into a fixed number of buckets. Two multinomials over
+Hashes of words and of word pairs fall into a fixed number of buckets. Two multinomials over
 the buckets are counted over the whole table: one of trusted texts, one of all. A
-document's score is the mean log ratio of the two over its words, and a document below the
+document's score is the mean log ratio of the two over its n-grams, and a document below the
 threshold goes. Plain rules on length and repetition are applied first. All work is done by
 Spark's own functions; scoring is one pass without a shuffle.
 """
@@ -18,8 +18,8 @@ from turnstile.llm.common import table
 SPACE = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 15
-#: Least mean log ratio, in nats per word, of a kept document.
-LEAST_RATIO = -0.12
+#: Least mean log ratio, in nats per n-gram, of a kept document.
+LEAST_RATIO = -0.06
 WINDOW = 8
 
 
@@ -78,8 +78,9 @@ def hashed(found: Column) -> Column:
 
 def log_ratios(docs: DataFrame, trusted: Column, n: int = BUCKETS) -> np.ndarray:
     """Log of trusted over raw probability for each bucket, counted over all of ``docs`` with add-one smoothing."""
-    rows = docs.select(F.coalesce(trusted, F.lit(False)).cast("int").alias("t"), words(F.col("text")).alias("words")).select(
-        "t", F.explode_outer("words").alias("word")).where("word is not null").withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n)))
+    grams = let(hashed(words(F.col("text"))), lambda h: F.concat(h, pairs(h)))
+    rows = docs.select(F.coalesce(trusted, F.lit(False)).cast("int").alias("t"), grams.alias("grams")).select(
+        "t", F.explode_outer("grams").alias("gram")).where("gram is not null").withColumn("bucket", F.pmod("gram", F.lit(n)))
     counts = np.ones((n, 2))
     for bucket, raw, good in rows.groupBy("bucket").agg(F.count("*"), F.sum("t")).collect():
         counts[bucket] += raw, good
@@ -106,7 +107,7 @@ def judged(docs: DataFrame, ratios: np.ndarray, least: float = LEAST_RATIO) -> D
             F.when(text.rlike(f"[{SYMBOLS}]"), F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).otherwise(0).cast("bigint").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
             repeated_words(h).cast("bigint").alias("n_repeat_words"),
-            (total(h) / F.greatest(F.size(h), F.lit(1))).alias("log_ratio"))
+            ((total(h) + total(pairs(h))) / F.greatest(2 * F.size(h) - 1, F.lit(1))).alias("log_ratio"))
 
     def verdict(q: Column) -> Column:
         failed = (q.n_words < 20) | (100 * q.n_repeat_words > 30 * q.n_words)
