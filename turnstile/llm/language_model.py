@@ -47,34 +47,38 @@ class Lattice:
         self.longest = max(map(len, pieces), default=1)
         self.floor = min(pieces.values(), default=-20.0)
 
-    def arcs(self, text: str, end: int) -> list[tuple[int, str, float]]:
-        """Pieces of ``text`` that end at ``end``: start, piece, log probability."""
-        get, found = self.pieces.get, []
-        for start in range(max(0, end - self.longest), end):
-            score = get(text[start:end])
-            if score is not None:
-                found.append((start, text[start:end], score))
-        if not found or found[-1][0] != end - 1:
-            spelt = text[end - 1].encode("utf-8", "surrogatepass")
-            found.append((end - 1, "", sum(get(f"<0x{b:02X}>", self.floor) for b in spelt)))
-        return found
-
-    def forward(self, text: str) -> list[float]:
-        """Log of the summed probability of all segmentations of every beginning of ``text``."""
-        total = [0.0]
+    def spelt(self, char: str) -> float:
+        """Log probability of a character's byte pieces."""
+        return sum(self.pieces.get(f"<0x{b:02X}>", self.floor) for b in char.encode("utf-8", "surrogatepass"))
+
+    def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, str, float]]]]:
+        """Log of the summed probability of all segmentations of every beginning of ``text``, and the pieces by their end."""
+        get, longest, total, arcs = self.pieces.get, self.longest, [0.0], []
         for end in range(1, len(text) + 1):
-            terms = [total[start] + score for start, _, score in self.arcs(text, end)]
-            top = max(terms)
-            total.append(top + log(sum(exp(t - top) for t in terms)) if len(terms) > 1 else top)
-        return total
+            found = [(start, piece, score) for start in range(max(0, end - longest), end)
+                     if (score := get(piece := text[start:end])) is not None]
+            if not found or found[-1][0] != end - 1:
+                found.append((end - 1, "", self.spelt(text[end - 1])))
+            arcs.append(found)
+            if len(found) == 1:
+                total.append(total[found[0][0]] + found[0][2])
+            else:
+                terms = [total[start] + score for start, _, score in found]
+                top = max(terms)
+                total.append(top + log(sum([exp(t - top) for t in terms])))
+        return total, arcs
+
+    def score(self, text: str) -> float:
+        """Log probability of ``text`` over all its segmentations."""
+        return self.forward(text)[0][-1]
 
     def add_expected(self, text: str, weight: float, counts: Counter) -> None:
         """Add the expected number of uses of every piece in ``text``, times ``weight``."""
-        total = self.forward(text)
+        total, arcs = self.forward(text)
         after = [0.0] * len(text) + [weight]
         for end in range(len(text), 0, -1):
             if after[end]:
-                for start, piece, score in self.arcs(text, end):
+                for start, piece, score in arcs[end - 1]:
                     share = after[end] * exp(total[start] + score - total[end])
                     after[start] += share
                     if piece:
@@ -134,7 +138,7 @@ def score_documents(docs: DataFrame, train: Column, model_file: str) -> DataFram
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice(pieces)
         for batch in batches:
-            yield pa.array([lattice.forward(START + w.as_py())[-1] / log(10) for w in batch], pa.float64())
+            yield pa.array([lattice.score(START + w.as_py()) / log(10) for w in batch], pa.float64())
 
     judged = saved(words.withColumn("piece_score", F.arrow_udf(judge, "double")("word")), "scored-words")
     frequent = docs.sparkSession.sparkContext.broadcast({

@@ -38,7 +38,7 @@ ALLOWED = re.compile(r"[^0-9]+|.*[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}
 def random_window(text: str, limit: float, width: int = WINDOW) -> tuple[int, int] | None:
     """From the first to the last window of ``width`` characters whose entropy reaches ``limit``."""
     counts, total, first, last = Counter(), 0.0, None, None
-    weight = [0.0] + [n * log2(n) for n in range(1, width + 1)]
+    weight = [0.0] + [n * log2(n) for n in range(1, width + 2)]
     for end, char in enumerate(text, 1):
         counts[char] += 1
         total += weight[counts[char]] - weight[counts[char] - 1]
