@@ -17,8 +17,8 @@ def test_transactions_are_limited_per_key_before_the_shuffle(spark, small):
 
 def test_scans_read_only_needed_columns(spark, small):
     text = plan(tickets.daily_ticket_sales(spark, small))
-    assert "ReadSchema: struct<txn_id:bigint,series_id:bigint,festival_year:int,order_ref:string,created:string" in text
-    assert "order_ref" in text
+    assert "ReadSchema: struct<txn_id:bigint,series_id:bigint,festival_year:int,created:string" in text
+    assert "order_ref" not in text
     text = plan(tickets.parse_ticket_quantities(spark, small))
     assert "ReadSchema: struct<quantity:string>" in text
 

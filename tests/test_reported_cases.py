@@ -1,0 +1,50 @@
+"""Editions and files that lack something, and the feature search against direct fits."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pytest
+
+from turnstile.operators import calendar, forecast
+from turnstile.operators.common import CheckFailed
+from turnstile.plans import forecast as forecast_jobs
+from turnstile.plans import tickets
+
+
+def test_an_edition_without_a_date_has_no_countdown(spark):
+    days = spark.createDataFrame([(1, 2022, dt.date(2022, 5, 1)), (2, 2022, dt.date(2022, 5, 1))], "series_id long, festival_year int, sale_date date")
+    editions = spark.createDataFrame([(1, 2022, dt.date(2022, 5, 3), [dt.date(2022, 5, 3)])],
+                                     "series_id long, festival_year int, festival_date date, event_days array<date>")
+    got = {r.series_id: (r.days_to_event, r.is_event_day) for r in calendar.event_countdown(days, editions).collect()}
+    assert got == {1: (2, 0), 2: (None, 0)}
+
+
+def test_transactions_without_purchase_times_stop_the_job(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/ticket_txns.parquet").drop("created").limit(5).write.parquet(f"{tmp_path}/ticket_txns.parquet")
+    with pytest.raises(CheckFailed, match="created"):
+        tickets.standardize_tickets(spark, str(tmp_path))
+
+
+def test_subset_scores_equal_direct_fits(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(90, 3))
+    y = 2 + x @ [1.0, -2.0, 0.0] + rng.normal(size=90) / 5
+    year = np.repeat([2022, 2023, 2024], 30)
+    table = spark.createDataFrame([(int(e), *map(float, r), float(t)) for e, r, t in zip(year, x, y)], "festival_year int, a double, b double, c double, t double")
+    board = {r.added: r for r in forecast.subset_scores(table, ["a"], ["b", "c"], "t", [2022, 2023, 2024]).collect()}
+    assert set(board) == {"", "b", "c", "b,c"}
+    for added, columns in (("", [0]), ("b", [0, 1]), ("b,c", [0, 1, 2])):
+        maes = []
+        for held in (2022, 2023, 2024):
+            design = np.column_stack([np.ones(90), x[:, columns]])
+            fit = np.linalg.lstsq(design[year != held], y[year != held], rcond=None)[0]
+            maes.append(np.abs(design[year == held] @ fit - y[year == held]).mean())
+        assert board[added].mean_mae == pytest.approx(np.mean(maes)) and board[added].folds == 3
+    assert [r.added for r in board.values() if r.selected] == [min(board, key=lambda k: board[k].mean_mae)]
+
+
+def test_the_search_tries_every_subset(spark, small):
+    board = forecast_jobs.feature_subset_search(spark, small)
+    assert board.count() == 2048 and board.where("selected").count() == 1

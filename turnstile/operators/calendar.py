@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import parse_date_text, year_before_suffix
-from turnstile.operators.common import bounded_broadcast, date_spine, fill_gaps, first_per_key
+from turnstile.operators.common import date_spine, fill_gaps, first_per_key
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, editions_table
 
 SPECIAL_CYCLE_EDITION = 2022  # the edition whose sales cycle ran through the pandemic years
@@ -51,7 +51,7 @@ def combine_daily_files(exports: DataFrame) -> DataFrame:
     its name; lines whose date does not parse are left out; the edition is the
     one the file name promises.
     """
-    bad = bounded_broadcast(rejected_files(exports).select("source_ticket_file"))
+    bad = rejected_files(exports).select("source_ticket_file")
     accepted = exports.join(bad, "source_ticket_file", "left_anti")
     parsed = accepted.withColumn("_date", parse_date_text("sale_date")).where(F.col("_date").isNotNull())
     return parsed.select(
@@ -78,11 +78,11 @@ def event_countdown(df: DataFrame, editions: DataFrame) -> DataFrame:
 
     Editions missing from ``editions`` get a null countdown and flag 0.
     """
-    ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "festival_date", "event_days"))
+    ed = editions_table(editions).select(*EDITION_KEYS, "festival_date", "event_days")
     joined = df.join(ed, EDITION_KEYS, "left")
     return joined.select(
         *df.columns,
-        F.greatest(F.datediff("festival_date", "sale_date"), F.lit(0)).alias("days_to_event"),
+        F.when(F.col("festival_date").isNotNull(), F.greatest(F.datediff("festival_date", "sale_date"), F.lit(0))).alias("days_to_event"),
         F.coalesce(F.array_contains("event_days", F.col("sale_date")), F.lit(False)).cast("int").alias("is_event_day"))
 
 

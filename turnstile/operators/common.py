@@ -9,8 +9,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of every key under ``order``.
@@ -25,17 +23,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_first_rank", F.row_number().over(w)).where("_first_rank = 1").drop("_first_rank")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Lookup tables (rules, stop words, editions) are small by nature but not by
-    promise; beyond the bound the join stays a shuffle join, which adaptive
-    execution may still turn into a broadcast from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def date_spine(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, out: str = "sale_date") -> DataFrame:
     """One row per key and day from ``lo`` to ``hi`` inclusive; empty when ``lo > hi`` or null."""
     return (bounds.where(F.col(lo) <= F.col(hi))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.rules import TICKET_TYPE_COLUMNS
-from turnstile.operators.common import bounded_broadcast, history_columns, ratio_or_zero
+from turnstile.operators.common import history_columns, ratio_or_zero
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, editions_table
 
 SALES_LAGS = (1, 7, 14)
@@ -42,7 +42,7 @@ def offer_expiry_countdown(df: DataFrame, editions: DataFrame,
     The expiry is the announced date, else ``default_days`` after the first
     day with an ambassador sale; with neither the countdown is 0.
     """
-    ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "ambassador_expires"))
+    ed = editions_table(editions).select(*EDITION_KEYS, "ambassador_expires")
     first_amb = F.min(F.when(F.col("ambassador") > 0, F.col("sale_date"))).over(Window.partitionBy(*EDITION_KEYS))
     expiry = F.coalesce(F.col("ambassador_expires"), F.date_add(F.col("_first_amb"), default_days))
     days = F.coalesce(F.greatest(F.datediff(expiry, F.col("sale_date")), F.lit(0)), F.lit(0))

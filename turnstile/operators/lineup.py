@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions.parsing import parse_digits, strip_ws
 from turnstile.functions.text import normalize_genre
-from turnstile.operators.common import CheckFailed, bounded_broadcast, first_per_key, materialize
+from turnstile.operators.common import CheckFailed, first_per_key, materialize
 from turnstile.operators.tickets import EDITION_KEYS
 
 # The eleven macro genres, in tie-break order (earlier wins).
@@ -168,7 +168,7 @@ def map_macro_genres(pieces: DataFrame, rules_table: DataFrame, rules: list[tupl
     """
     distinct = pieces.select("genre").distinct()
     lengths = [len(k) for _, k, _ in rules if k]
-    matched = rule_matches(distinct, bounded_broadcast(rules_table), lengths)
+    matched = rule_matches(distinct, rules_table, lengths)
     matched = matched.withColumnRenamed("genre", "_matched_genre")
     ruled = distinct.join(matched, F.col("genre") == F.col("_matched_genre"), "left").select("genre", "rule_macro")
     unmatched = ruled.where(F.col("rule_macro").isNull() & (F.coalesce(F.col("genre"), F.lit("")) != ""))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import local_date
-from turnstile.operators.common import bounded_broadcast, history_columns
+from turnstile.operators.common import history_columns
 from turnstile.operators.features import AMBASSADOR_DEFAULT_DAYS
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, editions_table
 
@@ -52,7 +52,7 @@ def daily_marketing_local(ig_posts: DataFrame, fb_posts: DataFrame, tz: str = AM
 
 def model_feature_table(padded: DataFrame, marketing: DataFrame, editions: DataFrame) -> DataFrame:
     """Target and model features for every day of the padded ticket calendar; no nulls remain."""
-    ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "ambassador_expires"))
+    ed = editions_table(editions).select(*EDITION_KEYS, "ambassador_expires")
     base = (padded.select(*DAY_KEYS, "tickets_sold", "full_weekend", "ambassador")
             .join(marketing, ["series_id", "sale_date"], "left")
             .join(ed, EDITION_KEYS, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import local_date, parse_instant, parse_locale_number
 from turnstile.functions.rules import TICKET_TYPE_COLUMNS, ticket_type
-from turnstile.operators.common import bounded_broadcast, fill_gaps, first_per_key, require_columns
+from turnstile.operators.common import fill_gaps, first_per_key, require_columns
 
 EDITION_KEYS = ["series_id", "festival_year"]
 DAY_KEYS = ["series_id", "festival_year", "sale_date"]
@@ -37,8 +37,7 @@ def choose_transaction_rows(txns: DataFrame) -> DataFrame:
     Re-exports arrive later with the same id, so the first ingestion wins.
     The remaining columns only make the order total for exact copies.
     """
-    order = ["ingested_at", "source_file", "created", "quantity", "product_name", "order_ref",
-             "series_id", "festival_year"]
+    order = ["ingested_at", "source_file", "created", "quantity", "product_name", "series_id", "festival_year"]
     return first_per_key(txns, ["txn_id"], order)
 
 
@@ -56,7 +55,7 @@ def clean_transactions(txns: DataFrame, editions: DataFrame, default_tz: str = D
     """
     require_columns(txns, ["txn_id", "created", "quantity"], "ticket transactions")
     parsed = parse_transactions(choose_transaction_rows(txns)).where(F.col("created_at").isNotNull())
-    zones = bounded_broadcast(series_timezones(editions))
+    zones = series_timezones(editions)
     tz = F.coalesce(F.col("timezone"), F.lit(default_tz))
     return (parsed.join(zones, "series_id", "left")
             .select("txn_id", "series_id", "festival_year", "created_at",
@@ -94,7 +93,7 @@ def padded_ticket_calendar(clean: DataFrame, editions: DataFrame) -> DataFrame:
     before the event start, have no rows.
     """
     pivot = ticket_type_pivot(clean)
-    ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "festival_date"))
+    ed = editions_table(editions).select(*EDITION_KEYS, "festival_date")
     kept = pivot.join(ed, EDITION_KEYS).where(F.col("sale_date") <= F.col("festival_date"))
     type_cols = [c for _, c in TICKET_TYPE_COLUMNS]
     filled = fill_gaps(kept, EDITION_KEYS, "sale_date", ["tickets_sold"] + type_cols, end=F.col("festival_date"))

@@ -9,7 +9,6 @@ MLlib jobs.
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from turnstile.operators import forecast as fc
 from turnstile.operators import model_table as mt
 from turnstile.operators import social as so
-from turnstile.operators.common import CheckFailed
+from turnstile.operators.common import CheckFailed, materialize
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
 from turnstile.plans.reference_sql import MODEL, NAIVE_FOLDS, naive_metrics_sql
 from turnstile.session import scratch_path
@@ -33,9 +32,8 @@ STOP_EDITION = 2025
 VALIDATION_EDITIONS = [2022, 2023, 2024, 2025]
 TEST_EDITION = 2026
 MAX_PARALLEL_FITS = 8
-# Features every candidate subset keeps: the sales history both models share.
-SEARCH_BASE_FEATURES = ["sales_lag_1", "sales_lag_14", "sales_roll_3_prior", "sales_roll_7_prior", "sales_roll_14_prior"]
-SEARCH_MAX_ADDED = 1
+# The feature that every candidate subset keeps.
+SEARCH_BASE_FEATURES = ["days_since_sales_open"]
 
 
 def _model_table(t: Tables) -> DataFrame:
@@ -201,43 +199,15 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("feature", "mean_importance", "std_importance", F.col("rank").cast("int"))
 
 
-def feature_subset_search(spark: SparkSession, folder: str, max_added: int = SEARCH_MAX_ADDED) -> DataFrame:
-    """Cross-validate the base features plus each subset of up to ``max_added`` optional features.
+def feature_subset_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validate the base feature plus every subset of the other final features, by least squares.
 
-    Smallest subsets first, the empty one included; the lowest mean held-out
-    MAE wins, the earlier trial on ties. Trials and folds run concurrently.
+    One row per subset with its mean scores over the held-out editions; the lowest mean MAE
+    wins, the smaller subset on ties. Two passes over the rows serve all subsets.
     """
-    table = _model_table(Tables(spark, folder)).cache()
-    optional = [f for f in mt.FINAL_FEATURES if f not in SEARCH_BASE_FEATURES]
-    trials = [list(c) for k in range(0, max_added + 1) for c in itertools.combinations(optional, k)]
-    present = [r["festival_year"] for r in table.select("festival_year").distinct().collect()]
-    folds = [e for e in VALIDATION_EDITIONS if e in present]
-    if len(folds) < 2:
-        raise CheckFailed(f"feature search needs at least two validation editions, found {folds}")
-
-    def run(job):
-        trial, added, held_out = job
-        feats = SEARCH_BASE_FEATURES + added
-        data = fc.assemble(table, feats).select(*DAY_KEYS, "features", "label")
-        others = [e for e in folds if e != held_out]
-        model, best = fc.fit_with_early_stopping(_editions(data, others), _editions(data, [held_out]))
-        p = fc.predictions(model, _editions(data, [held_out]), DAY_KEYS)
-        return p.withColumns({"trial": F.lit(trial), "added": F.lit(",".join(added)), "n_added": F.lit(len(added)),
-                              "best_iteration": F.lit(best)})
-
-    jobs = [(i, added, e) for i, added in enumerate(trials) for e in folds]
-    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_FITS) as pool:
-        scored = list(pool.map(run, jobs))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    per_fold = fc.regression_metrics(union, ["trial", "added", "n_added", "best_iteration",
-                                             F.col("festival_year").alias("held_out_edition")])
-    board = per_fold.groupBy("trial", "added", "n_added").agg(
-        F.count(F.lit(1)).alias("folds"), F.avg("mae").alias("mean_mae"), F.stddev_pop("mae").alias("std_mae"),
-        F.avg("rmse").alias("mean_rmse"), F.avg("r2").alias("mean_r2"), F.avg("best_iteration").alias("mean_best_iteration"))
-    w = Window.orderBy("mean_mae", "trial")
-    return board.withColumn("position", F.row_number().over(w)).withColumn("selected", F.col("position") == 1)
+    table = materialize(_model_table(Tables(spark, folder)))
+    return fc.subset_scores(table, SEARCH_BASE_FEATURES, [f for f in mt.FINAL_FEATURES if f not in SEARCH_BASE_FEATURES], "tickets_sold",
+                            VALIDATION_EDITIONS)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -21,17 +21,17 @@ from turnstile.operators import lineup as lu
 from turnstile.operators import marketing as mk
 from turnstile.operators import social as so
 from turnstile.operators.calendar import combine_daily_files, continuous_calendar
-from turnstile.operators.common import bounded_broadcast, history_columns, materialize
+from turnstile.operators.common import history_columns, materialize
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, clean_transactions, editions_table, padded_ticket_calendar
 from turnstile.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 AMSTERDAM = "Europe/Amsterdam"
 
-# Columns dropped from the training table: constant or too sparse to learn from.
-PRUNED_COLUMNS = ["fb_organic_video_views_3s_sum", "fb_promoted_video_views_3s_sum", "fb_organic_reach_sum",
-                  "fb_promoted_reach_sum", "fb_reel_posts_count", "fb_estimated_earnings_usd_sum",
-                  "fb_advertising_cpm_usd_sum", "fb_unique_negative_feedback_sum", "ig_has_post", "fb_has_post"]
+# Columns dropped from the training table: Instagram counts that never vary, and sparse sums that only the newest Facebook exports have.
+PRUNED_COLUMNS = ["ig_video_posts_count", "ig_other_posts_count", "fb_total_views_sum", "fb_organic_views_sum", "fb_promoted_views_sum",
+                  "fb_unique_impressions_sum", "fb_negative_feedback_sum", "fb_unique_negative_feedback_sum",
+                  "fb_has_promoted_views_posts_count", "marketing_total_views_meta_if_available"]
 
 IG_LOCAL_SUMS = ["likes", "comments", "saves", "reach", "views", "follows", "shares"]
 FB_LOCAL_SUMS = ["total_engagement", "total_reach", "total_clicks", "video_views_3s", "comments", "shares"]
@@ -78,7 +78,7 @@ def prediction_table(padded: DataFrame, marketing: DataFrame, editions: DataFram
              + [(f"{c}_{n}d_prior", "roll", c, n) for c in ig_cols for n in (3, 7, 14)]
              + feat.momentum_specs(fb_cols)
              + feat.ticket_type_history_specs())
-    ed = bounded_broadcast(editions_table(editions).select(*EDITION_KEYS, "ambassador_expires"))
+    ed = editions_table(editions).select(*EDITION_KEYS, "ambassador_expires")
     edition = Window.partitionBy(*EDITION_KEYS)
     first_amb = F.min(F.when(F.col("ambassador") > 0, F.col("sale_date"))).over(edition)
     expiry = F.coalesce(F.col("ambassador_expires"), F.date_add(first_amb, feat.AMBASSADOR_DEFAULT_DAYS))

@@ -178,7 +178,7 @@ cal AS (
          CAST(k.row_no IS NULL AS INTEGER) AS is_added_calendar_day,
          CAST(year(s.sale_date) AS INTEGER) AS actual_calendar_year,
          CAST(s.festival_year = 2022 AS INTEGER) AS covid_cycle_flag,
-         greatest(CAST(e.festival_date - s.sale_date AS INTEGER), 0) AS days_to_event,
+         CASE WHEN e.festival_date IS NOT NULL THEN greatest(CAST(e.festival_date - s.sale_date AS INTEGER), 0) END AS days_to_event,
          CAST(coalesce(list_contains(e.event_days, s.sale_date), false) AS INTEGER) AS is_event_day
   FROM spine s LEFT JOIN kept k USING (series_id, festival_year, sale_date)
   LEFT JOIN editions e USING (series_id, festival_year))"""

@@ -80,8 +80,13 @@ def _padded(t: Tables) -> DataFrame:
 
 
 def standardize_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-free daily ticket calendar per edition ending on the event start, with counts per type."""
-    return _padded(Tables(spark, folder))
+    """Gap-free daily ticket calendar per edition ending on the event start, with counts per type.
+
+    Fails when the transactions' files lack the purchase time or the count column.
+    """
+    t = Tables(spark, folder)
+    t.require("ticket_txns", ["created", "quantity"])
+    return _padded(t)
 
 
 def date_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +206,7 @@ STANDARDIZE_TICKETS_SQL = f"WITH {PADDED} SELECT * FROM padded"
 EVENT_COUNTDOWN_SQL = f"""
 WITH {DAILY}, {EDITIONS}
 SELECT d.series_id, d.festival_year, d.sale_date, d.tickets_sold,
-       greatest(CAST(e.festival_date - d.sale_date AS INTEGER), 0) AS days_to_event,
+       CASE WHEN e.festival_date IS NOT NULL THEN greatest(CAST(e.festival_date - d.sale_date AS INTEGER), 0) END AS days_to_event,
        CAST(coalesce(list_contains(e.event_days, d.sale_date), false) AS INTEGER) AS is_event_day
 FROM daily d LEFT JOIN editions e USING (series_id, festival_year)"""
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from turnstile.operators.common import require_columns
+
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 TS, DT = T.TimestampType(), T.DateType()
 
@@ -94,6 +96,10 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
+    def require(self, name: str, columns: list[str]) -> None:
+        """Fail when the table's own files lack any of ``columns``; a declared schema would fill them with nulls."""
+        require_columns(self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet"), columns, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
