@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.plans import calendar, pipelines, tickets
+from turnstile.plans import calendar, forecast, pipelines, tickets
+from turnstile.sources.tables import Tables
 
 KEYS = ["series_id", "festival_year", "sale_date"]
 
@@ -26,7 +27,32 @@ def test_prediction_table_covers_the_padded_calendar(spark, request, which):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_training_table_covers_the_continuous_calendar(spark, request, which):
     folder = request.getfixturevalue(which)
-    _same_days_and_tickets(pipelines.build_training_table(spark, folder), calendar.continuous_calendar(spark, folder))
+    steps = pipelines.training_steps(Tables(spark, folder))
+    _same_days_and_tickets(steps.table, steps.calendar)
+    own = calendar.continuous_calendar(spark, folder)
+    assert own.select(*KEYS).exceptAll(steps.table.select(*KEYS)).count() == 0
+    report = pipelines.preservation_report(steps).collect()
+    assert len(report) == 4 and all(r.passed for r in report)
+
+
+def test_summary_names_features_without_data(spark, small):
+    table = pipelines.build_prediction_table(spark, small)
+    model = {tuple(r[k] for k in KEYS): r for r in forecast.model_feature_table(spark, small).collect()}
+    rows = table.select(*KEYS, *pipelines.SUMMARY_FEATURES).collect()
+    for row in rows:
+        same = model[tuple(row[k] for k in KEYS)]
+        assert [float(row[c]) for c in pipelines.SUMMARY_FEATURES] == pytest.approx([float(same[c]) for c in pipelines.SUMMARY_FEATURES])
+    for r in pipelines.prediction_summary(table).collect():
+        edition = [x for x in rows if (x.series_id, x.festival_year) == (r.series_id, r.festival_year)]
+        assert (r.rows, r.active_days + r.inactive_days) == (len(edition), len(edition))
+        assert r.absent_model_features == [c for c in pipelines.SUMMARY_FEATURES if all(x[c] == 0 for x in edition)]
+    assert table.agg(F.sum("marketing_link_clicks_known")).first()[0] > 0
+
+
+def test_column_report_counts_null_as_a_value(spark):
+    table = spark.createDataFrame([(1, 0.1), (1, 0.10000000001), (2, None)], "a int, b double")
+    got = {tuple(r) for r in pipelines.column_report(table, ["a", "b"]).collect()}
+    assert got == {("a", 0, 2, "INT"), ("b", 1, 2, "DOUBLE")}
 
 
 def test_routed_exports_name_a_platform(spark, odd):

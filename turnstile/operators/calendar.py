@@ -86,15 +86,18 @@ def event_countdown(df: DataFrame, editions: DataFrame) -> DataFrame:
         F.coalesce(F.array_contains("event_days", F.col("sale_date")), F.lit(False)).cast("int").alias("is_event_day"))
 
 
+def kept_lines(combined: DataFrame) -> DataFrame:
+    """The line that stands for each series, edition and sale date: the one with the lowest ``row_no``."""
+    return first_per_key(combined, DAY_KEYS, ["row_no", "source_ticket_file"]).select(*DAY_KEYS, "tickets_sold", "source_ticket_file")
+
+
 def continuous_calendar(combined: DataFrame, editions: DataFrame) -> DataFrame:
     """Gap-free calendar per series and edition from the first to the last sale date.
 
     The lowest ``row_no`` line of a date is kept; added days sell 0 and carry
     the file of the edition's first day.
     """
-    kept = first_per_key(combined, DAY_KEYS, ["row_no", "source_ticket_file"]).select(
-        *DAY_KEYS, "tickets_sold", "source_ticket_file")
-    filled = fill_gaps(kept, EDITION_KEYS, "sale_date", ["tickets_sold"], first=["source_ticket_file"],
+    filled = fill_gaps(kept_lines(combined), EDITION_KEYS, "sale_date", ["tickets_sold"], first=["source_ticket_file"],
                        flag="was_original_ticket_row")
     cal = filled.select(
         *DAY_KEYS, "tickets_sold", "source_ticket_file", "was_original_ticket_row",

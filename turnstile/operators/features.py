@@ -8,7 +8,7 @@ most the days of one sales cycle, whatever the size of the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.rules import TICKET_TYPE_COLUMNS
@@ -20,12 +20,16 @@ SALES_ROLLS = (3, 7, 14, 30)
 AMBASSADOR_DEFAULT_DAYS = 30
 
 
-def calendar_features(df: DataFrame) -> DataFrame:
+def calendar_parts() -> list[Column]:
     """Month, weekday (Monday 0), ISO week and weekend flag of ``sale_date``."""
     wd = F.weekday("sale_date")
-    return df.select(*DAY_KEYS, F.month("sale_date").alias("month"), wd.alias("weekday"),
-                     F.weekofyear("sale_date").alias("weekofyear"),
-                     (wd >= 5).cast("int").alias("is_weekend"))
+    return [F.month("sale_date").alias("month"), wd.alias("weekday"), F.weekofyear("sale_date").alias("weekofyear"),
+            (wd >= 5).cast("int").alias("is_weekend")]
+
+
+def calendar_features(df: DataFrame) -> DataFrame:
+    """The calendar parts of every day."""
+    return df.select(*DAY_KEYS, *calendar_parts())
 
 
 def days_since_sales_open(df: DataFrame) -> DataFrame:
@@ -52,6 +56,24 @@ def offer_expiry_countdown(df: DataFrame, editions: DataFrame,
             .withColumn("is_ambassador_expired", (F.col("days_until_ambassador_expires") == 0).cast("int")))
 
 
+def sales_pace(calendar: DataFrame) -> DataFrame:
+    """Cumulative sales beside those of the series' previous edition, equally many days before the event.
+
+    The previous edition counts as 0 before its sales opened; without one, its columns are null.
+    """
+    so_far = Window.partitionBy(*EDITION_KEYS).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = calendar.select(*DAY_KEYS, "days_to_event", F.sum("tickets_sold").over(so_far).alias("cumulative_tickets"))
+    editions = calendar.select(*EDITION_KEYS).distinct().withColumn(
+        "previous_edition", F.lag("festival_year").over(Window.partitionBy("series_id").orderBy("festival_year")))
+    before = days.select("series_id", F.col("festival_year").alias("previous_edition"), "days_to_event",
+                         F.col("cumulative_tickets").alias("_before"))
+    joined = days.join(editions, EDITION_KEYS).join(before, ["series_id", "previous_edition", "days_to_event"], "left")
+    previous = F.when(F.col("previous_edition").isNotNull(), F.coalesce("_before", F.lit(0.0)))
+    return joined.select(
+        *DAY_KEYS, "days_to_event", "cumulative_tickets", "previous_edition", previous.alias("previous_cumulative"),
+        F.when(previous > 0, F.col("cumulative_tickets") / previous).alias("pace_ratio"))
+
+
 def sales_history_specs(src: str = "tickets_sold", prefix: str = "sales") -> list[tuple[str, str, str, int]]:
     return ([(f"{prefix}_lag_{k}", "lag", src, k) for k in SALES_LAGS]
             + [(f"{prefix}_roll_{n}_prior", "roll", src, n) for n in SALES_ROLLS]

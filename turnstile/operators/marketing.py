@@ -4,6 +4,8 @@ to calendar days, cross-platform totals, activity flags and coverage reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,18 @@ def attach_daily_features(calendar: DataFrame, daily: DataFrame, keep_null=NULLA
         for c in feats])
 
 
-def unified_totals(merged: DataFrame, include_saves: bool = True) -> DataFrame:
-    """Cross-platform totals, activity flags and per-post averages of a calendar with both platforms."""
+def unified_totals(merged: DataFrame, include_saves: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Cross-platform totals, activity flags and per-post averages of a calendar with both platforms.
+
+    ``keep`` names further columns of ``merged`` that go before the totals.
+    """
     ig_eng = F.col("ig_likes_sum") + F.col("ig_comments_sum") + F.col("ig_shares_sum")
     if include_saves:
         ig_eng = ig_eng + F.col("ig_saves_sum")
     both = (F.col("ig_has_post") == 1) & (F.col("fb_has_post") == 1)
     total_posts = (F.col("ig_posts_count") + F.col("fb_posts_count")).cast("double")
     out = merged.select(
-        *DAY_KEYS, "ig_has_post", "fb_has_post",
+        *DAY_KEYS, *keep, "ig_has_post", "fb_has_post",
         ig_eng.alias("ig_total_engagement_sum"),
         total_posts.alias("marketing_total_posts"),
         (F.col("ig_reach_sum") + F.col("fb_total_reach_sum")).alias("marketing_total_reach"),

@@ -76,9 +76,9 @@ def clean_instagram_posts(raw: DataFrame, history_file: str = IG_HISTORY_FILE,
           for c in IG_COLUMNS])
 
 
-def instagram_daily(posts: DataFrame) -> DataFrame:
-    """Per series and UTC day: post count, metric sums, per-post averages and type counts."""
-    dated = posts.where(F.col("publish_time").isNotNull()).withColumn("post_day", utc_date("publish_time"))
+def instagram_daily(posts: DataFrame, day: Column | None = None) -> DataFrame:
+    """Per series and ``day`` (by default the UTC day): post count, metric sums, per-post averages and type counts."""
+    dated = posts.where(F.col("publish_time").isNotNull()).withColumn("post_day", utc_date("publish_time") if day is None else day)
     pt = strip_ws("post_type")
     type_counts = [F.count_if(pt == label).alias(f"ig_{name}_posts_count") for label, name in IG_POST_TYPES]
     other = F.count_if(~F.coalesce(pt.isin(*[label for label, _ in IG_POST_TYPES]), F.lit(False)))
@@ -154,14 +154,14 @@ def _yes_no(c: str) -> Column:
     return F.when(v == "yes", 1).when(v == "no", 0)
 
 
-def facebook_daily(posts: DataFrame) -> DataFrame:
-    """All Facebook daily features per series and UTC day in one aggregation.
+def facebook_daily(posts: DataFrame, day: Column | None = None) -> DataFrame:
+    """All Facebook daily features per series and ``day`` (by default the UTC day) in one aggregation.
 
     Core sums and averages, post-type counts, crosspost availability, mean
     seconds viewed, export file count, and the newer-era sums that stay null
     on days when no post carried the metric.
     """
-    dated = posts.where(F.col("publish_time").isNotNull()).withColumnRenamed("post_date", "post_day")
+    dated = posts.where(F.col("publish_time").isNotNull()).withColumn("post_day", F.col("post_date") if day is None else day)
     has_link = F.coalesce(F.col("permalink") != "", F.lit(False))
     views_n = F.count("total_views")
     feedback_n = F.count("negative_feedback")

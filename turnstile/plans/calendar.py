@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from turnstile.operators import calendar as cal
 from turnstile.operators import features as feat
 from turnstile.operators.common import enforce, materialize
-from turnstile.operators.tickets import EDITION_KEYS
+from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS
 from turnstile.plans.reference_sql import CALENDAR, COMBINED, lag0, roll0
+from turnstile.sources.sinks import stored
 from turnstile.sources.tables import Tables
 
 
@@ -29,17 +30,27 @@ def edition_label_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_ticket_years(spark: SparkSession, folder: str) -> DataFrame:
-    """The stacked daily sales table of all accepted files."""
-    return _combined(Tables(spark, folder))
+    """The stacked daily sales table of all accepted files.
+
+    Writes the table, and beside it the rejected files and the unparseable dates per file.
+    """
+    t = Tables(spark, folder)
+    stored(cal.rejected_files(t.daily_sales_exports), "daily-sales-rejected-files")
+    stored(cal.unparseable_sale_dates(t.daily_sales_exports), "daily-sales-unparseable-dates")
+    return stored(_combined(t), "daily-sales")
 
 
 def continuous_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The gap-free daily sales calendar with event countdown and gap-fill flags.
 
-    Fails when an edition's rows do not match its day span.
+    Writes it partitioned by edition. Fails when an edition's rows do not match its day span or an original line is lost.
     """
-    calendar = materialize(_calendar(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    combined = _combined(t)
+    calendar = stored(cal.continuous_calendar(combined, t.event_editions), "sales-calendar", ["festival_year"])
     enforce(cal.continuity_report(calendar), what="calendar continuity")
+    lost = cal.kept_lines(combined).join(calendar.where("was_original_ticket_row = 1"), DAY_KEYS, "left_anti")
+    enforce(lost.select(*DAY_KEYS, F.lit(False).alias("passed")), what="original sales lines in the calendar")
     return calendar
 
 

@@ -26,8 +26,8 @@ def _posts(t: Tables) -> DataFrame:
 
 
 def _shared_posts(t: Tables) -> DataFrame:
-    """Clean posts computed once, for jobs that use them in several branches."""
-    return materialize(_posts(t))
+    """The columns of clean posts that caption analysis uses, computed once for several branches."""
+    return materialize(_posts(t).select("post_id", "series_id", "post_date", "publish_time", "caption", "likes"))
 
 
 def _terms(t: Tables, posts: DataFrame | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def high_performance_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_high_performance_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Posts flagged against an approximate series median computed in one cheap aggregation."""
-    posts = _shared_posts(Tables(spark, folder))
+    posts = _posts(Tables(spark, folder))
     return cp.performance_flags(posts, cp.approx_median(posts, ["series_id"], "likes"))
 
 

@@ -183,6 +183,32 @@ def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
                     "r2", F.col("best_iteration").cast("int"))
 
 
+def forecaster_validation_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The stopping edition's mean absolute error after each tree of the forecaster, and the chosen tree count."""
+    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
+    errors, best = fc.validation_curve(_editions(data, TRAIN_EDITIONS), _editions(data, [STOP_EDITION]))
+    return spark.createDataFrame([(n, e, n == best) for n, e in enumerate(errors, 1)], "trees int, mae double, is_best boolean")
+
+
+def compare_target_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasters trained on tickets and on the logarithm of tickets, both scored in tickets on the test edition."""
+    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
+    modes = {"normal": (F.col("label"), F.col("prediction")),
+             "log": (F.log1p(F.greatest("label", F.lit(0.0))), F.expm1("prediction"))}
+
+    def run(mode):
+        target, restored = modes[mode]
+        scaled = data.withColumn("label", target)
+        model, best = fc.fit_with_early_stopping(_editions(scaled, TRAIN_EDITIONS), _editions(scaled, [STOP_EDITION]))
+        p = fc.predictions(model, _editions(data, [TEST_EDITION]), DAY_KEYS).withColumn("prediction", restored)
+        return p.withColumns({"target_mode": F.lit(mode), "best_iteration": F.lit(best)})
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scored = list(pool.map(run, list(modes)))
+    m = fc.regression_metrics(scored[0].unionByName(scored[1]), ["target_mode", "best_iteration"])
+    return m.select("target_mode", F.col("rows").alias("test_rows"), "mae", "rmse", "r2", F.col("best_iteration").cast("int"))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Final features ranked by mean importance over the cross-validation fold models."""
     data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)

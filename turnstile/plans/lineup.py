@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.operators import lineup as lu
 from turnstile.operators.tickets import editions_table
 from turnstile.plans.reference_sql import ENRICHED, FLAT, GENRE_NORM
+from turnstile.sources.sinks import stored
 from turnstile.sources.tables import Tables
 
 
@@ -58,8 +59,8 @@ def _features(t: Tables) -> DataFrame:
 
 
 def build_lineup_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of fifteen lineup features per edition with a lineup."""
-    return _features(Tables(spark, folder))
+    """One row of fifteen lineup features per edition with a lineup, written as a table."""
+    return stored(_features(Tables(spark, folder)), "lineup-features")
 
 
 def attach_lineup_with_fallback(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from turnstile.plans.reference_sql import (
     COUNT_NEGATIVE_FEEDBACK, COUNT_TOTAL_VIEWS, COVERAGE, CROSSPOSTED_FLAG, EXCLUDED_METRIC_SOURCES,
     FB_CLEAN, FB_CORE, FB_FEATURES, FB_LABEL, FB_LABELS, IG_CLEAN, IG_DAILY, lag0, local_date_sql,
     multilabel_counts_sql, PADDED, roll0, UNIFIED, UNIFIED_TOTAL_NAMES)
+from turnstile.sources.sinks import stored
 from turnstile.sources.tables import Tables
 
 IG_EXCLUDED_METRICS = ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]
@@ -103,7 +104,7 @@ def check_facebook_daily(posts: DataFrame, daily: DataFrame, tol: float = 1e-4)
 def facebook_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """The complete Facebook daily feature table, checked against the posts it came from."""
     posts = materialize(_fb(Tables(spark, folder)))
-    daily = materialize(so.facebook_daily(posts))
+    daily = stored(so.facebook_daily(posts), "facebook-daily")
     check_facebook_daily(posts, daily)
     return daily
 

@@ -89,6 +89,11 @@ def standardize_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return _padded(t)
 
 
+def sales_pace_vs_previous_edition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edition's cumulative sales against the previous edition's at the same number of days before the event."""
+    return feat.sales_pace(materialize(_padded(Tables(spark, folder))))
+
+
 def date_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How often each gap between consecutive sale days of an edition occurs."""
     return cal.date_gap_histogram(tk.daily_sales(_clean(Tables(spark, folder))))
@@ -203,6 +208,15 @@ SELECT series_id, festival_year, sale_date, tickets_sold,
 
 STANDARDIZE_TICKETS_SQL = f"WITH {PADDED} SELECT * FROM padded"
 
+SALES_PACE_VS_PREVIOUS_EDITION_SQL = f"""
+WITH {PADDED},
+c AS (SELECT *, sum(tickets_sold) OVER (PARTITION BY series_id, festival_year ORDER BY sale_date) AS total FROM padded),
+j AS (SELECT c.*, (SELECT max(o.festival_year) FROM padded o WHERE o.series_id = c.series_id AND o.festival_year < c.festival_year) AS prev FROM c),
+k AS (SELECT j.*, CASE WHEN prev IS NOT NULL THEN coalesce(b.total, 0.0) END AS prev_total
+      FROM j LEFT JOIN c b ON b.series_id = j.series_id AND b.festival_year = j.prev AND b.days_to_event = j.days_to_event)
+SELECT series_id, festival_year, sale_date, days_to_event, total AS cumulative_tickets, prev AS previous_edition,
+       prev_total AS previous_cumulative, CASE WHEN prev_total > 0 THEN total / prev_total END AS pace_ratio FROM k"""
+
 EVENT_COUNTDOWN_SQL = f"""
 WITH {DAILY}, {EDITIONS}
 SELECT d.series_id, d.festival_year, d.sale_date, d.tickets_sold,

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.session import scratch_path
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write a table as Parquet, optionally partitioned (for example by edition)."""
@@ -17,6 +19,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's table as Parquet in a new folder below the checkpoint folder; return the rows read back."""
+    path = scratch_path(df.sparkSession, name)
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_delimited(df: DataFrame, path: str, header_names: Mapping[str, str] | None = None,
                     date_format: str = "yyyy-MM-dd") -> None:
     """Write delimited text: one header line, comma separator, quoted text, ISO dates.

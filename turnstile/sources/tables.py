@@ -40,6 +40,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_sales_exports": _schema(
         ("series_id", L), ("source_ticket_file", S), ("row_no", L), ("sale_date", S),
         ("festival_year", I), ("days_to_event", I), ("tickets_sold", D), ("is_event_day", I)),
+    "partner_daily_sales": _schema(
+        ("series_id", L), ("source_ticket_file", S), ("row_no", L), ("sale_date", S),
+        ("festival_year", I), ("days_to_event", I), ("tickets_sold", D), ("is_event_day", I)),
     "event_editions": _schema(
         ("series_id", L), ("festival_year", I), ("festival_date", DT),
         ("event_days", T.ArrayType(DT)), ("ambassador_expires", DT), ("timezone", S)),
@@ -53,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("permalink", S), ("post_type", S), ("is_shared_post", S), ("is_crossposted", S),
         ("publish_time", S), ("caption_type", S), ("sponsored_content_status", S),
         *[(m, D) for m in FB_METRICS]),
+    "social_files": _schema(("file_id", L), ("series_id", L), ("file_name", S), ("header", T.ArrayType(S))),
+    "social_file_lines": _schema(("file_id", L), ("line_no", L), ("cells", T.ArrayType(S))),
+    "header_aliases": _schema(("priority", I), ("platform", S), ("header", S), ("column_name", S)),
     "lineup_artists": _schema(
         ("artist_row_id", L), ("series_id", L), ("festival_year", I), ("name", S), ("score", I),
         ("followers", L), ("genre", S), ("youtube_subscribers", L), ("youtube_views", L),

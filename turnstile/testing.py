@@ -13,7 +13,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 TABLES = ["ticket_txns", "daily_sales_exports", "event_editions", "ig_posts", "fb_posts", "lineup_artists",
-          "playlist_pages", "artist_profiles", "artist_channels", "genre_rules", "stop_words"]
+          "playlist_pages", "artist_profiles", "artist_channels", "genre_rules", "stop_words",
+          "partner_daily_sales", "social_files", "social_file_lines", "header_aliases"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
