@@ -99,3 +99,19 @@ def test_fold_jobs_run_concurrently_with_a_small_tree_cap(spark, small, monkeypa
     test_rows = forecast.refit_and_forecast(spark, small)
     assert test_rows.where(F.col("festival_year") != forecast.TEST_EDITION).count() == 0
     assert test_rows.count() > 0
+
+
+def test_validation_curve_and_target_modes_with_a_small_tree_cap(spark, small, monkeypatch):
+    # A 6-tree cap exercises the code; a full fit takes minutes.
+    capped = fc.BoostingSettings(max_trees=6, patience=2)
+    monkeypatch.setattr(fc.fit_with_early_stopping, "__defaults__", (capped,))
+    monkeypatch.setattr(fc.validation_curve, "__defaults__", (capped,))
+    curve = sorted(forecast.forecaster_validation_curve(spark, small).collect())
+    best = min(curve, key=lambda r: (r.mae, r.trees))
+    assert [r.trees for r in curve] == list(range(1, min(best.trees + 2, 6) + 1))
+    assert [r.trees for r in curve if r.is_best] == [best.trees]
+    modes = {r.target_mode: r for r in forecast.compare_target_modes(spark, small).collect()}
+    assert set(modes) == {"normal", "log"} and modes["normal"].test_rows == modes["log"].test_rows > 0
+    assert all(math.isfinite(r.mae) and 1 <= r.best_iteration <= 6 for r in modes.values())
+    # Both are scored in tickets, so neither error is on the logarithmic scale.
+    assert 0.5 < modes["log"].mae / modes["normal"].mae < 2
