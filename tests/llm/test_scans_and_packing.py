@@ -69,6 +69,17 @@ def test_junk_is_less_likely_than_prose(spark):
     assert kept == set(range(20)) and quality_rules.keep_quality(docs.limit(0)).count() == 0
 
 
+def test_prose_in_a_script_without_case_is_kept(spark):
+    # The texts are made up for the test: lists of common words, and the same in capitals as junk.
+    lists = {"latin": "river mill winter valley fields children old quiet long green", "hebrew": "נהר טחנה חורף עמק שדות ילדים ישן שקט ארוך ירוק",
+             "hindi": "नदी चक्की सर्दी घाटी खेत बच्चे पुराना शांत लंबा हरा", "korean": "강은 방앗간 겨울 골짜기 들판 아이들 오래된 조용한 기나긴 푸른"}
+    texts = {name: " ".join(f"{a} {b}" for a in found.split()[:3] for b in found.split()) for name, found in lists.items()}
+    rows = [(name, text) for name, text in texts.items() for _ in range(20 if name == "latin" else 3)]
+    rows += [("junk", texts["latin"].upper().replace(" ", "!! "))] * 4
+    kept = quality_rules.keep_quality(spark.createDataFrame(rows, "doc_id string, text string")).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in kept} == {"latin": 20, "hebrew": 3, "hindi": 3, "korean": 3}
+
+
 def test_packing_is_an_exact_round_trip(odd_docs):
     from tokenizers import Tokenizer
 

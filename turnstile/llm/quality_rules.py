@@ -68,8 +68,11 @@ def repeated_words(hashes: Column) -> Column:
 
 
 def prose(text: Column, share: float = 0.9) -> Column:
-    """Whether a text is trusted as prose: at least ``share`` lower-case letters and white space."""
-    return F.length(F.regexp_replace(text, r"[\p{Ll}\s]+", "")) <= (1 - share) * F.length(text)
+    """Whether a text is trusted as prose: at least ``share`` lower-case letters and white space.
+
+    Letters of scripts without case, and the marks that belong to letters, count as lower-case ones.
+    """
+    return F.length(F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\s]+", "")) <= (1 - share) * F.length(text)
 
 
 def hashed(found: Column) -> Column:
