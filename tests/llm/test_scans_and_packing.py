@@ -1,7 +1,9 @@
 """Secret, licence and quality scans against plain expressions, and packing as an exact round trip."""
 
 import os
+import random
 import re
+import string
 from collections import defaultdict
 from zlib import crc32
 
@@ -25,6 +27,19 @@ def test_secrets_by_kind(text, kinds):
     assert all(0 <= s < e <= len(text) for _, s, e in found)
 
 
+@pytest.mark.parametrize("chars", [string.digits, string.digits + "ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_letters])
+def test_random_keys_are_masked_from_end_to_end(chars):
+    # The keys are drawn at random for the test. A few have no digit and pass as names.
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(chars, k=draw.randint(20, 64))) for _ in range(1000)]
+    assert sum(secrets.masked(f"see {key} now") == "see [SECRET] now" for key in keys) >= 990
+
+
+@pytest.mark.parametrize("text", ["reports/2024-01-05/summary-of-the-year-12", "how-to-repair-10-old-water-mills-in-2024", "Chapter12_Section3_Appendix_4"])
+def test_names_with_numbers_are_no_secrets(text):
+    assert secrets.find_secrets(text) == []
+
+
 def test_sliding_entropy_equals_that_of_each_window():
     text = "aaaaaaaaaaaaaaaaaaaa" + RANDOM + "bbbbbbbbbbbbbbbbbbbbbbb"
     entropy = lambda w: -sum(p * np.log2(p) for p in (np.unique(list(w), return_counts=True)[1] / len(w)))

@@ -2,7 +2,8 @@
 
 Three patterns find the plain cases. Beyond them, every long candidate string is judged by
 the Shannon entropy of a sliding window, against a limit for its character class; counts
-are updated as the window moves. An allow-list keeps well-known harmless strings out.
+are updated as the window moves. A string with one random-looking window is a secret from end
+to end. An allow-list keeps well-known harmless strings out.
 """
 
 from __future__ import annotations
@@ -27,12 +28,15 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Character classes from narrow to wide, each with the least entropy in bits of a random-looking window.
-CLASSES = ((re.compile(r"[0-9]+"), 4.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.7),
-           (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
-#: Harmless strings: no digit at all (names, paths), UUIDs, runs of the alphabet, documentation keys, dates in file names.
+#: Character classes from narrow to wide, each with the least entropy in bits of a random-looking window:
+#: of windows drawn at random from the class, one in a thousand has less.
+CLASSES = ((re.compile(r"[0-9]+"), 2.3), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.7), (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.2),
+           (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.45))
+#: Words and short numbers with marks between them, as in file names and page addresses.
+NAMES = r"[/_=-]*{0}(?:[/_=-]+{0})*[/_=-]*".format(r"(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,8})")
+#: Harmless strings: no digit at all (names, paths), names with numbers, UUIDs, runs of the alphabet, documentation keys, dates in file names.
 ALLOWED = re.compile(r"[^0-9]+|.*[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}.*|.*(?:abcdefgh|ABCDEFGH|01234567|EXAMPLE|example).*"
-                     r"|(?:[A-Za-z]+[/_-])*[0-9]{4}[/_-][0-9]{2}[/_-][0-9]{2}(?:[/_-][A-Za-z]+)*", re.S)
+                     r"|(?:[A-Za-z]+[/_-])*[0-9]{4}[/_-][0-9]{2}[/_-][0-9]{2}(?:[/_-][A-Za-z]+)*|" + NAMES, re.S)
 
 
 def random_window(text: str, limit: float, width: int = WINDOW) -> tuple[int, int] | None:
@@ -51,6 +55,11 @@ def random_window(text: str, limit: float, width: int = WINDOW) -> tuple[int, in
     return None if first is None else (first, last)
 
 
+def looks_random(text: str) -> bool:
+    """Whether a window of ``text`` reaches the limit of the text's character class."""
+    return random_window(text, next(least for chars, least in CLASSES if chars.fullmatch(text))) is not None
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, ordered by start and kind. Null and empty texts have none."""
     if not text:
@@ -64,12 +73,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if long:
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in long:
-        if not ALLOWED.fullmatch(m[0]):
-            limit = next(least for chars, least in CLASSES if chars.fullmatch(m[0]))
-            if part := random_window(m[0], limit):
-                start, end = m.start() + part[0], m.start() + part[1]
-                if not any(s <= start and end <= e for _, s, e in spans):
-                    spans.append(("entropy", start, end))
+        if not ALLOWED.fullmatch(m[0]) and looks_random(m[0]):
+            start, end = m.span()
+            if not any(s <= start and end <= e for _, s, e in spans):
+                spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
