@@ -35,6 +35,19 @@ def test_random_keys_are_masked_from_end_to_end(chars):
     assert sum(secrets.masked(f"see {key} now") == "see [SECRET] now" for key in keys) >= 990
 
 
+@pytest.mark.parametrize("before, after", [
+    ("users/123e4567-e89b-12d3-a456-426614174000/", ""), ("example/", ""), ("", "/example"), ("0123456789-", "-abcdefghijkl"), ("session=", "")])
+def test_a_harmless_part_does_not_hide_a_secret_beside_it(before, after):
+    assert secrets.masked(f"see {before}{RANDOM}{after} now") == f"see {before}[SECRET]{after} now"
+
+
+# The second is the sample key of a public manual, not a real one.
+@pytest.mark.parametrize("text", ["users/123e4567-e89b-12d3-a456-426614174000/profile", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+                                  "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"])
+def test_harmless_parts_alone_are_no_secrets(text):
+    assert secrets.find_secrets(text) == []
+
+
 @pytest.mark.parametrize("text", ["reports/2024-01-05/summary-of-the-year-12", "how-to-repair-10-old-water-mills-in-2024", "Chapter12_Section3_Appendix_4"])
 def test_names_with_numbers_are_no_secrets(text):
     assert secrets.find_secrets(text) == []

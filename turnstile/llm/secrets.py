@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,15 +29,27 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PLAIN = re.compile(r"[A-Za-z0-9]{20,}")
 #: Character classes from narrow to wide, each with the least entropy in bits of a random-looking window:
 #: of windows drawn at random from the class, one in a thousand has less.
 CLASSES = ((re.compile(r"[0-9]+"), 2.3), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.7), (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.2),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.45))
 #: Words and short numbers with marks between them, as in file names and page addresses.
 NAMES = r"[/_=-]*{0}(?:[/_=-]+{0})*[/_=-]*".format(r"(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,8})")
-#: Harmless strings: no digit at all (names, paths), names with numbers, UUIDs, runs of the alphabet, documentation keys, dates in file names.
-ALLOWED = re.compile(r"[^0-9]+|.*[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}.*|.*(?:abcdefgh|ABCDEFGH|01234567|EXAMPLE|example).*"
-                     r"|(?:[A-Za-z]+[/_-])*[0-9]{4}[/_-][0-9]{2}[/_-][0-9]{2}(?:[/_-][A-Za-z]+)*|" + NAMES, re.S)
+#: Harmless strings: no digit at all (names, paths), names with numbers, dates in file names.
+ALLOWED = re.compile(r"[^0-9]+|(?:[A-Za-z]+[/_-])*[0-9]{4}[/_-][0-9]{2}[/_-][0-9]{2}(?:[/_-][A-Za-z]+)*|" + NAMES, re.S)
+
+
+def _run(chars: str) -> str:
+    """Pattern of the first eight or more of ``chars`` in their order."""
+    return chars[:8] + "".join(f"(?:{c}" for c in chars[8:]) + ")?" * len(chars[8:])
+
+
+#: Parts at which a string is cut, so that what stands beside them is judged alone: UUIDs, documentation keys, runs of the
+#: alphabet, hexadecimal strings (a kind of their own), and the equals sign between a name and its value.
+PARTS = re.compile("[/_=-]?(?:" + "|".join((
+    "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "[A-Za-z0-9+/]{30}EXAMPLEKEY", "EXAMPLE|example",
+    *map(_run, (ascii_lowercase, ascii_uppercase, digits)), HEX.pattern)) + ")[/_=-]?|=+(?=[A-Za-z0-9+/_-])")
 
 
 def random_window(text: str, limit: float, width: int = WINDOW) -> tuple[int, int] | None:
@@ -60,6 +73,23 @@ def looks_random(text: str) -> bool:
     return random_window(text, next(least for chars, least in CLASSES if chars.fullmatch(text))) is not None
 
 
+def random_parts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of a candidate that look random once its harmless parts are cut out.
+
+    A key may hold any of the marks, so a part between two cuts is a secret as a whole; where it
+    doesn't look like one, its runs of letters and digits are judged by their own, narrower classes.
+    """
+    start = 0
+    for end, following in [*(m.span() for m in PARTS.finditer(text)), (len(text), 0)]:
+        part = text[start:end]
+        if len(part) >= WINDOW and not ALLOWED.fullmatch(part):
+            if looks_random(part):
+                yield start, end
+            else:
+                yield from ((start + m.start(), start + m.end()) for m in PLAIN.finditer(part) if not ALLOWED.fullmatch(m[0]) and looks_random(m[0]))
+        start = following
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, ordered by start and kind. Null and empty texts have none."""
     if not text:
@@ -73,8 +103,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if long:
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in long:
-        if not ALLOWED.fullmatch(m[0]) and looks_random(m[0]):
-            start, end = m.span()
+        for start, end in random_parts(m[0]):
+            start, end = m.start() + start, m.start() + end
             if not any(s <= start and end <= e for _, s, e in spans):
                 spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
