@@ -111,8 +111,10 @@ def test_prose_in_a_script_without_case_is_kept(spark):
 def test_packing_is_an_exact_round_trip(odd_docs):
     from tokenizers import Tokenizer
 
+    marks = [(20, "one <|endoftext|> two"), (21, "<|endoftext|><|endoftext|>"), (22, "end  <|endoftext|>\n <|endoftext| >")]
+    odd_docs = odd_docs.select("doc_id", "text").union(odd_docs.sparkSession.createDataFrame(marks, "doc_id long, text string"))
+
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(odd_docs).collect():
         pieces[row.doc_id].append(row)

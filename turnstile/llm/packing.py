@@ -10,7 +10,9 @@ powers of two. Step groups have equal numbers of tokens, so that steps cost the
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from zlib import crc32
@@ -39,17 +41,26 @@ class Ids:
     """Token ids of a text as little-endian 32-bit numbers.
 
     A space before a visible character always begins a new token, so texts are encoded
-    word by word, and frequent words only once.
+    word by word, and frequent words only once. ``added`` has the ids of tokens that stand
+    outside the ranks, such as an end-of-text mark; a text is cut at them first.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         import tiktoken
 
         mergeable = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
         self.encode = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=mergeable, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
+        self.added = {token: n.to_bytes(4, "little") for token, n in added.items()}
+        self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def __call__(self, text: str) -> bytes:
+        if not any(token in text for token in self.added):
+            return self.plain(text)
+        return b"".join(self.added[part] if n % 2 else self.plain(part) for n, part in enumerate(self.cuts.split(text)))
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         from array import array
 
         known, out = self.known, []
@@ -143,14 +154,17 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null and empty texts are a
     separator alone. Repeated rows are packed each time. ``tokenizer_dir``, by default the
-    environment variable TOKENIZER_DIR, holds ``byte_bpe_50k.tiktoken``. Tasks pack on their own:
-    nothing is shuffled, and a task holds one batch of documents and fewer waiting tokens than two windows of each tier.
+    environment variable TOKENIZER_DIR, holds ``byte_bpe_50k.tiktoken`` and, for the added tokens,
+    ``byte_bpe_50k.json``. Tasks pack on their own: nothing is shuffled, and a task holds one batch of documents and fewer waiting tokens than two windows of each tier.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
         ranks = file.read()
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = Ids(ranks), Packer(TaskContext.get().partitionId() << 40)
+        encode, packer = Ids(ranks, added), Packer(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
