@@ -72,6 +72,44 @@ def test_licence_phrases_count_words_not_marks():
     assert licenses.find_licenses(None, licenses.rules())["labels"] == []
 
 
+def matches(parsed) -> list[str]:
+    """Texts that a parsed pattern matches: all its branches, each repeat as often as it must be and once more."""
+    found = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(v) if str(k) == "LITERAL" else chr(v[0]) if str(k) == "RANGE" else "x" for k, v in value]
+        elif name == "BRANCH":
+            more = [m for branch in value[1] for m in matches(branch)]
+        elif name == "SUBPATTERN":
+            more = matches(value[3])
+        elif name == "MAX_REPEAT":
+            least, most, inner = value
+            more = [m * n for n in {least, min(least + 1, most)} for m in matches(inner)]
+        else:
+            assert name == "ASSERT_NOT", name
+            continue
+        found = list(dict.fromkeys(f + m for f in found for m in more))
+    return found
+
+
+def test_every_match_of_a_licence_rule_holds_its_keyword():
+    wrong = set()
+    for rule in licenses.rules():
+        texts = matches(re._parser.parse(rule.pattern.pattern))
+        assert any(rule.pattern.fullmatch(t) for t in texts)
+        wrong |= {(rule.label, rule.keyword, t) for t in texts if rule.pattern.fullmatch(t) and rule.keyword not in t.split()}
+    assert not wrong
+
+
+@pytest.mark.parametrize("text, label", [("Licensed under the GPL", "gpl"), ("GNU Library General Public License", "lgpl"),
+                                         ("PSF license agreement", "python-2.0"), ("OpenRAIL-M license", "openrail")])
+def test_licences_are_found_by_each_of_their_names(text, label):
+    assert licenses.find_licenses(text, licenses.rules())["labels"] == [label]
+
+
 def test_a_contained_detection_gives_way():
     found = licenses.find_licenses("Licensed under CC BY-NC-SA 4.0 and the Mozilla Public License, v. 2.0", licenses.rules())
     assert {"cc-by-nc-sa", "mpl-2.0", "cc-by"} == set(found["labels"]) and 0 < found["score"] <= 1

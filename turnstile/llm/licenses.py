@@ -21,18 +21,24 @@ from turnstile.llm.common import table, words_of
 #: Phrases that always count, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Licence, keyword, and the patterns of its name and of sentences that only its text has.
+#: Licence, keyword, and the patterns of its name and of sentences that only its text has. Every match of a pattern holds the keyword.
 SIGNATURES = [
-    ("agpl-3.0", "affero", ["gnu affero general public license(?: as published| v| version)? ?3?", "affero gpl", "remote network interaction use with the gnu general"]),
+    ("agpl-3.0", "affero", ["gnu affero general public license(?: as published| v| version)? ?3?", "affero gpl"]),
+    ("agpl-3.0", "interaction", ["remote network interaction use with the gnu general"]),
     ("lgpl-2.1", "lesser", ["gnu lesser general public license v(?:ersion)? ?2 1", "lesser general public license as published by the free software foundation either version 2 1"]),
     ("lgpl-3.0", "lesser", ["gnu lesser general public license v(?:ersion)? ?3", "this version of the gnu lesser general public license incorporates"]),
-    ("lgpl", "lesser", ["gnu lesser general public licen[cs]e", "gnu library general public licen[cs]e"]),
-    ("gpl-2.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?2", "either version 2 of the license or at your option any later"]),
+    ("lgpl", "lesser", ["gnu lesser general public licen[cs]e"]),
+    ("lgpl", "library", ["gnu library general public licen[cs]e"]),
+    ("gpl-2.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?2"]),
+    ("gpl-2.0", "option", ["either version 2 of the license or at your option any later"]),
     ("gpl-2.0", "gplv2", ["gplv2"]),
-    ("gpl-3.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?3", "either version 3 of the license or at your option any later"]),
+    ("gpl-3.0", "gnu", ["gnu general public licen[cs]e v(?:ersion)? ?3"]),
+    ("gpl-3.0", "option", ["either version 3 of the license or at your option any later"]),
     ("gpl-3.0", "gplv3", ["gplv3"]),
-    ("gpl", "gnu", ["gnu general public licen[cs]e", "gnu gpl", "licensed under the gpl"]),
-    ("gfdl", "documentation", ["gnu free documentation licen[cs]e", "invariant sections no front cover texts"]),
+    ("gpl", "gnu", ["gnu general public licen[cs]e", "gnu gpl"]),
+    ("gpl", "gpl", ["licensed under the gpl"]),
+    ("gfdl", "documentation", ["gnu free documentation licen[cs]e"]),
+    ("gfdl", "invariant", ["invariant sections no front cover texts"]),
     ("apache-2.0", "apache", ["apache licen[cs]e v(?:ersion)? ?2(?: 0)?", "www apache org licenses license 2 0"]),
     ("apache-1.1", "apache", ["apache software licen[cs]e v(?:ersion)? ?1 1", "products derived from this software may not be called apache"]),
     ("apache", "apache", ["apache licen[cs]e", "apache software licen[cs]e"]),
@@ -40,11 +46,12 @@ SIGNATURES = [
     ("mit", "permission", ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"]),
     ("isc", "permission", ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"]),
     ("isc", "isc", ["isc licen[cs]e", "licensed under (?:the )?isc"]),
-    ("bsd-3-clause", "redistribution", ["neither the name of (?:\\S+ ){1,12}nor the names of its contributors may be used to endorse"]),
+    ("bsd-3-clause", "contributors", ["neither the name of (?:\\S+ ){1,12}nor the names of its contributors may be used to endorse"]),
     ("bsd-2-clause", "redistribution", ["redistribution and use in source and binary forms with or without modification are permitted"]),
     ("bsd-4-clause", "advertising", ["all advertising materials mentioning features or use of this software must display"]),
     ("bsd-3-clause", "bsd", ["bsd 3 clause", "3 clause bsd", "new bsd licen[cs]e", "modified bsd licen[cs]e", "revised bsd licen[cs]e"]),
-    ("bsd-2-clause", "bsd", ["bsd 2 clause", "2 clause bsd", "simplified bsd licen[cs]e", "freebsd licen[cs]e"]),
+    ("bsd-2-clause", "bsd", ["bsd 2 clause", "2 clause bsd", "simplified bsd licen[cs]e"]),
+    ("bsd-2-clause", "freebsd", ["freebsd licen[cs]e"]),
     ("bsd", "bsd", ["bsd licen[cs]e", "bsd style licen[cs]e", "licensed under (?:the )?bsd"]),
     ("mpl-2.0", "mozilla", ["mozilla public licen[cs]e v(?:ersion)? ?2(?: 0)?", "subject to the terms of the mozilla public license v 2 0"]),
     ("mpl-1.1", "mozilla", ["mozilla public licen[cs]e v(?:ersion)? ?1 1"]),
@@ -66,7 +73,8 @@ SIGNATURES = [
     ("unlicense", "unlicense", ["the unlicense", "licensed under (?:the )?unlicense"]),
     ("wtfpl", "public", ["do what the fuck you want to public licen[cs]e"]),
     ("beerware", "beer", ["beer ware licen[cs]e", "buy me a beer in return"]),
-    ("python-2.0", "python", ["python software foundation licen[cs]e", "psf licen[cs]e agreement"]),
+    ("python-2.0", "python", ["python software foundation licen[cs]e"]),
+    ("python-2.0", "psf", ["psf licen[cs]e agreement"]),
     ("php-3.01", "php", ["php licen[cs]e(?: v(?:ersion)? ?3(?: 01)?)?"]),
     ("ruby", "ruby", ["ruby licen[cs]e", "distributed under the ruby license"]),
     ("openssl", "openssl", ["openssl licen[cs]e", "this product includes software developed by the openssl project"]),
@@ -84,7 +92,8 @@ SIGNATURES = [
     ("sspl-1.0", "server", ["server side public licen[cs]e"]),
     ("busl-1.1", "business", ["business source licen[cs]e"]),
     ("polyform", "polyform", ["polyform (?:noncommercial|strict|shield|small business|free trial) licen[cs]e"]),
-    ("openrail", "responsible", ["responsible ai licen[cs]e", "openrail(?: m)? licen[cs]e"]),
+    ("openrail", "responsible", ["responsible ai licen[cs]e"]),
+    ("openrail", "openrail", ["openrail(?: m)? licen[cs]e"]),
     ("cc0-1.0", "cc0", ["cc0(?: 1 0)?(?: universal)?"]),
     ("cc0-1.0", "commons", ["creative commons (?:zero|public domain dedication|cc0)"]),
     ("cc-by-nc-nd", "cc", ["cc by nc nd(?: [1-4] 0)?"]),
