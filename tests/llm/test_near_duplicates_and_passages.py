@@ -70,6 +70,13 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert len(ids) == len(set(ids)) and 1 in ids and 2 not in ids and 4 in ids and 5 not in ids
 
 
+def test_rows_without_an_id_are_told_apart(spark):
+    named, other, third = ("the old mill by the river " * 3, "a long winter came to the valley " * 3, "children played in the green fields " * 3)
+    rows = [(1, named), (None, named), (None, other), (None, other), (None, other), (None, third)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, named), (None, other), (None, third)])
+
+
 def test_passages_equal_brute_force(spark, odd_docs):
     items = spark.createDataFrame([(1, "the old mill and the quiet fields where the children used to play before the long"), (2, "Word!"), (2, "b, c"), (3, None),
                                    (None, "ça va"), (11, "the old mill and the quiet fields where the children used to play before the long"), (12, "nowhere to be found")],

@@ -173,6 +173,17 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _fingerprinted(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The id and fingerprint of every row, and for each distinct fingerprint its component: root and smallest id."""
+    rows = saved(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    nodes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = components(near_links(nodes.select("fingerprint"), radius))
+    linked = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    named = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    return rows, named.select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Fingerprint and component of every document: doc_id, fingerprint, component_id.
 
@@ -180,12 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     also repeated ones. Null and empty texts share fingerprint zero and so one component. A null
     id never names a component unless all its members lack one. An empty table gives no rows.
     """
-    rows = saved(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    nodes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(near_links(nodes.select("fingerprint"), radius))
-    linked = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    rows, named = _fingerprinted(docs, shingle, radius)
     return rows.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -193,11 +199,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The row with the smallest ``doc_id`` of every component, with the columns of ``docs``.
 
-    Of rows that share that id one stays. Rows without an id can't be told apart and all stay.
+    Of rows that share that id one stays. A row without an id stays only where its whole component
+    has none, and then one of them does.
     """
-    first = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    rows, named = _fingerprinted(docs, shingle, radius)
+    first = rows.join(named, "fingerprint").where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    # Saved, so that the generated numbers are the same each time they are read.
+    nameless = saved(docs.where("doc_id is null").select(
+        F.struct("*").alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("n")), "rows-without-id")
+    one = (nameless.select("fingerprint", "n").join(named.where("component_id is null"), "fingerprint")
+           .groupBy("root").agg(F.min("n").alias("n")))
+    return kept.union(nameless.join(one, "n", "left_semi").select("row.*"))
 
 
 def document_components(spark, folder: str) -> DataFrame:
