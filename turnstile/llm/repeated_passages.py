@@ -5,7 +5,8 @@ least ``length`` bytes count, so places are ordered by a digest of their next ``
 arrays in that order are merged and compared like lexical ones. Every task of the search keeps a
 family of arrays: a new batch is added as an array of its own, and arrays of like size are merged,
 so that a place moves only a logarithmic number of times. Then each batch is scanned against all
-levels, and places that stand in a document with a smaller id begin a repeated passage.
+levels, and places that stand in a document with a smaller id begin a repeated passage. Digests have 64
+bits and are compared within a task only; two different strings are taken for one about once in 10 TB.
 
 Places are dealt to the tasks by the smallest hash of the short strings within their next ``length``
 bytes. Equal passages thus meet in one task, and neighbouring places mostly travel together.
@@ -25,6 +26,8 @@ from turnstile.llm.common import saved, table
 #: Bytes of text that a task searches on average, and that are cut into runs at a time.
 TASK_BYTES = 4_000_000
 BLOCK_BYTES = 1 << 21
+#: Places that a task adds to its index at a time.
+BATCH_PLACES = 1_000_000
 #: Length of the short strings whose smallest hash deals out the places.
 SEED = 16
 #: Odd multipliers of the digests.
@@ -55,6 +58,12 @@ def digests(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _seeds(data: np.ndarray) -> np.ndarray:
+    """32-bit hashes of all strings of ``SEED`` bytes."""
+    words, count = _mixed(data, len(data) - 7), len(data) - SEED + 1
+    return ((words[:count] * FACTORS[2] + words[8:8 + count] * FACTORS[3]) >> np.uint64(32)).astype(np.uint32)
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbouring values."""
     have = 1
@@ -69,9 +78,7 @@ def _runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     ``ends`` has the end of every text in ``data``; no run passes one, or has more than ``length`` places.
     """
     count = len(data) - length + 1
-    words = _mixed(data, len(data) - 7)
-    short = (words[:len(data) - SEED + 1] * FACTORS[2] + words[8:8 + len(data) - SEED + 1] * FACTORS[3]) >> np.uint64(32)
-    least = _smallest(short.astype(np.uint32), length - SEED + 1)
+    least = _smallest(_seeds(data), length - SEED + 1)
     crossing = np.zeros(count + 1, np.int32)
     np.add.at(crossing, np.clip(ends[:-1] - length + 1, 0, count), 1)
     np.add.at(crossing, np.clip(ends[:-1], 0, count), -1)
@@ -151,67 +158,96 @@ class Levels:
         self.arrays: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, digest: np.ndarray, doc: np.ndarray) -> None:
-        """Add a batch as an array of its own and merge arrays of like size."""
-        new = self._array(digest, doc)
+        """Add a batch, in the order of its digests, as an array of its own and merge arrays of like size."""
+        new = self._distinct(digest, doc)
         while self.arrays and len(self.arrays[-1][0]) < 2 * len(new[0]):
-            old = self.arrays.pop()
-            new = self._array(np.concatenate((old[0], new[0])), np.concatenate((old[1], new[1])))
+            new = self._merged(self.arrays.pop(), new)
         self.arrays.append(new)
 
+    def _merged(self, old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        place = np.searchsorted(old[0], new[0]) + np.arange(len(new[0]))
+        rest = np.ones(len(old[0]) + len(new[0]), bool)
+        rest[place] = False
+        merged = tuple(np.empty(len(rest), x.dtype) for x in old)
+        for out, a, b in zip(merged, old, new):
+            out[place], out[rest] = b, a
+        return self._distinct(*merged)
+
     @staticmethod
-    def _array(digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(digest, kind="stable")
-        digest, doc = digest[order], doc[order]
-        first = np.flatnonzero(np.append(True, digest[1:] != digest[:-1])) if len(digest) else order
-        return digest[first], np.minimum.reduceat(doc, first) if len(first) else doc
+    def _distinct(digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fresh = np.append(True, digest[1:] != digest[:-1])[:len(digest)]
+        if fresh.all():
+            return digest, doc
+        first = np.flatnonzero(fresh)
+        return digest[first], np.minimum.reduceat(doc, first)
 
     def owner(self, digest: np.ndarray) -> np.ndarray:
-        """The smallest id of a document that has each of the strings."""
+        """The smallest id of a document that has each of the strings, which come in the order of their digests."""
         least = np.full(len(digest), LAST)
-        order = np.argsort(digest)
-        ordered = digest[order]
         for known, doc in self.arrays:
-            at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
-            least[order] = np.minimum(least[order], np.where(known[at] == ordered, doc[at], LAST))
+            at = np.minimum(np.searchsorted(known, digest), len(known) - 1)
+            least = np.minimum(least, np.where(known[at] == digest, doc[at], LAST))
         return least
 
 
 def _search(length: int):
     """Find the repeated places among the runs of a task: row, first and last byte of every stretch."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = Levels(), []
+        parts, before = [], 0
         for batch in batches:
-            for packed, data in zip(batch[1].to_pylist(), batch[2].to_pylist()):
-                runs, digest, sent = unpack(packed, data)
-                levels.add(digest, np.repeat(runs[1][sent], runs[3][sent]))
-                seen.append((runs, digest, sent))
-        for runs, digest, sent in seen:
-            row, doc, start, size, same = runs
-            owner = levels.owner(digest)
-            # An equal run has the owners of the run it follows.
-            offset = np.zeros(len(size), np.int64)
-            offset[sent] = np.cumsum(size[sent]) - size[sent]
-            offset = offset[np.where(sent, np.arange(len(size)), same)]
-            repeated = owner[_spread(offset, size)] < np.repeat(doc, size)
-            run = np.repeat(np.arange(len(size)), size)
-            place = _spread(start, size)
-            opens, closes = repeated.copy(), repeated.copy()
-            joined = repeated[1:] & repeated[:-1] & (run[1:] == run[:-1])
-            opens[1:] &= ~joined
-            closes[:-1] &= ~joined
-            yield pa.RecordBatch.from_arrays([pa.array(row[run[opens]]), pa.array(place[opens]), pa.array(place[closes] + length)],
-                                             names=["row", "start", "end"])
+            for packed, data in zip(batch[1], batch[2]):
+                runs, *rest = unpack(packed.as_py(), data.as_py())
+                runs[4] = np.where(runs[4] < 0, np.arange(runs.shape[1]), runs[4]) + before
+                before += runs.shape[1]
+                parts.append((runs, *rest))
+        if parts:
+            runs, text, least = (np.concatenate(x, axis=-1) for x in zip(*parts))
+            parts.clear()
+            yield repeated(runs, text, least)
 
     def unpack(packed: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs, the text of those that were sent, and the hash that dealt each of these out."""
         import zstandard
 
-        plain = zstandard.ZstdDecompressor().decompressobj()
-        runs = np.frombuffer(plain.decompress(packed), np.int64).reshape(len(RUN), -1).copy()
+        plain = lambda x: zstandard.ZstdDecompressor().decompressobj().decompress(x)
+        runs = np.frombuffer(plain(packed), np.int64).reshape(len(RUN), -1).copy()
         runs[:3] = np.cumsum(runs[:3], axis=1)
-        sent = runs[4] < 0
-        text = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data), np.uint8)
-        size = runs[3][sent]
-        return runs, digests(text, length)[_spread(np.cumsum(size + length - 1) - size - length + 1, size)], sent
+        text, bytes_of = np.frombuffer(plain(data), np.uint8), runs[3][runs[4] < 0] + length - 1
+        first = np.cumsum(bytes_of) - bytes_of
+        return runs, text, np.minimum.reduceat(np.append(_seeds(text), np.uint32(0)), np.stack((first, first + length - SEED + 1), 1).ravel())[::2]
+
+    def repeated(runs: np.ndarray, text: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+        row, doc, start, size, lead = runs
+        sent = np.flatnonzero(lead == np.arange(len(lead)))
+        # A string that repeats has its smallest hash in two runs, so runs with a hash of their own are done.
+        of = np.searchsorted(sent, lead)
+        _, number, counts = np.unique(least[of], return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(counts[number] > 1)
+        bytes_of = size[sent] + length - 1
+        first = np.cumsum(bytes_of) - bytes_of
+        chosen = np.unique(of[kept])
+        places = size[sent[chosen]]
+        levels, seen = Levels(), []
+        for part in np.split(np.arange(len(chosen)), np.flatnonzero(np.diff(np.cumsum(places) // BATCH_PLACES)) + 1):
+            n, run = places[part], chosen[part]
+            digest = digests(text[_spread(first[run], bytes_of[run])], length)[_spread(np.cumsum(n + length - 1) - n - length + 1, n)]
+            order = np.argsort(digest)
+            levels.add(digest[order], np.repeat(doc[sent[run]], n)[order])
+            seen.append((digest[order], order))
+        owner = []
+        for digest, order in seen:
+            owner.append(np.empty(len(order), np.int64))
+            owner[-1][order] = levels.owner(digest)
+        # An equal run has the owners of the run it follows.
+        offset = (np.cumsum(places) - places)[np.searchsorted(chosen, of[kept])]
+        row, doc, start, size = row[kept], doc[kept], start[kept], size[kept]
+        found = np.flatnonzero(np.concatenate(owner)[_spread(offset, size)] < np.repeat(doc, size))
+        run = np.searchsorted(np.cumsum(size), found, "right")
+        place = found - (np.cumsum(size) - size)[run] + start[run]
+        opens = np.append(True, (np.diff(found) > 1) | (np.diff(run) > 0))[:len(found)]
+        closes = np.append(opens[1:], True)[:len(found)]
+        return pa.RecordBatch.from_arrays([pa.array(row[run[opens]]), pa.array(place[opens]), pa.array(place[closes] + length)],
+                                          names=["row", "start", "end"])
 
     return search
 
