@@ -19,6 +19,9 @@ from turnstile.operators.common import fill_gaps, first_per_key, require_columns
 EDITION_KEYS = ["series_id", "festival_year"]
 DAY_KEYS = ["series_id", "festival_year", "sale_date"]
 DEFAULT_TZ = "Europe/Amsterdam"
+# Which row of a transaction counts: the earliest ingested, then that of the smallest file. The other
+# columns only make the order total for exact copies.
+CHOICE_ORDER = ["ingested_at", "source_file", "created", "quantity", "product_name", "series_id", "festival_year"]
 
 
 def editions_table(editions: DataFrame) -> DataFrame:
@@ -35,10 +38,8 @@ def choose_transaction_rows(txns: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the earliest ``ingested_at``, then the smallest ``source_file``.
 
     Re-exports arrive later with the same id, so the first ingestion wins.
-    The remaining columns only make the order total for exact copies.
     """
-    order = ["ingested_at", "source_file", "created", "quantity", "product_name", "series_id", "festival_year"]
-    return first_per_key(txns, ["txn_id"], order)
+    return first_per_key(txns, ["txn_id"], CHOICE_ORDER)
 
 
 def parse_transactions(chosen: DataFrame) -> DataFrame:

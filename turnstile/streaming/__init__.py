@@ -1,8 +1,5 @@
 """Structured Streaming jobs that keep derived tables current as exports arrive.
 
-Each micro-batch is processed with ``foreachBatch`` and written to a
-partition named by its batch id, overwriting only that partition. A batch
-that is replayed after a failure therefore rewrites exactly its own output,
-and the keys it has seen are read only from earlier batches, so a restart
-from the checkpoint neither loses nor double counts rows.
+Each micro-batch is processed with ``foreachBatch``; what the jobs keep between batches, and why a
+restart neither loses nor double counts rows, is described in ``state``.
 """

@@ -58,6 +58,5 @@ def start_instagram_stream(spark: SparkSession, source: str, out: str, checkpoin
 
 def post_history(spark: SparkSession, out: str) -> DataFrame:
     """The merged history so far, cleaned like the batch job (defaults, dates)."""
-    kept = read_all(spark, f"{out}/{POSTS}", ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                                       for f in SCHEMAS["ig_posts"].fields)).drop("batch_id")
+    kept = read_all(spark, f"{out}/{POSTS}", SCHEMAS["ig_posts"]).drop("batch_id")
     return clean_instagram_posts(kept)
