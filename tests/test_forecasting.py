@@ -1,117 +1,119 @@
-"""The boosted forecaster: partition sizing, the extension property the early
-stopping search relies on, and the trained job's own acceptance rule."""
+"""The boosted forecaster: its splits, stopping and saving, and the jobs built on it at full settings."""
 
 from __future__ import annotations
 
-import json
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.operators import forecast as fc
+from turnstile.operators import boosting
 from turnstile.operators import model_table as mt
+from turnstile.operators.boosting import BoostedTrees, BoostingSettings, Fit, boost
 from turnstile.plans import forecast
-from turnstile.sources.tables import Tables
 
 
-def test_sized_for_fitting_keeps_rows_and_sizes_partitions(spark):
-    df = spark.range(1000).repartition(7)
-    many = fc.sized_for_fitting(df, rows_per_partition=300)
-    one = fc.sized_for_fitting(df, rows_per_partition=10_000)
-    more = fc.sized_for_fitting(spark.range(1000).coalesce(1), rows_per_partition=100)
-    assert many.rdd.getNumPartitions() == 4
-    assert one.rdd.getNumPartitions() == 1
-    assert more.rdd.getNumPartitions() == 10
-    for sized in (many, one, more):
-        assert sized.count() == 1000
-        assert sized.agg(F.sum("id")).first()[0] == 999 * 1000 // 2
+@pytest.fixture(scope="module")
+def rows(spark):
+    # Made-up sales: group 3 follows the others, group 4 is their opposite.
+    draw = np.random.default_rng(5)
+    x = draw.integers(0, 30, (600, 3)).astype(float)
+    group = draw.integers(1, 5, 600)
+    y = np.where(group == 4, -1, 1) * (10.0 * (x[:, 0] > 12) + x[:, 1]) + draw.normal(0, 0.1, 600)
+    data = [(int(g), float(t), *map(float, v)) for g, t, v in zip(group, y, x)]
+    return spark.createDataFrame(data, "festival_year int, tickets_sold double, a double, b double, c double").repartition(3)
+
+
+FEATURES = ("a", "b", "c")
+
+
+def test_a_stump_has_the_split_with_the_least_squared_error(rows):
+    settings = BoostingSettings(max_depth=1, feature_share=1.0, step_size=1.0)
+    (tree,) = boost(rows, [Fit("stump", (1, 2), FEATURES, trees=1)], settings)["stump"].trees
+    train = np.array([tuple(r) for r in rows.where("festival_year in (1, 2)").collect()])
+    y, best = train[:, 1], []
+    for n in range(3):
+        for cut in np.unique(train[:, 2 + n]):
+            left = train[:, 2 + n] <= cut
+            if 20 <= left.sum() <= len(y) - 20:
+                best.append((((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum(), n, cut, left))
+    _, n, cut, left = min(best, key=lambda b: b[0])
+    assert (tree.feature[0], tree.threshold[0]) == (n, cut)
+    assert tree.value[1:].tolist() == pytest.approx([y[left].mean() - y.mean(), y[~left].mean() - y.mean()])
+
+
+def test_fits_are_the_same_together_alone_and_spread_over_blocks(rows, monkeypatch):
+    settings = BoostingSettings(max_trees=14, patience=3, step_size=0.3)
+    fits = [Fit("stopped", (1, 2), FEATURES, stop=3), Fit("opposed", (1, 2), FEATURES, stop=4), Fit("fixed", (1, 2, 3), ("a", "b"), trees=7),
+            Fit("log", (1, 2), FEATURES, stop=3, log_target=True)]
+    together = boost(rows, fits, settings)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(boosting, "TREES_PER_SAVE", 10)
+    spread = boost(rows, fits, settings)
+    assert len(together["fixed"].trees) == 7
+    assert all(len(m.errors) == min(14, len(m.trees) + 3) for m in (together["stopped"], together["opposed"]))
+    for fit in fits:
+        values = [[r.prediction for r in model.predict(rows.orderBy("tickets_sold")).collect()]
+                  for model in (together[fit.name], spread[fit.name])]
+        assert values[0] == pytest.approx(values[1])
+    error = together["stopped"].predict(rows.where("festival_year = 3")).agg(F.avg(F.abs(F.col("tickets_sold") - F.col("prediction")))).first()[0]
+    assert error == pytest.approx(min(together["stopped"].errors))
+
+
+def test_a_saved_model_predicts_the_same(spark, rows, tmp_path):
+    model = boost(rows, [Fit("m", (1, 2), FEATURES, trees=5, log_target=True)])["m"]
+    model.save(spark, f"file://{tmp_path}/model")
+    loaded = BoostedTrees.load(spark, f"file://{tmp_path}/model")
+    assert loaded.features == list(FEATURES)
+    assert [r.prediction for r in loaded.predict(rows).collect()] == [r.prediction for r in model.predict(rows).collect()]
+    assert sum(loaded.feature_importances) == pytest.approx(1.0)
+
+
+def test_missing_groups_are_named(rows):
+    with pytest.raises(ValueError, match="'m'"):
+        boost(rows, [Fit("m", (1, 2), FEATURES, stop=9)])
+    with pytest.raises(ValueError, match="'m'"):
+        boost(rows, [Fit("m", (8,), FEATURES, trees=1)])
 
 
 @pytest.fixture(scope="module")
-def assembled(spark, small):
-    return forecast._assembled(Tables(spark, small), mt.FINAL_FEATURES)
-
-
-def test_longer_fit_extends_a_shorter_one(assembled):
-    train = forecast._editions(assembled, forecast.TRAIN_EDITIONS)
-    valid = forecast._editions(assembled, [forecast.STOP_EDITION]).select(*forecast.DAY_KEYS, "features", "label")
-    short = fc.fit_fixed(train, 4)
-    longer = fc.fit_fixed(train, fc.CHECKPOINT_EVERY_TREES + 2)
-    assert len(short.trees) == 4 and len(longer.trees) == fc.CHECKPOINT_EVERY_TREES + 2
-    mean = train.agg(F.avg("label")).first()[0]
-    assert short.base == pytest.approx(mean)
-    a = {(r.series_id, r.sale_date): r.prediction for r in short.transform(valid).collect()}
-    b = {(r.series_id, r.sale_date): r.prediction for r in longer.truncated(4).transform(valid).collect()}
-    none = {r.prediction for r in short.truncated(0).transform(valid).collect()}
-    assert a.keys() == b.keys() and len(a) > 0
-    assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-9) for k in a)
-    assert none and all(p == pytest.approx(mean) for p in none)
-
-
-def test_train_forecaster_meets_its_acceptance_rule(spark, data_dir):
-    # The smallest folder has too few days per edition for any tree to help on
-    # the stopping edition, so the rule is checked on the next scale up.
-    folder = os.path.join(data_dir, "sf0.01")
-    assembled = forecast._assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    out = forecast.train_forecaster(spark, folder)
-    assert out.columns == ["series_id", "festival_year", "sale_date", "actual", "prediction", "best_iteration"]
-    rows = out.collect()
-    stop_rows = forecast._editions(assembled, [forecast.STOP_EDITION]).count()
-    assert len(rows) == stop_rows > 0
-    assert len({(r.series_id, r.sale_date) for r in rows}) == len(rows)
-    assert {r.festival_year for r in rows} == {forecast.STOP_EDITION}
-    assert all(math.isfinite(r.prediction) for r in rows)
-    best = {r.best_iteration for r in rows}
-    assert len(best) == 1 and 1 <= best.pop() <= fc.MAX_TREES
-    train_mean = (forecast._editions(assembled, forecast.TRAIN_EDITIONS).agg(F.avg("label")).first()[0])
-    model_mae = sum(abs(r.actual - r.prediction) for r in rows) / len(rows)
-    mean_mae = sum(abs(r.actual - train_mean) for r in rows) / len(rows)
-    assert model_mae < mean_mae
-
-
-def test_train_forecaster_saves_model_with_features_and_tree_count(spark, small):
-    forecast.train_forecaster(spark, small).count()
-    base = spark.conf.get("spark.checkpoint.dir")
-    saved = sorted((e for e in os.scandir(base) if e.name.startswith("forecaster-")), key=lambda e: e.stat().st_mtime)
-    assert saved
-    with open(os.path.join(saved[-1].path, "meta.json")) as fh:
-        meta = json.load(fh)
-    assert meta["features"] == mt.FINAL_FEATURES
-    assert 1 <= meta["trees"] <= fc.MAX_TREES
-    assert os.path.isdir(os.path.join(saved[-1].path, "model"))
-
-
-def test_fold_jobs_run_concurrently_with_a_small_tree_cap(spark, small, monkeypatch):
-    # Exercises the concurrent fold, refit and importance code with a 6-tree cap;
-    # the full settings are covered by the acceptance test above.
-    capped = fc.BoostingSettings(max_trees=6, patience=2)
-    monkeypatch.setattr(fc.fit_with_early_stopping, "__defaults__", (capped,))
-    monkeypatch.setattr(fc.fit_fixed, "__defaults__", (capped,))
-    ranked = forecast.feature_importance(spark, small).collect()
-    assert [r.feature for r in ranked] and sorted(r.feature for r in ranked) == sorted(mt.FINAL_FEATURES)
-    assert [r.rank for r in ranked] == list(range(1, len(mt.FINAL_FEATURES) + 1))
+def folder(data_dir):
+    # The smallest tables have too few days per edition for any tree to help on the stopping edition.
+    return os.path.join(data_dir, "sf0.01")
+
+
+def test_train_forecaster_beats_the_mean_and_matches_its_curve(spark, folder):
+    found = forecast.train_forecaster(spark, folder).collect()
+    model_rows = forecast.model_feature_table(spark, folder).select("festival_year", "tickets_sold").collect()
+    mean = np.mean([r.tickets_sold for r in model_rows if r.festival_year in forecast.TRAIN_EDITIONS])
+    assert len(found) == sum(r.festival_year == forecast.STOP_EDITION for r in model_rows) > 0
+    assert all(math.isfinite(r.prediction) for r in found)
+    error = np.mean([abs(r.actual - r.prediction) for r in found])
+    assert error < np.mean([abs(r.actual - mean) for r in found])
+    curve = sorted(forecast.forecaster_validation_curve(spark, folder).collect())
+    (best,) = [r for r in curve if r.is_best]
+    assert best.trees == found[0].best_iteration and best.mae == pytest.approx(error) and best.mae == min(r.mae for r in curve)
+    assert [r.trees for r in curve] == list(range(1, min(best.trees + 100, 1000) + 1))
+
+
+def test_fold_jobs_at_full_settings(spark, folder):
+    folds = forecast.leave_one_edition_out(spark, folder).collect()
+    assert sorted(r.held_out_edition for r in folds) == forecast.VALIDATION_EDITIONS
+    assert all(1 <= r.best_iteration <= 1000 and math.isfinite(r.mae) for r in folds)
+    ranked = forecast.feature_importance(spark, folder).collect()
+    assert {r.feature for r in ranked} == set(mt.FINAL_FEATURES) and sorted(r.rank for r in ranked) == list(range(1, 13))
     assert sum(r.mean_importance for r in ranked) == pytest.approx(1.0)
-    folds = forecast.leave_one_edition_out(spark, small).collect()
-    assert {r.held_out_edition for r in folds} <= set(forecast.VALIDATION_EDITIONS) and len(folds) >= 2
-    assert all(1 <= r.best_iteration <= 6 and math.isfinite(r.mae) for r in folds)
-    test_rows = forecast.refit_and_forecast(spark, small)
-    assert test_rows.where(F.col("festival_year") != forecast.TEST_EDITION).count() == 0
-    assert test_rows.count() > 0
-
-
-def test_validation_curve_and_target_modes_with_a_small_tree_cap(spark, small, monkeypatch):
-    # A 6-tree cap exercises the code; a full fit takes minutes.
-    capped = fc.BoostingSettings(max_trees=6, patience=2)
-    monkeypatch.setattr(fc.fit_with_early_stopping, "__defaults__", (capped,))
-    monkeypatch.setattr(fc.validation_curve, "__defaults__", (capped,))
-    curve = sorted(forecast.forecaster_validation_curve(spark, small).collect())
-    best = min(curve, key=lambda r: (r.mae, r.trees))
-    assert [r.trees for r in curve] == list(range(1, min(best.trees + 2, 6) + 1))
-    assert [r.trees for r in curve if r.is_best] == [best.trees]
-    modes = {r.target_mode: r for r in forecast.compare_target_modes(spark, small).collect()}
-    assert set(modes) == {"normal", "log"} and modes["normal"].test_rows == modes["log"].test_rows > 0
-    assert all(math.isfinite(r.mae) and 1 <= r.best_iteration <= 6 for r in modes.values())
-    # Both are scored in tickets, so neither error is on the logarithmic scale.
+    forecasts = forecast.refit_and_forecast(spark, folder)
+    assert [r[0] for r in forecasts.select("festival_year").distinct().collect()] == [forecast.TEST_EDITION]
+
+
+def test_comparisons_at_full_settings(spark, folder):
+    sets = {r.feature_set: r for r in forecast.compare_feature_sets(spark, folder).collect()}
+    assert {name: r.features for name, r in sets.items()} == {"baseline": 8, "final": 12}
+    modes = {r.target_mode: r for r in forecast.compare_target_modes(spark, folder).collect()}
+    assert set(modes) == {"normal", "log"} and modes["normal"].test_rows == modes["log"].test_rows == sets["final"].test_rows > 0
+    # The same fit, and both modes are scored in tickets.
+    assert modes["normal"].mae == pytest.approx(sets["final"].mae)
     assert 0.5 < modes["log"].mae / modes["normal"].mae < 2

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnstile.operators import captions as cp
+from turnstile.operators import boosting
 from turnstile.operators import forecast as fc
 from turnstile.operators import lineup as lu
 from turnstile.operators import quality as qa
@@ -162,9 +163,9 @@ def test_cv_summary_population_deviation(spark):
 
 
 def test_best_iteration_patience():
-    assert fc.best_iteration([5, 4, 3, 3.5, 3.2, 3.1, 3.0, 2.9], 3) == (3, True)
-    assert fc.best_iteration([5, 4, 3], 3) == (3, False)
-    assert fc.best_iteration([1, 2, 3, 4, 5], 2) == (1, True)
+    assert boosting.best_iteration([5, 4, 3, 3.5, 3.2, 3.1, 3.0, 2.9], 3) == (3, True)
+    assert boosting.best_iteration([5, 4, 3], 3) == (3, False)
+    assert boosting.best_iteration([1, 2, 3, 4, 5], 2) == (1, True)
 
 
 def test_order_check_chunks_agree_with_one_window(spark):

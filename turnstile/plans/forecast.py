@@ -1,17 +1,13 @@
 """Jobs that assemble the model table, export it, and train, validate and
 compare the daily ticket-sales forecaster.
 
-The model table is small next to the raw inputs (one row per series, edition
-and day), so the fitting jobs cache it once and run their folds or trials
-concurrently from driver threads; each fit is itself a series of distributed
-MLlib jobs.
+The model table is small next to the raw inputs (one row per series, edition and day), so the
+learning jobs compute it once. All folds or settings of a job grow their trees together.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,18 +16,18 @@ from pyspark.sql import types as T
 from turnstile.operators import forecast as fc
 from turnstile.operators import model_table as mt
 from turnstile.operators import social as so
+from turnstile.operators.boosting import BoostedTrees, BoostingSettings, Fit, boost
 from turnstile.operators.common import CheckFailed, materialize
 from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
 from turnstile.plans.reference_sql import MODEL, NAIVE_FOLDS, naive_metrics_sql
 from turnstile.session import scratch_path
-from turnstile.sources.sinks import read_delimited, write_delimited
+from turnstile.sources.sinks import read_delimited, stored, write_delimited
 from turnstile.sources.tables import Tables
 
 TRAIN_EDITIONS = [2022, 2023, 2024]
 STOP_EDITION = 2025
 VALIDATION_EDITIONS = [2022, 2023, 2024, 2025]
 TEST_EDITION = 2026
-MAX_PARALLEL_FITS = 8
 # The feature that every candidate subset keeps.
 SEARCH_BASE_FEATURES = ["days_since_sales_open"]
 
@@ -95,128 +91,110 @@ def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ learning
 
-def _assembled(t: Tables, features: list[str]) -> DataFrame:
-    return fc.assemble(_model_table(t), features).select(*DAY_KEYS, "features", "label").cache()
+SETTINGS = BoostingSettings()
+STOPPED = Fit("forecaster", tuple(TRAIN_EDITIONS), tuple(mt.FINAL_FEATURES), stop=STOP_EDITION)
 
 
-def _editions(df: DataFrame, years) -> DataFrame:
-    return df.where(F.col("festival_year").isin(*years))
+def _learning_rows(t: Tables) -> DataFrame:
+    """The model table, computed once."""
+    return materialize(_model_table(t))
 
 
-def _save_model(spark: SparkSession, model, name: str, features: list[str], trees: int) -> str:
-    path = scratch_path(spark, name)
-    model.save(path + "/model")
-    meta = json.dumps({"features": features, "trees": trees})
-    if os.path.isdir(path):
-        with open(os.path.join(path, "meta.json"), "w") as fh:
-            fh.write(meta)
-    else:
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(path + "/meta")
-    return path
+def _edition(rows: DataFrame, *years: int) -> DataFrame:
+    return rows.where(F.col("festival_year").isin(*years))
 
 
-def train_forecaster(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on editions 2022-2024 with early stopping on 2025; return the 2025 predictions."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    model, best = fc.fit_with_early_stopping(_editions(data, TRAIN_EDITIONS), _editions(data, [STOP_EDITION]))
-    _save_model(spark, model, "forecaster", mt.FINAL_FEATURES, best)
-    return fc.predictions(model, _editions(data, [STOP_EDITION]), DAY_KEYS).withColumn(
-        "best_iteration", F.lit(best).cast("int"))
+def _predicted(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """Actual and predicted tickets per key row; predictions are not clipped."""
+    return model.predict(rows).select(*DAY_KEYS, F.col("tickets_sold").cast("double").alias("actual"), "prediction")
 
 
-def _fit_fold(data: DataFrame, held_out: int, editions: list[int]):
-    others = [e for e in editions if e != held_out]
-    model, best = fc.fit_with_early_stopping(_editions(data, others), _editions(data, [held_out]))
-    return held_out, model, best
+def _save_model(spark: SparkSession, model: BoostedTrees, name: str) -> str:
+    """Save a model, with its features and trees, in a new folder and return the folder."""
+    path = f"{scratch_path(spark, name)}/model"
+    model.save(spark, path)
+    return path
 
 
-def _leave_one_out(data: DataFrame, editions: list[int]):
-    present = [r["festival_year"] for r in data.select("festival_year").distinct().collect()]
-    folds = [e for e in editions if e in present]
+def train_forecaster(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on editions 2022-2024 with early stopping on 2025; return the 2025 predictions. The model is saved."""
+    rows = _learning_rows(Tables(spark, folder))
+    model = boost(rows, [STOPPED], SETTINGS)["forecaster"]
+    _save_model(spark, model, "forecaster")
+    return _predicted(model, _edition(rows, STOP_EDITION)).withColumn("best_iteration", F.lit(len(model.trees)).cast("int"))
+
+
+def _fold_models(rows: DataFrame) -> dict[int, BoostedTrees]:
+    """One model per validation edition, trained on the others and stopped on it; all grow together."""
+    present = {r[0] for r in rows.select("festival_year").distinct().collect()}
+    folds = [e for e in VALIDATION_EDITIONS if e in present]
     if len(folds) < 2:
         raise CheckFailed(f"leave-one-edition-out needs at least two validation editions, found {folds}")
-    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, len(folds))) as pool:
-        return list(pool.map(lambda e: _fit_fold(data, e, editions), folds))
+    return boost(rows, [Fit(e, tuple(o for o in folds if o != e), tuple(mt.FINAL_FEATURES), stop=e) for e in folds], SETTINGS)
+
 
+def leave_one_edition_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold out each validation edition in turn, train on all others, stop and score on it.
 
-def _fold_metrics(data: DataFrame, fits) -> DataFrame:
+    Every fold's daily predictions with their errors, and the mean and deviation of each metric, are written as tables.
+    """
+    rows = _learning_rows(Tables(spark, folder))
     scored = None
-    for held_out, model, best in fits:
-        p = fc.predictions(model, _editions(data, [held_out]), DAY_KEYS).withColumn("best_iteration", F.lit(best))
-        scored = p if scored is None else scored.unionByName(p)
-    m = fc.regression_metrics(scored, [F.col("festival_year").alias("held_out_edition"), "best_iteration"])
-    return m.select("held_out_edition", "rows", "mae", "rmse", "r2", F.col("best_iteration").cast("int"))
+    for held_out, model in _fold_models(rows).items():
+        fold = _predicted(model, _edition(rows, held_out)).withColumn("best_iteration", F.lit(len(model.trees)).cast("int"))
+        scored = fold if scored is None else scored.unionByName(fold)
+    error = F.col("actual") - F.col("prediction")
+    scored = stored(scored.withColumns({"error": error, "abs_error": F.abs(error)}), "fold-predictions")
+    metrics = fc.regression_metrics(scored, [F.col("festival_year").alias("held_out_edition"), "best_iteration"]).select(
+        "held_out_edition", "rows", "mae", "rmse", "r2", "best_iteration")
+    stored(fc.cv_summary(metrics), "fold-summary")
+    return metrics
 
 
-def leave_one_edition_out(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold out each validation edition in turn, train on all others, stop and score on it."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    return _fold_metrics(data, _leave_one_out(data, VALIDATION_EDITIONS))
+def refit_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit on all validation editions with the cross-validated tree count; forecast the test edition. The model is saved."""
+    rows = _learning_rows(Tables(spark, folder))
+    folds = _fold_models(rows)
+    trees = max(1, round(sum(len(m.trees) for m in folds.values()) / len(folds)))
+    model = boost(rows, [Fit("refit", tuple(folds), tuple(mt.FINAL_FEATURES), trees=trees)], SETTINGS)["refit"]
+    _save_model(spark, model, "forecaster-refit")
+    return _predicted(model, _edition(rows, TEST_EDITION))
 
 
-def refit_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit on all validation editions with the cross-validated tree count; forecast the test edition."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    fits = _leave_one_out(data, VALIDATION_EDITIONS)
-    trees = max(1, round(sum(b for _, _, b in fits) / len(fits)))
-    model = fc.fit_fixed(_editions(data, VALIDATION_EDITIONS), trees)
-    _save_model(spark, model, "forecaster-refit", mt.FINAL_FEATURES, trees)
-    return fc.predictions(model, _editions(data, [TEST_EDITION]), DAY_KEYS)
+def _compared(rows: DataFrame, fits: list[Fit], name: str) -> DataFrame:
+    """Scores of several fits on the test edition, one row per fit."""
+    scored = None
+    for fit, model in boost(rows, fits, SETTINGS).items():
+        own = _predicted(model, _edition(rows, TEST_EDITION)).withColumns(
+            {name: F.lit(fit), "features": F.lit(len(model.features)), "best_iteration": F.lit(len(model.trees))})
+        scored = own if scored is None else scored.unionByName(own)
+    return fc.regression_metrics(scored, [name, "features", "best_iteration"]).withColumnRenamed("rows", "test_rows")
 
 
 def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-feature sales-history baseline against the twelve-feature final model on the test edition."""
-    t = Tables(spark, folder)
-    table = _model_table(t).cache()
-    sets = {"baseline": mt.BASELINE_FEATURES, "final": mt.FINAL_FEATURES}
-
-    def run(name):
-        data = fc.assemble(table, sets[name]).select(*DAY_KEYS, "features", "label")
-        model, best = fc.fit_with_early_stopping(_editions(data, TRAIN_EDITIONS), _editions(data, [STOP_EDITION]))
-        p = fc.predictions(model, _editions(data, [TEST_EDITION]), DAY_KEYS)
-        return p.withColumns({"feature_set": F.lit(name), "features": F.lit(len(sets[name])), "best_iteration": F.lit(best)})
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        scored = list(pool.map(run, list(sets)))
-    m = fc.regression_metrics(scored[0].unionByName(scored[1]), ["feature_set", "features", "best_iteration"])
-    return m.select("feature_set", F.col("features").cast("int"), F.col("rows").alias("test_rows"), "mae", "rmse",
-                    "r2", F.col("best_iteration").cast("int"))
+    fits = [replace(STOPPED, name=name, features=tuple(features)) for name, features in (("baseline", mt.BASELINE_FEATURES), ("final", mt.FINAL_FEATURES))]
+    return _compared(_learning_rows(Tables(spark, folder)), fits, "feature_set").select(
+        "feature_set", "features", "test_rows", "mae", "rmse", "r2", "best_iteration")
 
 
 def forecaster_validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The stopping edition's mean absolute error after each tree of the forecaster, and the chosen tree count."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    errors, best = fc.validation_curve(_editions(data, TRAIN_EDITIONS), _editions(data, [STOP_EDITION]))
-    return spark.createDataFrame([(n, e, n == best) for n, e in enumerate(errors, 1)], "trees int, mae double, is_best boolean")
+    model = boost(_learning_rows(Tables(spark, folder)), [STOPPED], SETTINGS)["forecaster"]
+    return spark.createDataFrame([(n, e, n == len(model.trees)) for n, e in enumerate(model.errors, 1)], "trees int, mae double, is_best boolean")
 
 
 def compare_target_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasters trained on tickets and on the logarithm of tickets, both scored in tickets on the test edition."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    modes = {"normal": (F.col("label"), F.col("prediction")),
-             "log": (F.log1p(F.greatest("label", F.lit(0.0))), F.expm1("prediction"))}
-
-    def run(mode):
-        target, restored = modes[mode]
-        scaled = data.withColumn("label", target)
-        model, best = fc.fit_with_early_stopping(_editions(scaled, TRAIN_EDITIONS), _editions(scaled, [STOP_EDITION]))
-        p = fc.predictions(model, _editions(data, [TEST_EDITION]), DAY_KEYS).withColumn("prediction", restored)
-        return p.withColumns({"target_mode": F.lit(mode), "best_iteration": F.lit(best)})
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        scored = list(pool.map(run, list(modes)))
-    m = fc.regression_metrics(scored[0].unionByName(scored[1]), ["target_mode", "best_iteration"])
-    return m.select("target_mode", F.col("rows").alias("test_rows"), "mae", "rmse", "r2", F.col("best_iteration").cast("int"))
+    fits = [replace(STOPPED, name=name, log_target=name == "log") for name in ("normal", "log")]
+    return _compared(_learning_rows(Tables(spark, folder)), fits, "target_mode").select(
+        "target_mode", "test_rows", "mae", "rmse", "r2", "best_iteration")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Final features ranked by mean importance over the cross-validation fold models."""
-    data = _assembled(Tables(spark, folder), mt.FINAL_FEATURES)
-    fits = _leave_one_out(data, VALIDATION_EDITIONS)
-    rows = []
-    for held_out, model, _ in fits:
-        imp = model.feature_importances
-        rows += [(held_out, f, float(v)) for f, v in zip(mt.FINAL_FEATURES, imp)]
+    folds = _fold_models(_learning_rows(Tables(spark, folder)))
+    rows = [(held_out, f, v) for held_out, model in folds.items() for f, v in zip(model.features, model.feature_importances)]
     per_fold = spark.createDataFrame(rows, "held_out_edition int, feature string, importance double")
     agg = per_fold.groupBy("feature").agg(F.avg("importance").alias("mean_importance"),
                                           F.stddev_pop("importance").alias("std_importance"))
