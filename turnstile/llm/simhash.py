@@ -174,8 +174,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _fingerprinted(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """The id and fingerprint of every row, and for each distinct fingerprint its component: root and smallest id."""
-    rows = saved(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    """All columns but ``text`` with the fingerprint of every row, and for each distinct fingerprint its component: root and smallest id."""
+    rows = saved(docs.select(*[c for c in docs.columns if c != "text"], fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     nodes = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = components(near_links(nodes.select("fingerprint"), radius))
     linked = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
@@ -191,26 +191,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     also repeated ones. Null and empty texts share fingerprint zero and so one component. A null
     id never names a component unless all its members lack one. An empty table gives no rows.
     """
-    rows, named = _fingerprinted(docs, shingle, radius)
+    rows, named = _fingerprinted(docs.select("doc_id", "text"), shingle, radius)
     return rows.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The row with the smallest ``doc_id`` of every component, with the columns of ``docs``.
+    """One row of every component, that with the smallest ``doc_id``, with the columns of ``docs``.
 
-    Of rows that share that id one stays. A row without an id stays only where its whole component
-    has none, and then one of them does.
+    Rows are told apart by their place in ``docs``, so different texts under one id both stay, and of exact
+    repeats one does. A row without an id stays only where its whole component has none. ``docs`` is read
+    twice and must give its rows in the same order, as saved tables do.
     """
-    rows, named = _fingerprinted(docs, shingle, radius)
-    first = rows.join(named, "fingerprint").where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    # Saved, so that the generated numbers are the same each time they are read.
-    nameless = saved(docs.where("doc_id is null").select(
-        F.struct("*").alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("n")), "rows-without-id")
-    one = (nameless.select("fingerprint", "n").join(named.where("component_id is null"), "fingerprint")
-           .groupBy("root").agg(F.min("n").alias("n")))
-    return kept.union(nameless.join(one, "n", "left_semi").select("row.*"))
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows, named = _fingerprinted(numbered.select("_row", "doc_id", "text"), shingle, radius)
+    first = rows.join(named.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def document_components(spark, folder: str) -> DataFrame:
