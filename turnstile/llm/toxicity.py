@@ -27,6 +27,8 @@ from turnstile.llm.quality_model import labelled_sample
 
 #: Most labelled texts that the trees are fitted to.
 SAMPLE = 20_000
+#: A label with fewer texts lends all of them to the lexicon, the trees and the calibration alike.
+FEW = 40
 
 #: Insults and degrading words in English, German, French and Spanish.
 INSULTS = """
@@ -41,7 +43,7 @@ INSULTS = """
 SECOND_PERSON = "you your yours yourself youre ur u du dich dir dein deine ihr euch sie tu te toi ton ta tes vous votre tú ti tus usted ustedes vosotros eres".split()
 FEATURES = ("insults", "insult_share", "near_person", "disguised", "learned", "learned_share", "learned_most",
             "capitals", "exclaimed", "punctuated", "digits", "stretched", "mean_word", "size")
-DISGUISED = re.compile(r"[A-Za-z]+[0-9@$!*]+[A-Za-z][A-Za-z0-9@$!*]*")
+DISGUISED = re.compile(r"(?<![A-Za-z])[A-Za-z]+[0-9@$!*]+[A-Za-z][A-Za-z0-9@$!*]*")
 PLAIN = str.maketrans("013457@$!", "oieastasi")
 STRETCHED = re.compile(r"([A-Za-z])\1{3}")
 #: Bytes of the word beginnings that the lexicon may hold, and its size.
@@ -113,9 +115,11 @@ def learn_lexicon(rows: DataFrame, least: int = 4, odds: float = 6.0) -> dict[by
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE, trees: int = 15):
     """Learn from a labelled sample; returns a function that adds ``score`` to a table with ``text``.
 
-    Without labels of both kinds every text scores their share.
+    Without labels of both kinds every text scores their share. Other columns pass through, whatever their names; a ``score`` is replaced.
     """
     rows = saved(labelled_sample(docs, labels, label, sample).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(8))), "toxicity-sample")
+    few = [r["label"] for r in rows.groupBy("label").count().where(F.col("count") < FEW).collect()]
+    rows = rows.withColumn("part", F.explode(F.when(F.col("label").isin(few), F.array(*map(F.lit, (0, 3, 6)))).otherwise(F.array(F.col("part").cast("int")))))
     lexicon = learn_lexicon(rows.where("part < 3"))
 
     def vectors(df: DataFrame) -> DataFrame:
@@ -131,7 +135,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
     raised = lambda df: model.transform(df).withColumn("raised", vector_to_array("probability")[1])
     steps = IsotonicRegression(featuresCol="raised", predictionCol="calibrated").fit(raised(held))
     #: The trees' own probability breaks ties within a step of the calibration.
-    return lambda df: steps.transform(raised(vectors(df))).withColumn("score", 0.98 * F.col("calibrated") + 0.02 * F.col("raised"))
+    score = (0.98 * F.col("calibrated") + 0.02 * F.col("raised")).alias("score")
+    return lambda df: steps.transform(raised(vectors(df.select(F.struct(*[c for c in df.columns if c != "score"]).alias("row"), "text")))).select("row.*", score)
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
