@@ -49,7 +49,7 @@ def _run(chars: str) -> str:
 #: alphabet, hexadecimal strings (a kind of their own), and the equals sign between a name and its value.
 PARTS = re.compile("[/_=-]?(?:" + "|".join((
     "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "[A-Za-z0-9+/]{30}EXAMPLEKEY", "EXAMPLE|example",
-    *map(_run, (ascii_lowercase, ascii_uppercase, digits)), HEX.pattern)) + ")[/_=-]?|=+(?=[A-Za-z0-9+/_-])")
+    *map(_run, (ascii_lowercase, ascii_uppercase, digits)), HEX.pattern)) + ")[/_=-]?|(?<!=)=+(?=[A-Za-z0-9+/_-])")
 
 
 def random_window(text: str, limit: float, width: int = WINDOW) -> tuple[int, int] | None:
@@ -102,10 +102,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     long = list(CANDIDATE.finditer(text))
     if long:
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    known, reach, n = sorted((s, e) for _, s, e in spans), 0, 0
     for m in long:
         for start, end in random_parts(m[0]):
             start, end = m.start() + start, m.start() + end
-            if not any(s <= start and end <= e for _, s, e in spans):
+            while n < len(known) and known[n][0] <= start:
+                reach, n = max(reach, known[n][1]), n + 1
+            if end > reach:
                 spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
