@@ -9,6 +9,7 @@ earlier rules have priority. Four plain phrases are always reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -132,6 +133,20 @@ def rules() -> list[Rule]:
     return tags + pages + own
 
 
+def outermost(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
+    """Detections (start, end, rank, label) that don't lie inside another of the same or a lower rank."""
+    kept, starts, ends = [], [], []
+    for start, end, rank, label in sorted(found, key=lambda f: (f[2], f[0] - f[1])):
+        # ``starts`` and ``ends`` rise together, so the last span that starts in time reaches furthest.
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append((start, end, rank, label))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:max(first, last)], ends[first:max(first, last)] = [start], [end]
+    return kept
+
+
 def find_licenses(text: str | None, ordered: list[Rule]) -> dict:
     """Places of the plain phrases, and labels and share of the text of all detections that stay.
 
@@ -146,19 +161,19 @@ def find_licenses(text: str | None, ordered: list[Rule]) -> dict:
     joined = b" ".join(words).decode()
     padded, places, base = f" {joined} ", [], set()
     for phrase, label in PHRASES.items():
-        at = padded.find(f" {phrase} ")
+        at, before, number = padded.find(f" {phrase} "), 0, 0
         while at >= 0:
-            places.append(padded.count(" ", 0, at))
+            number, before = number + padded.count(" ", before, at), at
+            places.append(number)
             base.add(label)
             at = padded.find(f" {phrase} ", at + 1)
     found = [(*m.span(), rank, rule.label) for rank, rule in enumerate(ordered) if rule.keyword in present for m in rule.pattern.finditer(joined)]
-    kept: list[tuple[int, int, int, str]] = []
-    for start, end, rank, label in sorted(found, key=lambda f: (f[0] - f[1], f[2])):
-        if not any(s <= start and end <= e for s, e, _, _ in kept):
-            kept.append((start, end, rank, label))
-    covered = sum(e - s for s, e, _, _ in kept)
+    kept = outermost(found)
+    covered = reach = 0
+    for start, end, *_ in sorted(kept):
+        covered, reach = covered + max(0, end - max(start, reach)), max(reach, end)
     score = min(1.0, 0.5 + covered / (2 * len(joined))) if kept else 0.5 * bool(base)
-    return {"n_words": len(words), "places": sorted(places), "base": sorted(base), "labels": sorted(base | {k[3] for k in kept}), "score": score}
+    return {"n_words": len(words), "places": sorted(places), "base": sorted(base), "labels": sorted(base | {label for *_, label in kept}), "score": score}
 
 
 FOUND = pa.struct([("n_words", pa.int64()), ("places", pa.list_(pa.int64())), ("base", pa.list_(pa.string())),
