@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.common import table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Comments and tags. A tag with an unmatched quote ends at the next ``>``.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "title", "template", "noscript", "textarea", "svg", "iframe", "select", "button"}
@@ -37,6 +38,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     """Blocks of a page in order: names on the path, text with single spaces, share of its text in links."""
     html, out, parts, path = html or "", [], [], []
     at, link, linked = 0, False, 0
+    tags_end = html.rfind(">") + 1
 
     def close() -> None:
         nonlocal linked
@@ -48,14 +50,16 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         linked = 0
 
     while at < len(html):
-        found = TOKEN.search(html, at)
-        text = html[at:found.start() if found else len(html)]
+        found = TOKEN.search(html, at, tags_end) if at < tags_end else None
+        text = html[at:found.start()] if found else html[at:].split("<!--", 1)[0]
         if text:
             parts.append(text)
             linked += len(text) if link else 0
         if not found:
             break
-        at, (ends, tag, rest) = found.end(), (found[1], (found[2] or "").lower(), found[3] or "")
+        at, (ends, tag, rest) = found.end(), (found[1] or found[4], (found[2] or found[5] or "").lower(), found[3] or found[6] or "")
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break
         if tag in HIDDEN:
             if not ends and not rest.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
