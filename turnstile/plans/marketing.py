@@ -20,7 +20,7 @@ from turnstile.plans.reference_sql import (
     COUNT_NEGATIVE_FEEDBACK, COUNT_TOTAL_VIEWS, COVERAGE, CROSSPOSTED_FLAG, EXCLUDED_METRIC_SOURCES,
     FB_CLEAN, FB_CORE, FB_FEATURES, FB_LABEL, FB_LABELS, IG_CLEAN, IG_DAILY, lag0, local_date_sql,
     multilabel_counts_sql, PADDED, roll0, UNIFIED, UNIFIED_TOTAL_NAMES)
-from turnstile.sources.sinks import stored
+from turnstile.sources.sinks import stored, stored_in_order
 from turnstile.sources.tables import Tables
 
 IG_EXCLUDED_METRICS = ["ig_posts_count", "ig_likes_sum", "ig_reach_sum", "ig_views_sum"]
@@ -51,6 +51,22 @@ def ingest_facebook_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _fb(Tables(spark, folder))
 
 
+HISTORY_COLUMNS = ["series_id", "post_id", "publish_time", "permalink", "post_type", "caption", "source_file", "export_row"]
+
+
+def ordered_post_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean posts of both platforms in one written history, earliest first, with their position in it.
+
+    Posts without a readable time come last and are also written as a table of their own, to be looked into.
+    """
+    t = Tables(spark, folder)
+    posts = materialize(_ig(t).select(F.lit("instagram").alias("platform"), *HISTORY_COLUMNS).unionByName(
+        _fb(t).select(F.lit("facebook").alias("platform"), *HISTORY_COLUMNS)))
+    stored(posts.where("publish_time is null"), "posts-without-time")
+    ordered = stored_in_order(posts, "post-history", [F.asc_nulls_last("publish_time"), F.asc("platform"), F.asc("post_id"), F.asc("export_row")])
+    return ordered.select("position", "platform", "series_id", "post_id", *HISTORY_COLUMNS[2:])
+
+
 def classify_facebook_post_types(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct export era and raw post type with its standard label."""
     pairs = Tables(spark, folder).fb_posts.select("export_era", "post_type").distinct()
@@ -299,3 +315,10 @@ posted AS (SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/A
            UNION SELECT DISTINCT series_id, {local_date_sql('publish_time', "'Europe/Amsterdam'")} FROM fb_clean WHERE publish_time IS NOT NULL)
 SELECT p.series_id, p.festival_year, p.sale_date, CAST(x.d IS NOT NULL AS INTEGER) AS is_announcement, 1.0 AS copywriting_impact_score
 FROM padded p LEFT JOIN posted x ON x.series_id = p.series_id AND x.d = p.sale_date"""
+
+ORDERED_POST_HISTORY_SQL = f"""SELECT row_number() OVER (ORDER BY publish_time NULLS LAST, platform, post_id, export_row) AS position,
+  platform, series_id, post_id, publish_time, permalink, post_type, caption, source_file, export_row
+FROM (SELECT 'instagram' AS platform, series_id, post_id, publish_time, permalink, post_type, caption, source_file, export_row
+      FROM ({INGEST_INSTAGRAM_POSTS_SQL})
+      UNION ALL SELECT 'facebook', series_id, post_id, publish_time, permalink, post_type, caption, source_file, export_row
+      FROM ({INGEST_FACEBOOK_POSTS_SQL}))"""
