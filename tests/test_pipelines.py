@@ -1,5 +1,5 @@
 """The chained tables: one row per key, exactly the days of the calendar each
-is built on, and the calendar's ticket totals; export routing by platform."""
+is built on, and the calendar's ticket totals."""
 
 from __future__ import annotations
 
@@ -53,9 +53,3 @@ def test_column_report_counts_null_as_a_value(spark):
     table = spark.createDataFrame([(1, 0.1), (1, 0.10000000001), (2, None)], "a int, b double")
     got = {tuple(r) for r in pipelines.column_report(table, ["a", "b"]).collect()}
     assert got == {("a", 0, 2, "INT"), ("b", 1, 2, "DOUBLE")}
-
-
-def test_routed_exports_name_a_platform(spark, odd):
-    routed = pipelines.route_social_exports(spark, odd)
-    assert routed.count() > 0
-    assert {r.platform for r in routed.select("platform").distinct().collect()} == {"instagram", "facebook"}

@@ -1,5 +1,5 @@
-"""End-to-end tables: the prediction table built from raw transactions, the
-training table built from daily sales files, and routing of social exports.
+"""End-to-end tables: the prediction table built from raw transactions, and the
+training table built from daily sales files.
 
 Both tables are one wide row per series, edition and day. They are built in
 layers of single ``select`` statements over one window partitioning (series
@@ -8,7 +8,6 @@ and edition, ordered by day), so each layer sorts every partition once.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -27,7 +26,6 @@ from turnstile.operators.model_table import FINAL_FEATURES
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, clean_transactions, editions_table, padded_ticket_calendar
 from turnstile.sources.tables import Tables
 
-log = logging.getLogger(__name__)
 AMSTERDAM = "Europe/Amsterdam"
 
 # Columns dropped from the training table: Instagram counts that never vary, and sparse sums that only the newest Facebook exports have.
@@ -186,53 +184,3 @@ def preservation_report(steps: TrainingSteps) -> DataFrame:
 def row_preservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check that no step towards the training table loses or multiplies rows or tickets; fail if one does."""
     return enforce(materialize(preservation_report(training_steps(Tables(spark, folder)))), what="row preservation")
-
-
-# -------------------------------------------------------------------- routing
-
-INSTAGRAM_HEADER_MARKERS = {"vind-ik-leuks", "account-id", "account_username", "saves", "follows"}
-FACEBOOK_HEADER_MARKERS = {"pagina-id", "reacties", "page_id", "reactions", "export_era"}
-
-
-def classify_header(columns: list[str]) -> str | None:
-    """'instagram', 'facebook' or None for an export's header (its column names)."""
-    names = [c.strip().lower() for c in columns]
-    if any(n.startswith("ig_") or n in INSTAGRAM_HEADER_MARKERS for n in names):
-        return "instagram"
-    if any(n.startswith("fb_") or n in FACEBOOK_HEADER_MARKERS for n in names):
-        return "facebook"
-    return None
-
-
-def route_exports(frames: dict[str, DataFrame]) -> tuple[DataFrame | None, list[str]]:
-    """Send each export to its platform's cleaning and daily aggregation by header.
-
-    Returns per export file, series and UTC day the platform, posts, reach and
-    engagement, plus a warning for every export that matched neither platform.
-    """
-    routed, warnings = [], []
-    for name, df in frames.items():
-        platform = classify_header(df.columns)
-        if platform == "instagram":
-            posts = so.clean_instagram_posts(df).where(F.col("publish_time").isNotNull())
-            engagement = F.col("likes") + F.col("comments") + F.col("shares") + F.col("saves")
-            reach = F.col("reach")
-        elif platform == "facebook":
-            posts = so.clean_facebook_posts(df).where(F.col("publish_time").isNotNull())
-            engagement, reach = F.col("total_engagement"), F.col("total_reach")
-        else:
-            warnings.append(f"{name}: header matches neither Instagram nor Facebook; skipped")
-            log.warning(warnings[-1])
-            continue
-        day = F.date_from_unix_date(F.floor(F.unix_micros("publish_time") / 86_400_000_000).cast("int"))
-        routed.append(posts.groupBy("source_file", "series_id", day.alias("post_day")).agg(
-            F.lit(platform).alias("platform"), F.count(F.lit(1)).alias("posts"),
-            F.coalesce(F.sum(reach), F.lit(0.0)).alias("reach"), F.coalesce(F.sum(engagement), F.lit(0.0)).alias("engagement")))
-    return (reduce(lambda a, b: a.unionByName(b), routed) if routed else None), warnings
-
-
-def route_social_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Recognise each social export by its header and aggregate it with its platform's daily job."""
-    t = Tables(spark, folder)
-    routed, _ = route_exports({"ig_posts": t.ig_posts, "fb_posts": t.fb_posts})
-    return routed.select("source_file", "platform", "series_id", "post_day", "posts", "reach", "engagement")
