@@ -14,7 +14,7 @@ from turnstile.operators import forecast as fc
 from turnstile.operators import lineup as lu
 from turnstile.operators import quality as qa
 from turnstile.operators.common import CheckFailed, enforce, first_per_key, history_columns
-from turnstile.operators.features import add_momentum, momentum_specs
+from turnstile.operators.features import add_momentum, momentum_specs, sales_by_load_day, sales_history_as_known
 from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS
 
 D = dt.date
@@ -42,6 +42,18 @@ def test_history_never_crosses_editions(spark):
     assert [r.lag1 for r in rows] == [0, 5, 5, 0, 7]
 
 
+def test_late_loads_count_from_the_day_after(spark):
+    # One ticket of 1 May is loaded on 3 May at noon, and one of 2 May on 3 May just before and at midnight in Amsterdam.
+    loaded = [(D(2024, 5, 1), "2024-05-03 10:00:00"), (D(2024, 5, 2), "2024-05-03 21:59:59"), (D(2024, 5, 2), "2024-05-03 22:00:00")]
+    clean = spark.createDataFrame([(1, 2024, day, 1.0, "Other", at) for day, at in loaded],
+                                  "series_id long, festival_year int, sale_date date, ticket_count double, ticket_type string, at string")
+    clean = clean.withColumn("ingested_at", F.to_timestamp(F.concat("at", F.lit("+00:00"))))
+    editions = spark.createDataFrame([(1, "Europe/Amsterdam")], "series_id long, timezone string")
+    rows = sales_history_as_known(daily(spark, [1, 2, 0, 0, 0, 0, 0, 0, 0, 0], start=D(2024, 5, 1)), sales_by_load_day(clean, editions))
+    got = [tuple(r)[3:] for r in rows.orderBy("sale_date").collect()]
+    assert got == [(0, 0, 0, 0), (0, 0, 0, 1), (0, 0, 0, 3), (0, 2, 2, 1), (0, 3, 3, 0), (0, 3, 3, 0), (0, 3, 3, 0), (0, 3, 3, 0), (0, 2, 3, 0), (0, 0, 3, 0)]
+
+
 def test_momentum_example(spark):
     hist = daily(spark, [1, 2, 3, 4, 5]).select(*DAY_KEYS, "tickets_sold", *history_columns(
         EDITION_KEYS, "sale_date", momentum_specs(["tickets_sold"])))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.functions.parsing import local_date
 from turnstile.functions.rules import TICKET_TYPE_COLUMNS
 from turnstile.operators.common import history_columns, ratio_or_zero
-from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, editions_table
+from turnstile.operators.tickets import DAY_KEYS, DEFAULT_TZ, EDITION_KEYS, editions_table, series_timezones
 
 SALES_LAGS = (1, 7, 14)
 SALES_ROLLS = (3, 7, 14, 30)
@@ -85,6 +86,37 @@ def sales_history(df: DataFrame) -> DataFrame:
     return df.select(*DAY_KEYS, *history_columns(EDITION_KEYS, "sale_date", sales_history_specs()))
 
 
+def sales_by_load_day(clean: DataFrame, editions: DataFrame, default_tz: str = DEFAULT_TZ) -> DataFrame:
+    """Tickets per sale day, type and local day of loading: all that calendars and histories need of the transactions."""
+    zoned = clean.join(series_timezones(editions), "series_id", "left")
+    loaded = local_date("ingested_at", F.coalesce(F.col("timezone"), F.lit(default_tz)))
+    return zoned.groupBy(*DAY_KEYS, "ticket_type", loaded.alias("load_day")).agg(F.sum("ticket_count").alias("ticket_count"))
+
+
+def sales_history_as_known(calendar: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each day's prior sales from only the transactions loaded before that day began.
+
+    A sale enters the history on the day after it, or on the day after its load if that is later.
+    """
+    known = F.date_add(F.greatest("load_day", "sale_date"), 1)
+    sums = loads.groupBy(*DAY_KEYS, known.alias("_known")).agg(F.sum("ticket_count").alias("_n"))
+    # The days of the week after the sale on which it was known already, and the day from which it counts for good.
+    week = F.filter(F.sequence(F.lit(1), F.lit(7)), lambda k: F.date_add("sale_date", k) >= F.col("_known"))
+    recent = F.transform(week, lambda k: F.struct(F.date_add("sale_date", k).alias("day"), F.when(k == 1, F.col("_n")).alias("lag"),
+                                                  F.col("_n").alias("roll"), F.lit(None).cast("double").alias("new")))
+    lasting = F.struct(F.col("_known").alias("day"), F.lit(None).cast("double").alias("lag"), F.lit(None).cast("double").alias("roll"),
+                       F.col("_n").alias("new"))
+    days = sums.select(*EDITION_KEYS, F.explode(F.concat(recent, F.array(lasting))).alias("_e")).groupBy(
+        *EDITION_KEYS, F.col("_e.day").alias("sale_date")).agg(*[F.sum(f"_e.{c}").alias(c) for c in ("lag", "roll", "new")])
+    edition = Window.partitionBy(*EDITION_KEYS).orderBy("sale_date")
+    total = F.coalesce(F.sum("new").over(edition.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))
+    (sold,) = history_columns(EDITION_KEYS, "sale_date", [("_sold", "cum", "tickets_sold", 0)])
+    return calendar.select(*DAY_KEYS, "tickets_sold").join(days, DAY_KEYS, "left").select(
+        *DAY_KEYS, F.coalesce("lag", F.lit(0.0)).alias("sales_lag_1_known"), F.coalesce("roll", F.lit(0.0)).alias("sales_roll_7_prior_known"),
+        total.alias("cumulative_sales_prior_known"), sold).withColumn(
+        "unreported_tickets", F.col("_sold") - F.col("cumulative_sales_prior_known")).drop("_sold")
+
+
 def ticket_type_history_specs() -> list[tuple[str, str, str, int]]:
     specs = []
     for _, t in TICKET_TYPE_COLUMNS:

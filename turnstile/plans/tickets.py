@@ -126,6 +126,13 @@ def sales_history_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.sales_history(_padded(Tables(spark, folder)))
 
 
+def sales_history_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of the prior sales when each day began, and how many tickets were not reported yet."""
+    t = Tables(spark, folder)
+    loads = materialize(feat.sales_by_load_day(_clean(t), t.event_editions))
+    return feat.sales_history_as_known(tk.padded_ticket_calendar(loads, t.event_editions), loads)
+
+
 def ticket_type_history(spark: SparkSession, folder: str) -> DataFrame:
     """Previous-day and prior 3- and 7-day sums per ticket type on the padded calendar."""
     return feat.ticket_type_history(_padded(Tables(spark, folder)))
@@ -276,3 +283,15 @@ r AS (SELECT t.series_id, t.festival_year, t.txn_tickets, coalesce(d.daily_ticke
              coalesce(p.calendar_tickets, 0.0) AS calendar_tickets, t.after_event_tickets
       FROM t LEFT JOIN d USING (series_id, festival_year) LEFT JOIN p USING (series_id, festival_year))
 SELECT *, abs(txn_tickets - daily_tickets) <= 1e-4 AND abs(daily_tickets - calendar_tickets - after_event_tickets) <= 1e-4 AS passed FROM r"""
+
+SALES_HISTORY_AS_KNOWN_SQL = f"""
+WITH {SALES_HISTORY},
+loads AS (SELECT c.series_id, c.festival_year, c.sale_date, {local_date_sql('c.ingested_at', "coalesce(z.tz, 'Europe/Amsterdam')")} AS load_day,
+                 sum(c.ticket_count) AS n FROM clean c LEFT JOIN zones z USING (series_id) GROUP BY ALL),
+known AS (SELECT h.series_id, h.festival_year, h.sale_date, any_value(h.cumulative_sales_prior) AS sold,
+    coalesce(sum(n) FILTER (l.sale_date = h.sale_date - 1), 0.0) AS sales_lag_1_known,
+    coalesce(sum(n) FILTER (l.sale_date >= h.sale_date - 7), 0.0) AS sales_roll_7_prior_known,
+    coalesce(sum(n), 0.0) AS cumulative_sales_prior_known
+  FROM history h LEFT JOIN loads l ON l.series_id = h.series_id AND l.festival_year = h.festival_year
+    AND l.sale_date < h.sale_date AND l.load_day < h.sale_date GROUP BY ALL)
+SELECT * EXCLUDE (sold), sold - cumulative_sales_prior_known AS unreported_tickets FROM known"""
