@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnstile.operators import boosting
+from turnstile.operators import forecast as fc
 from turnstile.operators import model_table as mt
 from turnstile.operators.boosting import BoostedTrees, BoostingSettings, Fit, boost
 from turnstile.plans import forecast
@@ -78,6 +80,40 @@ def test_missing_groups_are_named(rows):
         boost(rows, [Fit("m", (8,), FEATURES, trees=1)])
 
 
+def test_forecasts_stand_in_for_the_sales_of_the_days_between(spark):
+    names = ["days_since_sales_open", "sales_lag_1", "sales_lag_14", "sales_roll_3_prior", "full_weekend_roll_3d"]
+    # Made-up sales of 40, 33 and 20 days; the last edition has no day before its last thirty.
+    sold = {1: [float(n * 7 % 11) for n in range(40)], 2: [float(n % 3) for n in range(33)], 3: [1.0] * 20}
+    past = lambda s, n, near, far: float(sum(s[max(0, n - far):max(0, n - near + 1)]))
+
+    def features(n, sales, weekend):
+        return [float(n), past(sales, n, 1, 1), past(sales, n, 14, 14), past(sales, n, 1, 3), past(weekend, n, 1, 3)]
+
+    def table(changed):
+        rows = []
+        for series, sales in sold.items():
+            sales = [s + changed if n > len(sales) - 30 else s for n, s in enumerate(sales)]
+            weekend = [s / 4 for s in sales]
+            rows += [(series, 2026, dt.date(2026, 5, 1) + dt.timedelta(n), s, w, len(sales) - 1 - n, *features(n, sales, weekend))
+                     for n, (s, w) in enumerate(zip(sales, weekend))]
+        columns = ", ".join(f"{n} double" for n in names)
+        return spark.createDataFrame(rows, "series_id long, festival_year int, sale_date date, tickets_sold double, full_weekend double, "
+                                           f"days_to_event int, {columns}")
+
+    weights = np.array([0.1, 0.3, 0.2, 0.1, 0.4])
+    expected = []
+    for series in (1, 2):
+        sales = list(sold[series])
+        for n in range(len(sales) - 30, len(sales)):
+            sales[n] = float(np.dot(features(n, sales, [s / 4 for s in sales]), weights))
+            expected.append((series, len(sales) - 1 - n, sales[n], sum(sales[:n + 1])))
+    for changed in (0.0, 5.0):
+        rows = fc.forecast_ahead(table(changed), names, lambda x: x @ weights).orderBy("series_id", "sale_date").collect()
+        assert [(r.series_id, r.days_to_event) for r in rows] == [e[:2] for e in expected]
+        assert [v for r in rows for v in (r.prediction, r.expected_total)] == pytest.approx([v for e in expected for v in e[2:]])
+        assert all(r.error == r.actual - r.prediction for r in rows)
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     # The smallest tables have too few days per edition for any tree to help on the stopping edition.
@@ -109,6 +145,22 @@ def test_fold_jobs_at_full_settings(spark, folder):
     assert [r[0] for r in forecasts.select("festival_year").distinct().collect()] == [forecast.TEST_EDITION]
 
 
+def test_the_saved_forecaster_serves_partners_and_the_last_thirty_days(spark, folder):
+    one_day = {(r.series_id, r.sale_date): r for r in forecast.refit_and_forecast(spark, folder).collect()}
+    ahead = forecast.forecast_until_event(spark, folder).collect()
+    first = [r for r in ahead if r.days_to_event == 29]
+    assert first and len(ahead) == 30 * len(first) and all(math.isfinite(r.prediction) for r in ahead)
+    assert [r.prediction for r in first] == [one_day[r.series_id, r.sale_date].prediction for r in first]
+    assert all(r.actual == one_day[r.series_id, r.sale_date].actual for r in ahead)
+
+    partners = forecast.forecast_partner_sales(spark, folder).collect()
+    assert partners and all(math.isfinite(r.prediction) for r in partners)
+    spans = {}
+    for r in partners:
+        spans.setdefault((r.series_id, r.festival_year), []).append(r.sale_date)
+    assert all((max(days) - min(days)).days + 1 == len(days) == len(set(days)) for days in spans.values())
+
+
 def test_comparisons_at_full_settings(spark, folder):
     sets = {r.feature_set: r for r in forecast.compare_feature_sets(spark, folder).collect()}
     assert {name: r.features for name, r in sets.items()} == {"baseline": 8, "final": 12}

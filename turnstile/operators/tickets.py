@@ -93,12 +93,21 @@ def padded_ticket_calendar(clean: DataFrame, editions: DataFrame) -> DataFrame:
     type. Editions without an ``event_editions`` row, or without a sale on or
     before the event start, have no rows.
     """
-    pivot = ticket_type_pivot(clean)
+    return pad_to_event(ticket_type_pivot(clean), editions)
+
+
+def pad_to_event(days: DataFrame, editions: DataFrame) -> DataFrame:
+    """Daily tickets in total and per type, made gap-free from each edition's first day through its event start."""
     ed = editions_table(editions).select(*EDITION_KEYS, "festival_date")
-    kept = pivot.join(ed, EDITION_KEYS).where(F.col("sale_date") <= F.col("festival_date"))
+    kept = days.join(ed, EDITION_KEYS).where(F.col("sale_date") <= F.col("festival_date"))
     type_cols = [c for _, c in TICKET_TYPE_COLUMNS]
     filled = fill_gaps(kept, EDITION_KEYS, "sale_date", ["tickets_sold"] + type_cols, end=F.col("festival_date"))
     return filled.select(
         *DAY_KEYS, "tickets_sold", *type_cols,
         F.datediff("festival_date", "sale_date").alias("days_to_event"),
         (F.col("sale_date") == F.col("festival_date")).cast("int").alias("is_event_day"))
+
+
+def untyped_calendar(days: DataFrame, editions: DataFrame) -> DataFrame:
+    """The padded calendar of daily totals from sources that tell no ticket types: all types are 0."""
+    return pad_to_event(days.select(*DAY_KEYS, "tickets_sold", *[F.lit(0.0).alias(c) for _, c in TICKET_TYPE_COLUMNS]), editions)

@@ -17,8 +17,9 @@ from turnstile.operators import forecast as fc
 from turnstile.operators import model_table as mt
 from turnstile.operators import social as so
 from turnstile.operators.boosting import BoostedTrees, BoostingSettings, Fit, boost
+from turnstile.operators.calendar import combine_daily_files, kept_lines, rejected_files
 from turnstile.operators.common import CheckFailed, materialize
-from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar
+from turnstile.operators.tickets import DAY_KEYS, clean_transactions, padded_ticket_calendar, untyped_calendar
 from turnstile.plans.reference_sql import MODEL, NAIVE_FOLDS, naive_metrics_sql
 from turnstile.session import scratch_path
 from turnstile.sources.sinks import read_delimited, stored, write_delimited
@@ -32,11 +33,16 @@ TEST_EDITION = 2026
 SEARCH_BASE_FEATURES = ["days_since_sales_open"]
 
 
+def _padded(t: Tables) -> DataFrame:
+    return padded_ticket_calendar(clean_transactions(t.ticket_txns, t.event_editions), t.event_editions)
+
+
+def _marketing(t: Tables) -> DataFrame:
+    return mt.daily_marketing_local(so.clean_instagram_posts(t.ig_posts), so.clean_facebook_posts(t.fb_posts))
+
+
 def _model_table(t: Tables) -> DataFrame:
-    clean = clean_transactions(t.ticket_txns, t.event_editions)
-    padded = padded_ticket_calendar(clean, t.event_editions)
-    marketing = mt.daily_marketing_local(so.clean_instagram_posts(t.ig_posts), so.clean_facebook_posts(t.fb_posts))
-    return mt.model_feature_table(padded, marketing, t.event_editions)
+    return mt.model_feature_table(_padded(t), _marketing(t), t.event_editions)
 
 
 def model_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,14 +157,38 @@ def leave_one_edition_out(spark: SparkSession, folder: str) -> DataFrame:
     return metrics
 
 
-def refit_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit on all validation editions with the cross-validated tree count; forecast the test edition. The model is saved."""
-    rows = _learning_rows(Tables(spark, folder))
+def _refitted(rows: DataFrame) -> BoostedTrees:
+    """The model of all validation editions with the cross-validated tree count, saved and loaded again."""
     folds = _fold_models(rows)
     trees = max(1, round(sum(len(m.trees) for m in folds.values()) / len(folds)))
     model = boost(rows, [Fit("refit", tuple(folds), tuple(mt.FINAL_FEATURES), trees=trees)], SETTINGS)["refit"]
-    _save_model(spark, model, "forecaster-refit")
-    return _predicted(model, _edition(rows, TEST_EDITION))
+    spark = rows.sparkSession
+    return BoostedTrees.load(spark, _save_model(spark, model, "forecaster-refit"))
+
+
+def refit_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit on all validation editions with the cross-validated tree count; forecast the test edition. The model is saved."""
+    rows = _learning_rows(Tables(spark, folder))
+    return _predicted(_refitted(rows), _edition(rows, TEST_EDITION))
+
+
+def forecast_partner_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every day of the partner shops' sales files with the saved forecaster. Rejected files are written as a report."""
+    t = Tables(spark, folder)
+    stored(rejected_files(t.partner_daily_sales), "partner-sales-rejected-files")
+    days = untyped_calendar(kept_lines(combine_daily_files(t.partner_daily_sales)), t.event_editions)
+    table = mt.model_feature_table(days, _marketing(t), t.event_editions)
+    return _predicted(_refitted(_learning_rows(t)), table).withColumn("error", F.col("actual") - F.col("prediction"))
+
+
+def forecast_until_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the test editions' last thirty days at once from the sales before them, with the total to be expected."""
+    t = Tables(spark, folder)
+    padded = materialize(_padded(t))
+    rows = materialize(mt.model_feature_table(padded, _marketing(t), t.event_editions))
+    model = _refitted(rows)
+    days = _edition(rows, TEST_EDITION).join(padded.select(*DAY_KEYS, "full_weekend", "days_to_event"), DAY_KEYS)
+    return fc.forecast_ahead(days, model.features, model)
 
 
 def _compared(rows: DataFrame, fits: list[Fit], name: str) -> DataFrame:
