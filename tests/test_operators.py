@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import difflib
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,7 +120,7 @@ def test_caption_terms_need_five_posts(spark):
     texts = ["early bird tickets"] * 5 + ["early bird"] * 1 + ["the tickets"] * 2
     cleaned = spark.createDataFrame([(str(i), 1, t, t) for i, t in enumerate(texts)],
                                     "post_id string, series_id long, word_text string, phrase_text string")
-    terms = cp.caption_terms(cleaned, F.lit(["the"]))
+    terms = cp.caption_terms(cleaned, spark.createDataFrame([("the",)], "word string"))
     counts = {(r.kind, r.term): r["count"] for r in terms.groupBy("kind", "term").count().collect()}
     assert counts == {("word", "early"): 6, ("word", "bird"): 6, ("word", "tickets"): 7,
                       ("phrase", "early bird"): 6, ("phrase", "bird tickets"): 5, ("phrase", "early bird tickets"): 5}
@@ -132,11 +135,36 @@ def test_genre_normalisation_examples(spark):
         (2, 0, None), (3, 0, "")]
 
 
-def test_fuzzy_matching_examples():
+def test_phrases_form_after_stop_words_are_gone(spark):
+    # Made-up captions: a post that occurs twice, and another text under the same id.
+    texts = ["early the bird"] * 2 + ["bird of the early"]
+    cleaned = spark.createDataFrame([("p", 1, t, t) for t in texts], "post_id string, series_id long, word_text string, phrase_text string")
+    stop_words = spark.createDataFrame([("the",), ("of",)], "word string")
+    got = sorted((r.kind, r.term) for r in cp.caption_terms(cleaned, stop_words, min_posts=1).collect())
+    assert got == [("phrase", "bird early"), ("phrase", "early bird"), ("word", "bird"), ("word", "early")]
+
+
+def closest(spark, words, keywords):
+    rules = spark.createDataFrame([(n, k, f"macro {k}") for n, k in enumerate(keywords)], "priority int, keyword string, macro_genre string")
+    return {r.genre: r for r in lu.fuzzy_match_genres(spark.createDataFrame([(w,) for w in words], "genre string"), rules).collect()}
+
+
+def test_fuzzy_matching_examples(spark):
     keywords = ["metal", "reggae", "punk", "hardcore", "rock", "folk"]
-    assert lu.best_keyword("metel", keywords) == "metal"
-    assert lu.best_keyword("regae", keywords) == "reggae"
-    assert lu.best_keyword("funk", keywords) is None
+    got = closest(spark, ["metel", "regae", "funk", "zzz  hardcor regae"], keywords)
+    assert {g: (r.matched_token, r.matched_keyword, r.macro_genre) for g, r in got.items()} == {
+        "metel": ("metel", "metal", "macro metal"), "regae": ("regae", "reggae", "macro reggae"), "funk": (None, None, "other"),
+        "zzz  hardcor regae": ("hardcor", "hardcore", "macro hardcore")}
+
+
+def test_no_close_keyword_is_missed(spark):
+    # Random words of few letters, so that many pairs lie near the limit, and all short ones.
+    draw = random.Random(3)
+    short = ["".join(w) for n in (1, 2, 3) for w in itertools.product("abc", repeat=n)]
+    words, keywords = (sorted({"".join(draw.choices("abcd", k=draw.randint(3, 12))) for _ in range(400)} | set(draw.sample(short, 25))) for _ in range(2))
+    expected = {w: (difflib.get_close_matches(w, keywords, n=1, cutoff=0.8) or [None])[0] for w in words}
+    assert 100 < sum(k is not None for k in expected.values()) < len(words)
+    assert {w: r.matched_keyword for w, r in closest(spark, words, keywords).items()} == expected
 
 
 def test_genre_diversity_example(spark):
@@ -144,7 +172,7 @@ def test_genre_diversity_example(spark):
                                     "artist_row_id long, series_id long, festival_year int, genre string, popularity_score double")
     rules_table = spark.createDataFrame([(1, "metal", "metal")], "priority int, keyword string, macro_genre string")
     pieces = lu.explode_genres(artists)
-    macros = lu.map_macro_genres(pieces, rules_table, lu.load_rules(rules_table))
+    macros = lu.map_macro_genres(pieces, rules_table)
     shares = {r.macro_genre: r.share for r in lu.genre_shares(artists, pieces, macros).collect()}
     assert shares["metal"] == 0.5 and shares["other"] == 0.5 and sum(shares.values()) == 1.0
     div = lu.genre_diversity(lu.genre_shares(artists, pieces, macros)).first()
@@ -156,7 +184,7 @@ def test_all_zero_shares_pick_first_genre(spark):
                                     "artist_row_id long, series_id long, festival_year int, genre string, popularity_score double")
     rules_table = spark.createDataFrame([(1, "metal", "metal")], "priority int, keyword string, macro_genre string")
     pieces = lu.explode_genres(artists)
-    shares = lu.genre_shares(artists, pieces, lu.map_macro_genres(pieces, rules_table, lu.load_rules(rules_table)))
+    shares = lu.genre_shares(artists, pieces, lu.map_macro_genres(pieces, rules_table))
     assert lu.genre_diversity(shares).first().dominant_genre == "punk_hardcore"
 
 

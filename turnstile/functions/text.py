@@ -41,12 +41,9 @@ def phrase_text(c) -> Column:
     return F.regexp_replace(s, r"[^a-z\s]", "")
 
 
-def tokens(text, stop_words: Column | None = None) -> Column:
-    """Runs of two or more word characters, in order, without stop words."""
-    toks = F.regexp_extract_all(_col(text), F.lit(TOKEN), 0)
-    if stop_words is None:
-        return toks
-    return F.filter(toks, lambda t: ~F.array_contains(stop_words, t))
+def tokens(text) -> Column:
+    """Runs of two or more word characters, in order."""
+    return F.regexp_extract_all(_col(text), F.lit(TOKEN), 0)
 
 
 def ngrams(toks: Column, n: int) -> Column:

@@ -8,20 +8,19 @@ import difflib
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DoubleType
 
 from turnstile.functions.parsing import parse_digits, strip_ws
 from turnstile.functions.text import normalize_genre
-from turnstile.operators.common import CheckFailed, first_per_key, materialize
+from turnstile.operators.common import first_per_key, materialize
 from turnstile.operators.tickets import EDITION_KEYS
 
 # The eleven macro genres, in tie-break order (earlier wins).
 MACRO_GENRES = ["punk_hardcore", "metal", "industrial", "electronic", "hip_hop", "rock_alt", "pop",
                 "folk", "reggae", "classical", "other"]
 FUZZY_CUTOFF = 0.8
-MAX_RULES = 10_000
 OTHER_WEIGHT_FACTOR = 0.5
 
 
@@ -82,15 +81,7 @@ def explode_genres(artists: DataFrame) -> DataFrame:
                            "raw_genre", normalize_genre("raw_genre").alias("genre"))
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[int, str, str]]:
-    """The ordered keyword rules; a fixed lookup table, checked to stay small."""
-    rows = rules.select("priority", "keyword", "macro_genre").orderBy("priority", "keyword").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise CheckFailed(f"genre rule table exceeds {max_rules} rules")
-    return [(r["priority"], r["keyword"], r["macro_genre"]) for r in rows]
-
-
-def rule_matches(genres: DataFrame, rules: DataFrame, keyword_lengths: list[int]) -> DataFrame:
+def rule_matches(genres: DataFrame, rules: DataFrame) -> DataFrame:
     """The first (lowest priority) rule whose keyword is a substring of each genre.
 
     Written as an equi-join: every substring of a genre whose length is a
@@ -98,10 +89,10 @@ def rule_matches(genres: DataFrame, rules: DataFrame, keyword_lengths: list[int]
     genre vocabulary and no genre is compared with every rule.
     """
     g = F.col("genre")
-    subs = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(g) - m + 1, F.lit(1))),
-                        _substring_fn(m)) for m in sorted(set(keyword_lengths))]
-    candidates = (genres.where(F.coalesce(g, F.lit("")) != "")
-                  .select("genre", F.explode(F.array_distinct(F.flatten(F.array(*subs)))).alias("keyword")))
+    lengths = sorted(r[0] for r in rules.where("keyword != ''").select(F.length("keyword")).distinct().collect())
+    subs = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(g) - m + 1, F.lit(1))), _substring_fn(m)) for m in lengths]
+    found = F.array_distinct(F.flatten(F.array(*subs))) if subs else F.array().cast("array<string>")
+    candidates = genres.where(F.coalesce(g, F.lit("")) != "").select("genre", F.explode(found).alias("keyword"))
     hits = candidates.join(rules.select("keyword", "priority", "macro_genre"), "keyword")
     return hits.groupBy("genre").agg(F.min(F.struct("priority", "macro_genre")).alias("_r")).select(
         "genre", F.col("_r.macro_genre").alias("rule_macro"))
@@ -111,55 +102,44 @@ def _substring_fn(m: int):
     return lambda i: F.substring(F.col("genre"), i, m)
 
 
-def best_keyword(token: str, keywords: list[str], cutoff: float = FUZZY_CUTOFF) -> str | None:
-    """The keyword closest to ``token`` by the Ratcliff-Obershelp ratio, if at least ``cutoff``.
+@F.pandas_udf(DoubleType())
+def similarity(keyword: pd.Series, word: pd.Series) -> pd.Series:
+    """The Ratcliff-Obershelp ratio of two words: twice the matched characters over all characters."""
+    return pd.Series([difflib.SequenceMatcher(None, k, w, autojunk=False).ratio() for k, w in zip(keyword, word)], dtype="float64")
+
+
+def letter_runs(word: str) -> Column:
+    """What two words with a similarity of at least 0.8 have in common.
 
-    Ties go to the greatest keyword, as in ``difflib.get_close_matches``.
+    So few of their letters go unmatched that some two letters in a row match. Only words of two and three letters can do
+    without; these then begin alike.
     """
-    found = difflib.get_close_matches(token, keywords, n=1, cutoff=cutoff)
-    return found[0] if found else None
+    w = F.col(word)
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - 1, F.lit(1))), lambda i: F.substring(w, i, F.lit(2)))
+    return F.array_distinct(F.when(F.length(w) <= 3, F.concat(pairs, F.array(F.concat(F.lit("^"), F.substring(w, 1, 1))))).otherwise(pairs))
 
 
-def fuzzy_match_genres(genres: DataFrame, rules: list[tuple[int, str, str]], cutoff: float = FUZZY_CUTOFF) -> DataFrame:
+def fuzzy_match_genres(genres: DataFrame, rules: DataFrame) -> DataFrame:
     """For genres no rule matches: the first word with a close keyword decides the macro genre.
 
-    Runs as an Arrow-batched pandas UDF over distinct genres; the per-token
-    similarity is the standard library's sequence matcher.
+    A keyword is close from a similarity of 0.8; the closest one counts, on ties the greatest. Shared letter runs
+    propose the keywords that a word is compared with, so neither words nor rules are limited in number.
     """
-    keywords = sorted({k for _, k, _ in rules})
-    macro_of = {}
-    for _, k, m in sorted(rules):
-        macro_of.setdefault(k, m)
-
-    @F.pandas_udf(T.StructType([T.StructField("matched_token", T.StringType()),
-                                T.StructField("matched_keyword", T.StringType())]))
-    def closest(genre: pd.Series) -> pd.DataFrame:
-        out_tok, out_kw = [], []
-        cache: dict[str, str | None] = {}
-        for g in genre:
-            tok = kw = None
-            for t in (g or "").split(" "):
-                if not t:
-                    continue
-                if t not in cache:
-                    cache[t] = best_keyword(t, keywords, cutoff)
-                if cache[t] is not None:
-                    tok, kw = t, cache[t]
-                    break
-            out_tok.append(tok)
-            out_kw.append(kw)
-        return pd.DataFrame({"matched_token": out_tok, "matched_keyword": out_kw})
-
-    macro_map = F.create_map(*[x for k, m in sorted(macro_of.items()) for x in (F.lit(k), F.lit(m))]) if macro_of else None
-    matched = genres.select("genre", closest("genre").alias("_m"))
-    kw = F.col("_m.matched_keyword")
-    macro = F.coalesce(macro_map[kw], F.lit("other")) if macro_map is not None else F.lit("other")
-    return matched.select("genre", F.col("_m.matched_token").alias("matched_token"), kw.alias("matched_keyword"),
-                          macro.alias("macro_genre"))
-
-
-def map_macro_genres(pieces: DataFrame, rules_table: DataFrame, rules: list[tuple[int, str, str]],
-                     fuzzy: bool = True) -> DataFrame:
+    words = genres.select("genre", F.posexplode(F.split("genre", " ")).alias("at", "word")).where("word != ''")
+    keywords = rules.where("keyword != ''").groupBy("keyword").agg(F.min(F.struct("priority", "macro_genre"))["macro_genre"].alias("_macro"))
+    short, both = F.least(F.length("word"), F.length("keyword")), F.length("word") + F.length("keyword")
+    pairs = (words.select("word").distinct().select("word", F.explode(letter_runs("word")).alias("run"))
+             .join(keywords.select("keyword", F.explode(letter_runs("keyword")).alias("run")), "run")
+             .where(10 * short >= 4 * both).select("word", "keyword").distinct())
+    best = (pairs.withColumn("ratio", similarity("keyword", "word")).where(F.col("ratio") >= FUZZY_CUTOFF)
+            .groupBy("word").agg(F.max(F.struct("ratio", "keyword"))["keyword"].alias("keyword")))
+    first = words.join(best, "word").groupBy("genre").agg(F.min(F.struct("at", "word", "keyword")).alias("_m")).select(
+        "genre", F.col("_m.word").alias("matched_token"), F.col("_m.keyword").alias("keyword"))
+    return genres.join(first.join(keywords, "keyword"), "genre", "left").select(
+        "genre", "matched_token", F.col("keyword").alias("matched_keyword"), F.coalesce("_macro", F.lit("other")).alias("macro_genre"))
+
+
+def map_macro_genres(pieces: DataFrame, rules: DataFrame, fuzzy: bool = True) -> DataFrame:
     """Every distinct normalised genre with its rule macro and final macro genre.
 
     The result is the genre vocabulary, small next to the lineups; it is
@@ -167,12 +147,10 @@ def map_macro_genres(pieces: DataFrame, rules_table: DataFrame, rules: list[tupl
     and so that the Python fallback step runs once per genre.
     """
     distinct = pieces.select("genre").distinct()
-    lengths = [len(k) for _, k, _ in rules if k]
-    matched = rule_matches(distinct, rules_table, lengths)
-    matched = matched.withColumnRenamed("genre", "_matched_genre")
+    matched = rule_matches(distinct, rules).withColumnRenamed("genre", "_matched_genre")
     ruled = distinct.join(matched, F.col("genre") == F.col("_matched_genre"), "left").select("genre", "rule_macro")
-    unmatched = ruled.where(F.col("rule_macro").isNull() & (F.coalesce(F.col("genre"), F.lit("")) != ""))
     if fuzzy:
+        unmatched = ruled.where(F.col("rule_macro").isNull() & (F.coalesce(F.col("genre"), F.lit("")) != ""))
         fz = fuzzy_match_genres(unmatched.select("genre"), rules).select("genre", F.col("macro_genre").alias("_fuzzy"))
         ruled = ruled.join(fz, "genre", "left")
     else:
@@ -233,7 +211,7 @@ def lineup_features(artists: DataFrame, rules_table: DataFrame, fuzzy: bool = Tr
     as the fallback to a series' latest lineup does.
     """
     pieces = explode_genres(artists)
-    macros = map_macro_genres(pieces, rules_table, load_rules(rules_table), fuzzy)
+    macros = map_macro_genres(pieces, rules_table, fuzzy)
     shares = genre_shares(artists, pieces, macros)
     return materialize(headliner_stats(artists).join(genre_diversity(shares), EDITION_KEYS))
 

@@ -32,7 +32,7 @@ def _shared_posts(t: Tables) -> DataFrame:
 
 def _terms(t: Tables, posts: DataFrame | None = None) -> DataFrame:
     posts = _posts(t) if posts is None else posts
-    return cp.caption_terms(cp.clean_captions(posts), cp.stop_word_array(t.stop_words))
+    return cp.caption_terms(cp.clean_captions(posts), t.stop_words)
 
 
 def _lifts(t: Tables, posts: DataFrame) -> DataFrame:

@@ -25,22 +25,21 @@ def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
 def map_macro_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct normalised genre mapped to a macro genre by ordered keyword rules, fuzzy fallback."""
     t = Tables(spark, folder)
-    return lu.map_macro_genres(lu.explode_genres(t.lineup_artists), t.genre_rules, lu.load_rules(t.genre_rules))
+    return lu.map_macro_genres(lu.explode_genres(t.lineup_artists), t.genre_rules)
 
 
 def fuzzy_match_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Genres no keyword rule matches, classified by the closest keyword to one of their words."""
     t = Tables(spark, folder)
-    rules = lu.load_rules(t.genre_rules)
-    ruled = lu.map_macro_genres(lu.explode_genres(t.lineup_artists), t.genre_rules, rules, fuzzy=False)
+    ruled = lu.map_macro_genres(lu.explode_genres(t.lineup_artists), t.genre_rules, fuzzy=False)
     unmatched = ruled.where(F.col("rule_macro").isNull() & (F.coalesce(F.col("genre"), F.lit("")) != ""))
-    return lu.fuzzy_match_genres(unmatched.select("genre"), rules)
+    return lu.fuzzy_match_genres(unmatched.select("genre"), t.genre_rules)
 
 
 def _shares(t: Tables) -> DataFrame:
     artists = t.lineup_artists
     pieces = lu.explode_genres(artists)
-    macros = lu.map_macro_genres(pieces, t.genre_rules, lu.load_rules(t.genre_rules))
+    macros = lu.map_macro_genres(pieces, t.genre_rules)
     return lu.genre_shares(artists, pieces, macros)
 
 
