@@ -142,6 +142,11 @@ def conform_facebook_posts(raw: DataFrame) -> DataFrame:
     })
 
 
+def without_publish_time(raw: DataFrame) -> DataFrame:
+    """Exported rows of either platform whose publish time is missing or unreadable, with the text that stands there."""
+    return raw.where(parse_instant("publish_time").isNull()).select("source_file", "export_row", "series_id", "post_id", "publish_time")
+
+
 def clean_facebook_posts(raw: DataFrame) -> DataFrame:
     """Facebook posts of every era, one row per permalink: the earliest era, then the lowest export row."""
     conformed = conform_facebook_posts(raw).withColumn("_era_rank", _era_rank(F.col("export_era")))

@@ -46,8 +46,14 @@ def _model_table(t: Tables) -> DataFrame:
 
 
 def model_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Target and every baseline and final model feature per padded ticket calendar day."""
-    return _model_table(Tables(spark, folder))
+    """Target and every baseline and final model feature per padded ticket calendar day.
+
+    Writes the table partitioned by edition, and beside it how many days lack posts and so have marketing features of 0.
+    """
+    t = Tables(spark, folder)
+    padded, marketing = materialize(_padded(t)), materialize(_marketing(t))
+    stored(mt.zero_filled_report(padded, marketing), "model-features-zero-filled")
+    return stored(mt.model_feature_table(padded, marketing, t.event_editions), "model-features", ["festival_year"])
 
 
 def export_model_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import lineup as lu
-from turnstile.operators.tickets import editions_table
+from turnstile.operators.tickets import EDITION_KEYS, editions_table
 from turnstile.plans.reference_sql import ENRICHED, FLAT, GENRE_NORM
 from turnstile.sources.sinks import stored
 from turnstile.sources.tables import Tables
@@ -83,8 +83,13 @@ def enrich_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lineup_artists(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' edition artist table from stored payloads, ready for lineup feature work."""
-    return _enriched(Tables(spark, folder)).drop("artist_id")
+    """Each series' edition artist table from stored payloads, ready for lineup feature work.
+
+    Writes a folder per series and edition, ordered by lower-cased name, and beside them the playlist artists without a profile.
+    """
+    t = Tables(spark, folder)
+    stored(lu.artists_without_profile(lu.flatten_playlist_artists(t.playlist_pages), t.artist_profiles), "artists-without-profile")
+    return stored(_enriched(t).drop("artist_id").orderBy(*EDITION_KEYS, F.lower("name"), "name"), "lineup-artists", EDITION_KEYS)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -42,13 +42,23 @@ def _sales_calendar(t: Tables) -> DataFrame:
 
 
 def ingest_instagram_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged Instagram post history, one row per permalink, newer exports from 2025 on."""
-    return _ig(Tables(spark, folder))
+    """Merged Instagram post history, one row per permalink, newer exports from 2025 on.
+
+    Writes the history, and beside it the exported rows whose publish time is missing or unreadable.
+    """
+    t = Tables(spark, folder)
+    stored(so.without_publish_time(t.ig_posts), "instagram-posts-without-time")
+    return stored(_ig(t), "instagram-history")
 
 
 def ingest_facebook_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Facebook posts of every export era on one schema, one row per permalink, ordered by time."""
-    return _fb(Tables(spark, folder))
+    """Facebook posts of every export era on one schema, one row per permalink.
+
+    Writes them in order of publish time, and beside them the exported rows whose publish time is missing or unreadable.
+    """
+    t = Tables(spark, folder)
+    stored(so.without_publish_time(t.fb_posts), "facebook-posts-without-time")
+    return stored_in_order(_fb(t), "facebook-history", [F.asc_nulls_last("publish_time"), F.asc("post_id"), F.asc("export_row")]).drop("position")
 
 
 HISTORY_COLUMNS = ["series_id", "post_id", "publish_time", "permalink", "post_type", "caption", "source_file", "export_row"]

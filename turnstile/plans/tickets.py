@@ -16,6 +16,7 @@ from turnstile.operators.common import enforce, fill_gaps, history_columns, mate
 from turnstile.plans.reference_sql import (
     CHOSEN_TXNS, CLEAN_TXNS, count_sql, DAILY, EDITIONS, HISTORY_COLUMNS, instant_sql, lag0, local_date_sql,
     PADDED, PIVOT, roll0, SALES_HISTORY, TICKET_TYPE_NAMES, ticket_type_sql)
+from turnstile.sources.sinks import stored
 from turnstile.sources.tables import Tables
 
 DAY_KEYS = tk.DAY_KEYS
@@ -27,8 +28,8 @@ def _clean(t: Tables) -> DataFrame:
 
 
 def ingest_ticket_txns(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean ticket table: one row per readable transaction, with local sale date, count and type."""
-    return _clean(Tables(spark, folder))
+    """The clean ticket table: one row per readable transaction, with local sale date, count and type. It is written by edition."""
+    return stored(_clean(Tables(spark, folder)), "tickets", ["festival_year"])
 
 
 def ticket_quarantine(spark: SparkSession, folder: str) -> DataFrame:
