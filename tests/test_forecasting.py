@@ -64,6 +64,23 @@ def test_fits_are_the_same_together_alone_and_spread_over_blocks(rows, monkeypat
     assert error == pytest.approx(min(together["stopped"].errors))
 
 
+def test_spread_rows_need_one_small_job_per_tree_level(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    added, seen = boosting._level_sums, []
+
+    def counted(blocks, growing, level, bins):
+        found = added(blocks, growing, level, bins)
+        seen.append((level, found[0][0].shape[1]))
+        return found
+
+    # One task's rows, so that the sums are added up here.
+    monkeypatch.setattr(boosting, "_Spread", lambda blocks: boosting._Single(blocks.collect()))
+    monkeypatch.setattr(boosting, "_level_sums", counted)
+    boost(rows, [Fit("m", (1, 2), FEATURES, trees=2)])
+    # Of two children only one is added up.
+    assert seen == [(0, 1), (1, 1), (2, 2), (3, 4)] * 2
+
+
 def test_a_saved_model_predicts_the_same(spark, rows, tmp_path):
     model = boost(rows, [Fit("m", (1, 2), FEATURES, trees=5, log_target=True)])["m"]
     model.save(spark, f"file://{tmp_path}/model")
