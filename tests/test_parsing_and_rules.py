@@ -75,3 +75,12 @@ def test_facebook_labels_depend_on_era(spark):
                                "post_type string, era string")
     rows = df.select("post_type", "era", fb_post_type_label("post_type", "era").alias("l")).collect()
     assert [r.l for r in rows] == ["FB-reel", "FB-other", "FB-photo", "FB-other", "FB-other", "FB-text", "FB-other", "FB-video"]
+
+
+def test_the_expression_for_purchase_times_stays_short(spark):
+    # Every filter and date built on it repeats it; a long one leaves Spark's compiled code.
+    shown = repr(parse_instant("created")).lower()
+    assert 2 <= shown.count("rlike") + shown.count("regexp") <= 3 and len(shown) < 2000
+    texts = ["8/5/2023 8:12\t", "\x0b2024-06-11 17:35:11-05:30\r\n", "2024-06-11T17:35:11.5", "13/5/2023 8:12", "2024-06-11 17:35:11 Z"]
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, created string").orderBy("n")
+    assert [r[0] for r in rows.select(F.unix_millis(parse_instant("created"))).collect()] == [1691223120000, 1718147111000, 1718127311500, None, None]
