@@ -81,6 +81,22 @@ def test_spread_rows_need_one_small_job_per_tree_level(spark, rows, monkeypatch)
     assert seen == [(0, 1), (1, 1), (2, 2), (3, 4)] * 2
 
 
+def test_only_the_first_tree_adds_up_all_rows(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    added, counted = boosting._level_sums, []
+
+    def noted(blocks, growing, level, bins):
+        found = added(blocks, growing, level, bins)
+        if level == 0:
+            counted.append(found[0][0][1].sum())
+        return found
+
+    monkeypatch.setattr(boosting, "_Spread", lambda blocks: boosting._Single(blocks.collect()))
+    monkeypatch.setattr(boosting, "_level_sums", noted)
+    boost(rows, [Fit("m", (1, 2), FEATURES, trees=3)])
+    assert counted == [len(FEATURES) * rows.where("festival_year in (1, 2)").count(), 0, 0]
+
+
 def test_a_saved_model_predicts_the_same(spark, rows, tmp_path):
     model = boost(rows, [Fit("m", (1, 2), FEATURES, trees=5, log_target=True)])["m"]
     model.save(spark, f"file://{tmp_path}/model")
