@@ -18,7 +18,7 @@ from turnstile.operators import lineup as lu
 from turnstile.operators import quality as qa
 from turnstile.operators.common import CheckFailed, enforce, first_per_key, history_columns
 from turnstile.operators.features import add_momentum, momentum_specs, sales_by_load_day, sales_history_as_known
-from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS
+from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, choose_transaction_rows
 
 D = dt.date
 
@@ -220,3 +220,14 @@ def test_order_check_chunks_agree_with_one_window(spark):
     for chunk in (1, 2, 3, 100):
         got = {r.file: (r.rows, r.decreases) for r in qa.order_check(df, "file", "pos", "v", chunk_rows=chunk).collect()}
         assert got == brute, chunk
+
+
+def test_transactions_are_sorted_by_a_hash_of_their_ids_first(spark):
+    # Made-up exports of one transaction; the later one repeats it.
+    rows = [("1000-1", "b.csv", "2024-02-02"), ("1000-1", "a.csv", "2024-02-01"), ("1000-2", "b.csv", "2024-02-02")]
+    txns = spark.createDataFrame(rows, "txn_id string, source_file string, ingested_at string").selectExpr(
+        "*", "'2024-01-01 10:00:00' AS created", "'1' AS quantity", "'Day' AS product_name", "1L AS series_id", "2024 AS festival_year")
+    chosen = choose_transaction_rows(txns)
+    assert chosen.columns == txns.columns
+    assert sorted((r.txn_id, r.source_file) for r in chosen.collect()) == [("1000-1", "a.csv"), ("1000-2", "b.csv")]
+    assert "Sort [_id_hash#" in chosen._jdf.queryExecution().executedPlan().toString()
