@@ -18,7 +18,8 @@ from turnstile.operators import lineup as lu
 from turnstile.operators import quality as qa
 from turnstile.operators.common import CheckFailed, enforce, first_per_key, history_columns
 from turnstile.operators.features import add_momentum, momentum_specs, sales_by_load_day, sales_history_as_known
-from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, choose_transaction_rows
+from turnstile.operators.tickets import DAY_KEYS, EDITION_KEYS, choose_transaction_rows, clean_transactions
+from turnstile.sources.tables import SCHEMAS
 
 D = dt.date
 
@@ -231,3 +232,14 @@ def test_transactions_are_sorted_by_a_hash_of_their_ids_first(spark):
     assert chosen.columns == txns.columns
     assert sorted((r.txn_id, r.source_file) for r in chosen.collect()) == [("1000-1", "a.csv"), ("1000-2", "b.csv")]
     assert "Sort [_id_hash#" in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_purchase_times_are_parsed_once(spark):
+    # Made-up exports of one transaction; the earlier one decides.
+    rows = [(1, "b.csv", "2024-02-02", "1/2/2024 9:05"), (1, "a.csv", "2024-02-01", "2024-01-01 23:30:00Z"), (2, "a.csv", "2024-02-01", "soon")]
+    txns = spark.createDataFrame(rows, "txn_id long, source_file string, ingested_at string, created string").selectExpr(
+        "*", "'1' AS quantity", "'Day' AS product_name", "1L AS series_id", "2024 AS festival_year").repartition(2)
+    clean = clean_transactions(txns, spark.createDataFrame([], SCHEMAS["event_editions"]))
+    assert [(r.txn_id, r.source_file, str(r.sale_date)) for r in clean.collect()] == [(1, "a.csv", "2024-01-02")]
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp)") == 1
