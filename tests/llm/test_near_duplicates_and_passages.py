@@ -1,6 +1,7 @@
 """Near-duplicate groups and test-set passages against brute force."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 import xxhash
 
 from turnstile.llm import decontamination, simhash
+from turnstile.llm.common import saved
 
 
 def plain_fingerprint(text):
@@ -101,3 +103,18 @@ def test_clean_rows_and_columns_pass(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 3
     assert decontamination.decontaminate(odd_docs, items.limit(0)).count() == odd_docs.count()
     assert decontamination.decontaminate(no_docs, items).count() == 0 and simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_saving_deletes_what_was_shuffled_for_it(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    numbers = saved(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert numbers.count() == 1000

@@ -22,10 +22,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Later steps start from the files, so a lost executor costs only its own tasks.
+    Later steps start from the files, so a lost executor costs only its own tasks, and what was shuffled for them is
+    deleted at once instead of taking disk space beside the later steps.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

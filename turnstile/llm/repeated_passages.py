@@ -121,6 +121,8 @@ def _shards(length: int, parts: int):
                     yield from pack(rows, docs, bounds, data, low, high)
 
     def pack(rows, docs, bounds, data, low, high):
+        # The texts are most of what is shuffled; a higher level than usual saves a tenth of them.
+        packed = pa.Codec("zstd", compression_level=6)
         from_doc, to_doc = np.searchsorted(bounds, low, "right") - 1, np.searchsorted(bounds, high, "left")
         block = data[low:high]
         first, size, least = _runs(block, np.minimum(bounds[from_doc + 1:to_doc + 1], high) - low, length)
@@ -143,7 +145,7 @@ def _shards(length: int, parts: int):
             part[4] = np.where(sent, -1, part[4] - a)
             text = block[_spread(first[a:b][sent], size[a:b][sent] + length - 1)]
             part[:3] = np.diff(part[:3], axis=1, prepend=0)
-            out.append((int(task[a]), pa.compress(part.tobytes(), "zstd", asbytes=True), pa.compress(text, "zstd", asbytes=True)))
+            out.append((int(task[a]), pa.compress(part.tobytes(), "zstd", asbytes=True), packed.compress(text, asbytes=True)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))],
                                              names=["task", "runs", "data"])
