@@ -76,3 +76,17 @@ def test_tickets_and_features_lie_by_edition(spark, small, written):
         assert all("/festival_year=" in f for f in rows.inputFiles()) and rows.count() == written(name).count() > 0
     (report,) = written("model-features-zero-filled").collect()
     assert 0 < report.marketing_zero_filled_rows < report.rows == written("model-features").count()
+
+
+def test_the_exported_model_table_is_computed_once(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    days = spark.range(5).selectExpr("id AS series_id", "2024 AS festival_year", "date'2024-01-01' AS sale_date", "1.5D AS tickets_sold")
+    monkeypatch.setattr(forecast, "_model_table", lambda tables: days.mapInArrow(counted, days.schema))
+    assert forecast.export_model_table(spark, "unused").count() == 5
+    assert computed.value == 5
